@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 # Fixed local offset of observation times, in seconds (UTC-3).
 LOCAL_OFFSET_SECONDS = -10800
 
-_NTZ_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -23,10 +22,14 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _ntz_epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def epoch_to_local(epoch_seconds: str | Column, offset_seconds: int = LOCAL_OFFSET_SECONDS) -> Column:
     """Epoch seconds (UTC) to zone-less local time at a fixed offset."""
     secs = _col(epoch_seconds) + F.lit(offset_seconds)
-    return _NTZ_EPOCH + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
+    return _ntz_epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
 
 
 def local_date(ts: str | Column) -> Column:
@@ -49,7 +52,7 @@ def instant_of(obs_date: str | Column, obs_time: str | Column) -> Column:
     """Zone-less timestamp of a local date plus an 'HH:mm:ss' time string."""
     t = _col(obs_time)
     days = F.unix_date(_col(obs_date))
-    return _NTZ_EPOCH + F.make_dt_interval(
+    return _ntz_epoch() + F.make_dt_interval(
         days,
         F.substring(t, 1, 2).try_cast("int"),
         F.substring(t, 4, 2).try_cast("int"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteostar.functions.calendar import calendar_columns, day_shift
+from meteostar.functions import calendar
 from meteostar.functions.text import exposes_key, mask_key
 from meteostar.operators import analytics, archive, audit, capacity, locations, metrics, operations, quality, star
 from meteostar.sources.tables import read_table
@@ -121,13 +121,13 @@ def new_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def calendar_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar attributes of every distinct local instant of the loaded fact."""
-    return star.fact_instants(_fact(spark, folder)).select(*calendar_columns())
+    return star.fact_instants(_fact(spark, folder)).select(*calendar.calendar_columns())
 
 
-def day_shift_counts(spark: SparkSession, folder: str) -> DataFrame:
+def day_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded observations and distinct instants per day shift."""
     fact = _fact(spark, folder)
-    return fact.groupBy(day_shift("obs_time").alias("shift")).agg(
+    return fact.groupBy(calendar.day_shift("obs_time").alias("shift")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("obs_date", "obs_time").alias("n_instants"),
     )
