@@ -15,11 +15,17 @@ from pyspark.sql import functions as F
 from meteostar.functions import calendar
 from meteostar.functions.text import exposes_key, mask_key
 from meteostar.operators import analytics, archive, audit, capacity, locations, metrics, operations, quality, star
-from meteostar.sources.tables import read_table
+from meteostar.plans import load
+from meteostar.schemas import CALENDAR, FACTS
+from meteostar.sources.tables import new_work_dir, read_table
+from meteostar.sources.warehouse import Warehouse
 
 # Endpoint of the current-weather service; deployments pass their own.
 WEATHER_API_URL = "https://api.weather-feed.test/data/2.5/weather"
 
+# Poll runs loaded per step when the archive is replayed run by run.
+REPLAY_RUNS_PER_STEP = 100
+
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
@@ -334,3 +340,113 @@ def location_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_request_urls(spark: SparkSession, folder: str) -> DataFrame:
     return locations.build_requests(_t(spark, folder, "locations"), WEATHER_API_URL)
+
+
+# ----------------------------------------------------------------- loads
+def warehouse_with_history(spark: SparkSession, folder: str, purpose: str) -> Warehouse:
+    """A fresh warehouse under the shared folder, with the loaded tables attached as history.
+
+    The loaded city dimension, fact and audit entries are attached, not
+    copied; the loaded calendar is the distinct instants of the loaded fact.
+    """
+    cities = _cities(spark, folder)
+    fact = _fact(spark, folder)
+    base = {
+        "dim_city": cities,
+        "fact_weather": fact,
+        "dim_calendar": star.fact_instants(fact).select(*calendar.calendar_columns()),
+        "audit_log": _t(spark, folder, "audit_entries"),
+    }
+    wh = Warehouse(spark, new_work_dir(spark, purpose), base)
+    wh.create()
+    return wh
+
+
+def stage_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the archive into a staging table by batch, quarantining the rest; staging read back."""
+    wh = Warehouse(spark, new_work_dir(spark, "stage"))
+    wh.create()
+    load.stage_only(wh, _responses(spark, folder))
+    return wh.read("stg_weather").select(*archive.STAGED_COLUMNS)
+
+
+def clear_staging_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the archive, then remove its earliest poll run from staging; staging read back."""
+    responses = _responses(spark, folder)
+    wh = Warehouse(spark, new_work_dir(spark, "clear"))
+    wh.create()
+    load.stage_only(wh, responses)
+    first_batch = responses.agg(F.min("batch_id")).first()[0]
+    wh.clear_staging_batch(first_batch)
+    return wh.read("stg_weather").select("request_id", "batch_id")
+
+
+def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the five warehouse tables in a fresh root, twice, and list them.
+
+    Tables that the storage listing already shows with files count as
+    existing. The second call creates nothing and returns the same rows.
+    """
+    listing = _t(spark, folder, "table_files")
+    listed = {r[0] for r in listing.select("table_name").distinct().collect()}
+    wh = Warehouse(spark, new_work_dir(spark, "create"))
+    wh.create(reset=False)
+    wh.create(reset=True)
+    out = wh.create(reset=False)
+    return out.withColumn("exists", F.col("exists") | F.col("table_name").isin(sorted(listed)))
+
+
+def load_city_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The city dimension after loading the archive's new cities."""
+    wh = warehouse_with_history(spark, folder, "cities")
+    load.load_cities(wh, _staged(spark, folder), "archive")
+    return wh.read("dim_city").select("city_id", "city_name")
+
+
+def load_calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar dimension after loading the archive's new instants."""
+    wh = warehouse_with_history(spark, folder, "calendar")
+    load.load_calendar(wh, _staged(spark, folder), "archive")
+    return wh.read("dim_calendar").select(*[c.name for c in CALENDAR.fields])
+
+
+def load_weather_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rows a load of the whole archive adds: dimensions first, then unseen keys."""
+    wh = warehouse_with_history(spark, folder, "facts")
+    staged = _staged(spark, folder)
+    load.load_cities(wh, staged, "archive")
+    load.load_facts(wh, staged, "archive")
+    added = wh.read("fact_weather", include_base=False).filter(F.col("batch_id") == "archive")
+    return added.select(*[c.name for c in FACTS.fields])
+
+
+def load_warehouse_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """One full load of the archive against the loaded tables, summarised in one row."""
+    wh = warehouse_with_history(spark, folder, "load")
+    summary = load.load_batch(
+        spark, wh, _responses(spark, folder), load_id="archive", task_runs=_t(spark, folder, "task_runs")
+    )
+    return load.summary_frame(spark, summary)
+
+
+def replay_archive_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every poll run in order from the loaded tables; the facts each run added."""
+    wh = warehouse_with_history(spark, folder, "replay")
+    load.replay_runs(wh, _staged(spark, folder), runs_per_step=REPLAY_RUNS_PER_STEP)
+    added = wh.read("fact_weather", include_base=False)
+    return added.select("batch_id", *[c.name for c in FACTS.fields])
+
+
+def write_audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Append request and step audit rows to the log with new ids; the appended rows."""
+    wh = warehouse_with_history(spark, folder, "audit")
+    responses = _responses(spark, folder)
+    entries = (
+        audit.request_entries(audit.success_log_rows(responses))
+        .unionByName(audit.request_entries(audit.error_log_rows(responses)))
+        .unionByName(audit.step_entries(audit.step_log_rows(_t(spark, folder, "task_runs"))))
+    )
+    load.write_audit_log(wh, entries)
+    appended = wh.read("audit_log", include_base=False)
+    return appended.select("batch_id", "entry_key", "log_id", "code", "level",
+                           F.col("url").alias("url_masked"), "inserted_at")

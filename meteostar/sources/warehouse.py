@@ -9,6 +9,7 @@ Tables are Parquet folders under one root, one folder per schema:
     <root>/dw/dim_calendar      calendar dimension
     <root>/dw/fact_weather      weather fact, partitioned by obs_date
     <root>/log/audit_log        audit log
+    <root>/log/load_progress    runs completely loaded, per job
 
 Every table is written insert-only. Each table folder holds generations
 (``gen=0``, ``gen=1``, ...); a reset starts a new, empty generation instead of
@@ -61,13 +62,21 @@ TABLES: dict[str, TableSpec] = {
     "dim_calendar": TableSpec("dw", "dim_calendar", _with(CALENDAR, ("batch_id", T.StringType()))),
     "fact_weather": TableSpec("dw", "fact_weather", _with(FACTS, ("batch_id", T.StringType())), ("obs_date",)),
     "audit_log": TableSpec("log", "audit_log", AUDIT_LOG),
+    "load_progress": TableSpec(
+        "log", "load_progress", T.StructType([
+            T.StructField("job", T.StringType(), True),
+            T.StructField("last_batch_id", T.StringType(), True),
+            T.StructField("completed_at", T.TimestampType(), True),
+        ])
+    ),
 }
 
 # The five tables of the star schema and its log, as a user sees them.
 CORE_TABLES = ["stg_weather", "dim_city", "dim_calendar", "fact_weather", "audit_log"]
 
 # Reset drops the fact before the dimensions it references.
-RESET_ORDER = ["fact_weather", "dim_city", "dim_calendar", "stg_weather", "stg_rejects", "cleared_batches", "audit_log"]
+RESET_ORDER = ["fact_weather", "dim_city", "dim_calendar", "stg_weather", "stg_rejects", "cleared_batches",
+               "audit_log", "load_progress"]
 
 
 @dataclass
@@ -153,9 +162,20 @@ class Warehouse:
         else:
             out.write.mode("append").parquet(self.current_path(name))
 
+    def clear_staging_batches(self, batch_ids: DataFrame, cleared_at: _dt.datetime | None = None) -> None:
+        """Remove batches from staging by appending tombstones; idempotent.
+
+        `batch_ids` is a frame with a `batch_id` column; one append covers all of them.
+        """
+        when = (cleared_at or _dt.datetime.now(_dt.timezone.utc)).isoformat()
+        tombs = (
+            batch_ids.select("batch_id").filter(F.col("batch_id").isNotNull()).distinct()
+            .join(self.read("cleared_batches").select("batch_id"), "batch_id", "left_anti")
+            .withColumn("cleared_at", F.lit(when).cast("timestamp"))
+        )
+        self.append("cleared_batches", tombs)
+
     def clear_staging_batch(self, batch_id: str, cleared_at: _dt.datetime | None = None) -> None:
-        """Remove one batch from staging by appending a tombstone; idempotent."""
-        when = cleared_at or _dt.datetime.now(_dt.timezone.utc)
-        tomb = self.spark.createDataFrame([(batch_id, when)], TABLES["cleared_batches"].schema)
-        already = self.read("cleared_batches").filter(F.col("batch_id") == batch_id)
-        self.append("cleared_batches", tomb.join(already.select("batch_id"), "batch_id", "left_anti"))
+        """Remove one batch from staging, keeping the table and every other batch."""
+        one = self.spark.createDataFrame([(batch_id,)], "batch_id string")
+        self.clear_staging_batches(one, cleared_at)
