@@ -5,24 +5,23 @@ batch, adds unseen cities and calendar instants, then unseen fact keys, then
 the audit log, and finally clears the batch from staging. Every append is
 preceded by an anti join against what the table already holds, so a rerun,
 or a rerun after a failure at any step, leaves the same tables and adds
-nothing twice. Counts come from observations on the writes themselves, so
-they describe what this run appended.
+nothing twice. Counts are taken from each delta just before it is written, so they
+describe what this run appended.
 
 The fact target is read only for the dates present in the batch: the fact
-is partitioned by obs_date and the batch's distinct dates (a list bounded
-by the calendar) prune it, so the cost of a load follows its dates rather
-than the length of history.
+is partitioned by month, and the batch's distinct dates (a list bounded by
+the calendar) prune months and row groups, so the cost of a load follows
+its dates rather than the length of history.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteostar.functions.calendar import calendar_columns
@@ -51,9 +50,19 @@ class LoadReport:
 
 
 def _append_counted(wh: Warehouse, table: str, rows: DataFrame, report: LoadReport, label: str) -> None:
-    obs = Observation(f"{label}-{uuid.uuid4().hex[:8]}")
-    wh.append(table, rows.observe(obs, F.count(F.lit(1)).alias("n")))
-    report.add(label, obs.get.get("n", 0))
+    """Append rows and count them.
+
+    The rows are materialised and counted before the write: a delta defined
+    by an anti join against its own target would count nothing if it were
+    evaluated again after the append. A cached block lost before the write
+    is recomputed against the unchanged target, so the count stays right.
+    """
+    delta = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report.add(label, delta.count())
+        wh.append(table, delta)
+    finally:
+        delta.unpersist()
 
 
 def _batch_dates(staged_keyed: DataFrame) -> list:
@@ -62,11 +71,16 @@ def _batch_dates(staged_keyed: DataFrame) -> list:
 
 
 def fact_for_dates(wh: Warehouse, dates: list) -> DataFrame:
-    """The fact restricted to some dates, so partition pruning skips the rest of history."""
+    """The fact restricted to some dates.
+
+    The month filter prunes partitions; the date filter is pushed to the
+    Parquet reader, which skips row groups by their obs_date statistics.
+    """
     fact = wh.read("fact_weather")
     if not dates:
         return fact.limit(0)
-    return fact.filter(F.col("obs_date").isin(dates))
+    months = sorted({f"{d.year:04d}-{d.month:02d}" for d in dates})
+    return fact.filter(F.col("obs_month").isin(months) & F.col("obs_date").isin(dates))
 
 
 def calendar_instants(wh: Warehouse) -> DataFrame:

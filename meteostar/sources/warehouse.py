@@ -7,7 +7,7 @@ Tables are Parquet folders under one root, one folder per schema:
     <root>/stg/cleared_batches  batches removed from staging (tombstones)
     <root>/dw/dim_city          city dimension
     <root>/dw/dim_calendar      calendar dimension
-    <root>/dw/fact_weather      weather fact, partitioned by obs_date
+    <root>/dw/fact_weather      weather fact, partitioned by month of obs_date
     <root>/log/audit_log        audit log
     <root>/log/load_progress    runs completely loaded, per job
 
@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meteostar.functions.calendar import year_month
 from meteostar.schemas import AUDIT_LOG, CALENDAR, CITIES, FACTS, REJECTS, STAGING
 from meteostar.sources.tables import empty_frame, list_children, path_exists
 
@@ -42,16 +43,33 @@ def _with(schema: T.StructType, *extra: tuple[str, T.DataType]) -> T.StructType:
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A warehouse table: where it lives, its columns and how files are laid out.
+
+    `spread` decides how rows reach the writer tasks of a partitioned table:
+    "group" sends each partition value to one task (for small, bounded
+    partitions such as one poll run), "rebalance" lets adaptive execution
+    split large partitions across tasks (for the fact's months).
+    """
+
     schema_name: str
     table_name: str
     schema: T.StructType
     partition_by: tuple[str, ...] = ()
+    spread: str = "rebalance"
+
+
+def _month_of(df: DataFrame) -> DataFrame:
+    return df.withColumn("obs_month", year_month(F.col("obs_date")))
+
+
+# Columns derived from others on write (and on attached history) for partitioning.
+DERIVED = {"fact_weather": _month_of}
 
 
 # The warehouse tables in creation order; dimensions before the fact.
 TABLES: dict[str, TableSpec] = {
-    "stg_weather": TableSpec("stg", "stg_weather", STAGING, ("batch_id",)),
-    "stg_rejects": TableSpec("stg", "stg_rejects", REJECTS, ("batch_id",)),
+    "stg_weather": TableSpec("stg", "stg_weather", STAGING, ("batch_id",), "group"),
+    "stg_rejects": TableSpec("stg", "stg_rejects", REJECTS),
     "cleared_batches": TableSpec(
         "stg", "cleared_batches", T.StructType([
             T.StructField("batch_id", T.StringType(), True),
@@ -60,7 +78,9 @@ TABLES: dict[str, TableSpec] = {
     ),
     "dim_city": TableSpec("dw", "dim_city", _with(CITIES, ("batch_id", T.StringType()))),
     "dim_calendar": TableSpec("dw", "dim_calendar", _with(CALENDAR, ("batch_id", T.StringType()))),
-    "fact_weather": TableSpec("dw", "fact_weather", _with(FACTS, ("batch_id", T.StringType())), ("obs_date",)),
+    "fact_weather": TableSpec(
+        "dw", "fact_weather", _with(FACTS, ("batch_id", T.StringType()), ("obs_month", T.StringType())), ("obs_month",)
+    ),
     "audit_log": TableSpec("log", "audit_log", AUDIT_LOG),
     "load_progress": TableSpec(
         "log", "load_progress", T.StructType([
@@ -147,17 +167,25 @@ class Warehouse:
         base = self.base.get(name) if include_base else None
         if base is None:
             return own
+        if name in DERIVED:
+            base = DERIVED[name](base)
         return base.unionByName(own, allowMissingColumns=True).select(*spec.schema.fieldNames())
 
     # ------------------------------------------------------------------ writes
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows by column name. Callers make the rows idempotent (anti joins)."""
         spec = TABLES[name]
+        if name in DERIVED:
+            df = DERIVED[name](df)
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
         if spec.partition_by:
-            # Rebalance on the partition columns: few files per partition, and
-            # adaptive execution splits a hot partition instead of one task taking it.
-            out = out.hint("rebalance", *spec.partition_by)
+            if spec.spread == "group":
+                # One task per partition value: one file per (small) partition.
+                out = out.repartition(*spec.partition_by)
+            else:
+                # Few files per partition, and adaptive execution splits a hot
+                # partition across tasks instead of one task taking it.
+                out = out.hint("rebalance", *spec.partition_by)
             out.write.mode("append").partitionBy(*spec.partition_by).parquet(self.current_path(name))
         else:
             out.write.mode("append").parquet(self.current_path(name))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from meteostar.plans import jobs
+from meteostar.streaming import jobs as stream_jobs
 from meteostar.plans.sql import reference_sql
 from tests.compare import duckdb_rows, same_rows, spark_rows
 from tests.conftest import scale_dir
@@ -18,7 +19,7 @@ SCALES = ["sf0.01", "odd"]
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, name, scale):
     folder = scale_dir(scale)
-    query = getattr(jobs, name)
+    query = getattr(jobs, name, None) or getattr(stream_jobs, name)
     cols, got = spark_rows(query(spark, folder))
     ref_cols, want = duckdb_rows(folder, SQL[name])
     assert cols == ref_cols
