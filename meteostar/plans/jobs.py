@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from meteostar.functions import calendar
 from meteostar.functions.text import exposes_key, mask_key
-from meteostar.operators import analytics, archive, audit, capacity, locations, metrics, operations, quality, star
+from meteostar.operators import (
+    analytics, archive, audit, capacity, locations, metrics, models, operations, quality, star,
+)
 from meteostar.plans import load
 from meteostar.schemas import CALENDAR, FACTS
 from meteostar.sources.tables import new_work_dir, read_table
@@ -450,3 +452,19 @@ def write_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     appended = wh.read("audit_log", include_base=False)
     return appended.select("batch_id", "entry_key", "log_id", "code", "level",
                            F.col("url").alias("url_masked"), "inserted_at")
+
+
+# ---------------------------------------------------------------- models
+def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily mean temperature per city predicted for the held-out final half-year."""
+    return models.temperature_forecast(_staged(spark, folder))
+
+
+def rain_nowcast(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of rain for each held-out staged observation, from its other measures."""
+    return models.rain_nowcast(_staged(spark, folder))
+
+
+def climate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Climate type of every city from its monthly temperature, rain and humidity profile."""
+    return models.climate_clusters(_fact(spark, folder))
