@@ -231,15 +231,18 @@ def replay_runs(wh: Warehouse, staged: DataFrame, runs_per_step: int | None = No
     """
     last = wh.read("load_progress").filter(F.col("job") == REPLAY_JOB).agg(F.max("last_batch_id")).first()[0]
     pending = staged if last is None else staged.filter(F.col("batch_id") > F.lit(last))
-    runs = sorted(r[0] for r in pending.select("batch_id").distinct().collect())
-    if not runs:
-        return
-    size = runs_per_step or len(runs)
-    for i in range(0, len(runs), size):
-        lo, hi = runs[i], runs[min(i + size, len(runs)) - 1]
-        part = pending.filter((F.col("batch_id") >= F.lit(lo)) & (F.col("batch_id") <= F.lit(hi)))
-        _replay_step(wh, part)
-        mark_progress(wh, REPLAY_JOB, hi)
+    # Parse the archive once for all steps; lost blocks are recomputed from the source.
+    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        runs = sorted(r[0] for r in pending.select("batch_id").distinct().collect())
+        size = runs_per_step or max(len(runs), 1)
+        for i in range(0, len(runs), size):
+            lo, hi = runs[i], runs[min(i + size, len(runs)) - 1]
+            part = pending.filter((F.col("batch_id") >= F.lit(lo)) & (F.col("batch_id") <= F.lit(hi)))
+            _replay_step(wh, part)
+            mark_progress(wh, REPLAY_JOB, hi)
+    finally:
+        pending.unpersist()
 
 
 def mark_progress(wh: Warehouse, job: str, last_batch_id: str) -> None:
