@@ -143,14 +143,16 @@ def assign_log_ids(rows: DataFrame, start_after: int, buckets: int = ID_BUCKETS)
 
 
 def audit_rows_to_append(entries: DataFrame, log: DataFrame, clock: _dt.datetime,
-                         buckets: int = ID_BUCKETS) -> DataFrame:
+                         buckets: int = ID_BUCKETS, entries_unique: bool = False) -> DataFrame:
     """Log rows not yet in `log`, with new ids, normalised level and the job's clock.
 
-    `entries` has the common log-row shape. Entries are unique by
-    (batch_id, entry_key); the log may hold rows without that key (from
-    systems that did not record it), which never match.
+    `entries` has the common log-row shape; pass `entries_unique` when they
+    are already one row per (batch_id, entry_key) to skip a deduplicating
+    shuffle. The log may hold rows without that key (from systems that did
+    not record it), which never match.
     """
-    fresh = entries.dropDuplicates(["batch_id", "entry_key"]).join(
+    unique = entries if entries_unique else entries.dropDuplicates(["batch_id", "entry_key"])
+    fresh = unique.join(
         log.select("batch_id", "entry_key").filter(F.col("entry_key").isNotNull()),
         ["batch_id", "entry_key"],
         "left_anti",

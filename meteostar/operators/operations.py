@@ -52,7 +52,7 @@ def poll_coverage_gaps(locations: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def outage_spans(responses: DataFrame) -> DataFrame:
+def outage_spans(responses: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Maximal runs of consecutive failed requests per location.
 
     Requests of a location are ordered by (fetched_at, request_id). Every
@@ -60,9 +60,10 @@ def outage_spans(responses: DataFrame) -> DataFrame:
     label form one span. The success that ends a span is the one whose own
     last-earlier success is that same label. The ordered scan is chunked by
     UTC hour so a heavily polled location is spread over many tasks.
+    With `deduplicated`, `responses` is already the output of `request_log`.
     """
     reqs = (
-        request_log(responses)
+        (responses if deduplicated else request_log(responses))
         .withColumn("ord", ordered_struct("fetched_at", "request_id"))
         .withColumn("hour", utc_hour_number("fetched_at"))
         .withColumn("success_ord", F.when(~F.col("failed"), F.col("ord")))

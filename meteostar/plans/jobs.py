@@ -19,7 +19,7 @@ from meteostar.operators import (
 )
 from meteostar.plans import load
 from meteostar.schemas import CALENDAR, FACTS
-from meteostar.sources.tables import new_work_dir, read_table
+from meteostar.sources.tables import materialize, new_work_dir, read_table
 from meteostar.sources.warehouse import Warehouse
 
 # Endpoint of the current-weather service; deployments pass their own.
@@ -97,8 +97,13 @@ def weather_condition_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_responses_per_city(spark: SparkSession, folder: str) -> DataFrame:
-    """A one-percent sample of staged observations from every city."""
-    return analytics.sample_per_city(_staged(spark, folder))
+    """A one-percent sample of staged observations from every city.
+
+    The sampler reads the staged rows in several branches, so they are
+    written once to the shared folder instead of parsed per branch.
+    """
+    staged = materialize(spark, _staged(spark, folder), "staged")
+    return analytics.sample_per_city(staged)
 
 
 def city_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +199,7 @@ def archive_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     key, joined to the city dimension it would load, and aggregated per city
     and local day in one pass.
     """
-    staged = _staged(spark, folder)
+    staged = materialize(spark, _staged(spark, folder), "staged")
     cities = star.load_city_dimension(staged, _cities(spark, folder))
     facts = star.one_row_per_key(archive.with_fact_key(staged))
     named = facts.join(cities, "city_id", "inner")
@@ -287,7 +292,9 @@ def poll_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outage_spans(spark: SparkSession, folder: str) -> DataFrame:
-    return operations.outage_spans(_responses(spark, folder))
+    """Runs of consecutive failed requests per location; requests are deduplicated once."""
+    responses = materialize(spark, operations.request_log(_responses(spark, folder)), "requests")
+    return operations.outage_spans(responses, deduplicated=True)
 
 
 def approx_top_locations(spark: SparkSession, folder: str) -> DataFrame:

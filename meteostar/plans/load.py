@@ -159,7 +159,8 @@ def load_batch(
         )
         if task_runs is not None:
             entries = entries.unionByName(audit.step_entries(audit.step_log_rows(task_runs)))
-        log_rows = audit.audit_rows_to_append(entries, wh.read("audit_log"), clock)
+        # Request rows are one per request id and step rows one per attempt.
+        log_rows = audit.audit_rows_to_append(entries, wh.read("audit_log"), clock, entries_unique=True)
         _append_counted(wh, "audit_log", log_rows, report, "log_rows")
         step("audit_log")
 

@@ -68,3 +68,15 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
+
+
+def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` once under the shared folder and read it back.
+
+    Cuts the lineage of an expensive frame (such as parsed responses) that a
+    job uses in several branches, so each branch reads Parquet instead of
+    recomputing it; a lost executor rereads files rather than reparsing.
+    """
+    path = new_work_dir(spark, purpose)
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -180,8 +180,9 @@ class Warehouse:
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
         if spec.partition_by:
             if spec.spread == "group":
-                # One task per partition value: one file per (small) partition.
-                out = out.repartition(*spec.partition_by)
+                # One file per (small) partition value, spread over all cores; an explicit
+                # partition count keeps adaptive execution from merging them into one writer.
+                out = out.repartition(self.spark.sparkContext.defaultParallelism, *spec.partition_by)
             else:
                 # Few files per partition, and adaptive execution splits a hot
                 # partition across tasks instead of one task taking it.
