@@ -10,7 +10,7 @@ from meteostar.functions.numeric import mean_of
 from meteostar.functions.timefmt import instant_of, seconds_of_instant
 from meteostar.operators.archive import with_fact_key
 from meteostar.operators.metrics import temperature_daily
-from meteostar.operators.sequences import carry_last, carry_next
+from meteostar.operators.sequences import nearest_values
 from meteostar.schemas import FACT_KEY, MEASURES
 
 # A temperature this far from its city's monthly mean, in deviations, is an anomaly.
@@ -64,12 +64,7 @@ def fill_missing_temperature(fact: DataFrame) -> DataFrame:
                 F.lit(True).alias("is_gap"), "obs_date", "obs_time")
     )
     both = values.unionByName(gaps).withColumn("hour", F.floor(F.col("s") / 3600))
-    # Gaps sort before a value at the same instant when looking back, after it when looking ahead,
-    # so both neighbours are strictly earlier or later.
-    before = carry_last(both.withColumn("o", F.col("s") * 2 + F.col("point").isNotNull().cast("int")),
-                        ["city_id"], "hour", "o", "point", "prev")
-    around = carry_next(before.withColumn("o", F.col("s") * 2 + F.col("point").isNull().cast("int")),
-                        ["city_id"], "hour", "o", "point", "next")
+    around = nearest_values(both, ["city_id"], "hour", "s", "point", "prev", "next")
     g = around.filter(F.col("is_gap"))
     p, n = F.col("prev"), F.col("next")
     filled = p.v + (n.v - p.v) * (F.col("s") - p.s).cast("double") / (n.s - p.s).cast("double")

@@ -44,43 +44,42 @@ def carry_last(df: DataFrame, keys: list[str], chunk: str, order: str, value: st
     )
 
 
-def carry_next(df: DataFrame, keys: list[str], chunk: str, order: str, value: str, out: str,
-               inclusive: bool = False) -> DataFrame:
-    """Add `out`: the `value` of the earliest later row of the same key with a non-NULL value."""
-    start = 0 if inclusive else 1
-    w_in = Window.partitionBy(*keys, chunk).orderBy(order).rowsBetween(start, Window.unboundedFollowing)
-    scanned = df.withColumn("_in_chunk", F.first(F.col(value), ignorenulls=True).over(w_in))
-
-    first_in_chunk = (
+def nearest_values(df: DataFrame, keys: list[str], chunk: str, position: str, value: str,
+                   prev_out: str, next_out: str) -> DataFrame:
+    """Add the `value` of the nearest strictly earlier and strictly later rows with a value.
+
+    `position` is an integer (for example seconds); `chunk` must be monotone
+    in it. Range frames on the integer position make both neighbours strict,
+    so rows at the same position never see each other, and both directions
+    share one partitioning and one sort. The carry across chunks is a window
+    over one summary row per key and chunk.
+    """
+    w = Window.partitionBy(*keys, chunk).orderBy(position)
+    scanned = df.select(
+        "*",
+        F.last(F.col(value), ignorenulls=True).over(w.rangeBetween(Window.unboundedPreceding, -1)).alias("_prev_in"),
+        F.first(F.col(value), ignorenulls=True).over(w.rangeBetween(1, Window.unboundedFollowing)).alias("_next_in"),
+    )
+    ends = (
         df.filter(F.col(value).isNotNull())
         .groupBy(*keys, chunk)
-        .agg(F.min_by(F.col(value), F.col(order)).alias("_chunk_first"))
+        .agg(F.max_by(F.col(value), F.col(position)).alias("_last"), F.min_by(F.col(value), F.col(position)).alias("_first"))
+    )
+    chunks = df.select(*keys, chunk).distinct().join(ends, [*keys, chunk], "left")
+    wc = Window.partitionBy(*keys).orderBy(chunk)
+    carried = chunks.select(
+        *keys, chunk,
+        F.last("_last", ignorenulls=True).over(wc.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_c"),
+        F.first("_first", ignorenulls=True).over(wc.rowsBetween(1, Window.unboundedFollowing)).alias("_next_c"),
     )
-    chunks = df.select(*keys, chunk).distinct().join(first_in_chunk, [*keys, chunk], "left")
-    w_next = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(1, Window.unboundedFollowing)
-    carried = chunks.select(*keys, chunk, F.first("_chunk_first", ignorenulls=True).over(w_next).alias("_carried"))
-
     return (
         scanned.join(carried, [*keys, chunk], "left")
-        .withColumn(out, F.coalesce(F.col("_in_chunk"), F.col("_carried")))
-        .drop("_in_chunk", "_carried")
+        .withColumn(prev_out, F.coalesce(F.col("_prev_in"), F.col("_prev_c")))
+        .withColumn(next_out, F.coalesce(F.col("_next_in"), F.col("_next_c")))
+        .drop("_prev_in", "_next_in", "_prev_c", "_next_c")
     )
 
 
-def islands(days: DataFrame, keys: list[str], day: str) -> DataFrame:
-    """Label maximal runs of consecutive dates per key with `run_start`.
-
-    `days` holds one row per key and date. A run's dates minus their rank
-    within the key are constant; the window holds one row per day, so it is
-    bounded by the calendar.
-    """
-    w = Window.partitionBy(*keys).orderBy(day)
-    rank = F.row_number().over(w)
-    return days.withColumn("_anchor", F.date_sub(F.col(day), rank)).withColumn(
-        "run_start", F.min(day).over(Window.partitionBy(*keys, "_anchor"))
-    ).drop("_anchor")
-
-
 def ordered_struct(*cols: str | Column) -> Column:
     """A struct of columns used as a total order (first column first)."""
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])

@@ -171,6 +171,24 @@ class Warehouse:
             base = DERIVED[name](base)
         return base.unionByName(own, allowMissingColumns=True).select(*spec.schema.fieldNames())
 
+    def raw_scans(self) -> dict[tuple[str, str], DataFrame]:
+        """Every table's own files as plain scans (tombstoned batches included: they still use storage)."""
+        out = {}
+        for name, spec in TABLES.items():
+            path = self.current_path(name)
+            if path_exists(self.spark, path):
+                out[(spec.schema_name, spec.table_name)] = self.spark.read.schema(spec.schema).parquet(path)
+        return out
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register every table as a temporary view so `spark.sql` can query it."""
+        names = []
+        for name in TABLES:
+            view = f"{prefix}{name}"
+            self.read(name).createOrReplaceTempView(view)
+            names.append(view)
+        return names
+
     # ------------------------------------------------------------------ writes
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows by column name. Callers make the rows idempotent (anti joins)."""
