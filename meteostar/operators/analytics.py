@@ -144,17 +144,28 @@ def approx_temperature_quantiles(fact: DataFrame, accuracy: int = 10000) -> Data
     )
 
 
-def sample_per_city(staged: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+def sample_key(seed: int = 17) -> F.Column:
+    """A pseudo-random key in [0, 1) from a hash of request_id: the same on every retry."""
+    return (F.xxhash64(F.col("request_id"), F.lit(seed)).cast("double") + F.lit(2.0**63)) / F.lit(2.0**64)
+
+
+def sample_per_city(staged: DataFrame, fraction: float = 0.01, seed: int = 17, buckets: int = 4096) -> DataFrame:
     """Exactly max(1, round(fraction x n)) staged rows per city, uniformly without replacement.
 
-    Each row gets a pseudo-random key from a hash of its request id (stable
-    when a task is retried). A city's sample is its k smallest keys. To avoid
-    sorting a whole city, candidates are rows below a per-city threshold that
-    leaves a safety margin above k; a city with too few candidates falls
-    back to all of its rows, so the result is exact.
+    Each row gets a pseudo-random key u in [0, 1) from a hash of its request
+    id (stable when a task is retried); a city's sample is its k smallest
+    keys. No task ever sorts a whole city:
+
+    1. Candidates are rows below a per-city cut that leaves a safety margin
+       above k expected rows; a city with fewer than k candidates (rare)
+       takes all of its rows as candidates, so nothing is missed.
+    2. Candidate keys are split into `buckets` equal ranges of [0, cut].
+       Counts per (city, bucket) and a running sum over at most `buckets`
+       rows per city give the bucket holding the k-th key.
+    3. Buckets below it are taken whole; only the rows of that one bucket
+       are ranked, and as many as still needed are taken.
     """
-    u = (F.xxhash64(F.col("request_id"), F.lit(seed)).cast("double") + F.lit(2.0**63)) / F.lit(2.0**64)
-    keyed = staged.withColumn("_u", u)
+    keyed = staged.withColumn("_u", sample_key(seed))
     sizes = keyed.groupBy("city_id").agg(F.count(F.lit(1)).alias("_n")).withColumn(
         "_k", F.greatest(F.lit(1), F.round(F.col("_n") * fraction).cast("long"))
     ).withColumn(
@@ -166,14 +177,25 @@ def sample_per_city(staged: DataFrame, fraction: float = 0.01, seed: int = 17) -
         first_try.groupBy("city_id", "_k").agg(F.count(F.lit(1)).alias("_c"))
         .filter(F.col("_c") < F.col("_k")).select("city_id")
     )
-    retry = with_k.join(short, "city_id", "left_semi")
-    candidates = first_try.join(short, "city_id", "left_anti").unionByName(retry)
-    w = Window.partitionBy("city_id").orderBy("_u", "request_id")
-    return (
-        candidates.withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") <= F.col("_k"))
-        .select("request_id", "city_id", "observed_at", "temperature")
-    )
+    retry = with_k.join(short, "city_id", "left_semi").withColumn("_cut", F.lit(1.0))
+    candidates = first_try.join(short, "city_id", "left_anti").unionByName(retry).withColumn(
+        "_b", F.least(F.floor(F.col("_u") / F.col("_cut") * buckets), F.lit(buckets - 1)).cast("int")
+    )
+
+    per_bucket = candidates.groupBy("city_id", "_k", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy("city_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bounds = (
+        per_bucket.withColumn("_upto", F.sum("_c").over(running))
+        .filter((F.col("_upto") - F.col("_c") < F.col("_k")) & (F.col("_upto") >= F.col("_k")))
+        .select("city_id", F.col("_b").alias("_edge"), (F.col("_k") - (F.col("_upto") - F.col("_c"))).alias("_need"))
+    )
+    marked = candidates.join(bounds, "city_id")
+    whole = marked.filter(F.col("_b") < F.col("_edge"))
+    edge = marked.filter(F.col("_b") == F.col("_edge"))
+    in_edge = Window.partitionBy("city_id").orderBy("_u", "request_id")
+    edge_taken = edge.withColumn("_rank", F.row_number().over(in_edge)).filter(F.col("_rank") <= F.col("_need"))
+    cols = ["request_id", "city_id", "observed_at", "temperature"]
+    return whole.select(*cols).unionByName(edge_taken.select(*cols))
 
 
 def city_name_conflicts(staged: DataFrame, cities: DataFrame) -> DataFrame:

@@ -102,6 +102,26 @@ def test_sample_per_city_counts_are_exact(spark, folder):
         assert staged_rows[r.request_id] == r
 
 
+def test_sample_per_city_on_a_skewed_input_takes_the_smallest_keys(spark):
+    from meteostar.operators import analytics
+
+    # Made-up staged rows: city 1 holds most of them, the rest are tiny.
+    rows = [(i, 1 if i < 30000 else 2 + i % 7, None, None) for i in range(32000)]
+    staged = spark.createDataFrame(rows, "request_id bigint, city_id bigint, observed_at timestamp_ntz, "
+                                         "temperature decimal(5,2)")
+    keys = staged.select("request_id", "city_id", analytics.sample_key().alias("u")).collect()
+    by_city = defaultdict(list)
+    for r in keys:
+        by_city[r.city_id].append((r.u, r.request_id))
+    want = set()
+    for city, items in by_city.items():
+        k = max(1, round(0.01 * len(items)))
+        want |= {rid for _, rid in sorted(items)[:k]}
+    got = [r.request_id for r in analytics.sample_per_city(staged).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == want
+
+
 def test_parse_observations_matches_a_json_parser(spark, folder):
     got = {r.request_id: r for r in jobs.parse_observations(spark, folder).collect()}
     raw = spark.read.parquet(os.path.join(folder, "weather_responses.parquet")).filter("status = 200")
