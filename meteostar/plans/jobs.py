@@ -380,13 +380,15 @@ def stage_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clear_staging_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage the archive, then remove its earliest poll run from staging; staging read back."""
+    """Stage the archive, load its earliest poll run, then remove that run from staging.
+
+    Returns the staging table read back: every other batch, unchanged.
+    """
     responses = _responses(spark, folder)
-    wh = Warehouse(spark, new_work_dir(spark, "clear"))
-    wh.create()
+    wh = warehouse_with_history(spark, folder, "clear")
     load.stage_only(wh, responses)
     first_batch = responses.agg(F.min("batch_id")).first()[0]
-    wh.clear_staging_batch(first_batch)
+    load.load_staged_batch(wh, first_batch)
     return wh.read("stg_weather").select("request_id", "batch_id")
 
 

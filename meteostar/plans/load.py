@@ -186,6 +186,19 @@ def summary_frame(spark: SparkSession, summary: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([tuple(int(summary[c]) for c in cols)], ", ".join(f"{c} bigint" for c in cols))
 
 
+def load_staged_batch(wh: Warehouse, batch_id: str) -> None:
+    """Load one staged poll run into the star schema, then clear it from staging.
+
+    The batch is cleared only after its dimension and fact appends have
+    succeeded; a failure leaves it staged for the next attempt.
+    """
+    staged = wh.read("stg_weather").filter(F.col("batch_id") == F.lit(batch_id))
+    load_cities(wh, staged, batch_id)
+    load_calendar(wh, staged, batch_id)
+    load_facts(wh, staged, batch_id)
+    wh.clear_staging_batch(batch_id)
+
+
 def stage_only(wh: Warehouse, responses: DataFrame) -> None:
     """Write staging (by batch_id) and the quarantine for an archive, idempotently."""
     classified = archive.classify_requests(responses).persist(StorageLevel.MEMORY_AND_DISK)

@@ -26,6 +26,7 @@ copies it.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -141,9 +142,10 @@ class Warehouse:
                 gen = self.generation(name)
                 self._create_generation(name, 0 if gen is None else gen + 1)
                 self.base.pop(name, None)
-        for name in TABLES:
-            if not self.exists(name):
-                self._create_generation(name, 0)
+        missing = [name for name in TABLES if not self.exists(name)]
+        # Independent empty tables: create them as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=max(1, len(missing))) as pool:
+            list(pool.map(lambda name: self._create_generation(name, 0), missing))
         rows = [
             (TABLES[n].schema_name, TABLES[n].table_name, self.exists(n) or n in self.base)
             for n in CORE_TABLES
