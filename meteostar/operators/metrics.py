@@ -111,3 +111,34 @@ def precipitation_weekly(fact: DataFrame) -> DataFrame:
 
 def precipitation_monthly(fact: DataFrame) -> DataFrame:
     return precipitation(fact, "month")
+
+
+# The 16 compass points, clockwise from north, each covering 22.5 degrees.
+COMPASS_POINTS = ["N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE",
+                  "S", "SSW", "SW", "WSW", "W", "WNW", "NW", "NNW"]
+
+# Label of observations without wind.
+CALM = "CALM"
+
+
+def compass_point(deg) -> F.Column:
+    """16-point compass sector of a direction in degrees; sectors are centred on each point."""
+    index = F.floor(F.pmod(deg.cast("double") + F.lit(11.25), F.lit(360.0)) / F.lit(22.5)).cast("int") + 1
+    return F.element_at(F.array(*[F.lit(p) for p in COMPASS_POINTS]), index)
+
+
+def wind_direction_rose(fact: DataFrame) -> DataFrame:
+    """Share of observations per compass sector, per city and month; calm (speed 0) apart.
+
+    Rows without a direction or speed are left out. Shares are of the city-month's
+    counted observations, from one aggregation plus a per-group total.
+    """
+    rows = fact.filter(F.col("wind_deg").isNotNull() & F.col("wind_speed").isNotNull())
+    sector = F.when(F.col("wind_speed") == 0, F.lit(CALM)).otherwise(compass_point(F.col("wind_deg")))
+    counts = rows.groupBy("city_id", year_month("obs_date").alias("year_month"), sector.alias("sector")).agg(
+        F.count(F.lit(1)).alias("n_obs")
+    )
+    totals = counts.groupBy("city_id", "year_month").agg(F.sum("n_obs").alias("_total"))
+    return counts.join(totals, ["city_id", "year_month"]).select(
+        "city_id", "year_month", "sector", "n_obs", (F.col("n_obs") / F.col("_total")).alias("share")
+    )

@@ -192,6 +192,10 @@ def wind_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.wind_monthly(_fact(spark, folder))
 
 
+def wind_direction_rose(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.wind_direction_rose(_fact(spark, folder))
+
+
 def archive_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Daily mean temperature and amplitude per city, straight from the raw responses.
 

@@ -35,13 +35,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
     Read from `spark.checkpoint.dir` (or the context's checkpoint folder).
-    Only when neither is set, as in a local test session, a fresh local
-    folder is created and registered as the checkpoint folder.
+    Only when neither is set and Spark runs in local mode, as in a test
+    session, a fresh local folder is created and registered. On a cluster a
+    machine-local folder would not be shared, so the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="meteostar-")
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
