@@ -143,17 +143,23 @@ def assign_log_ids(rows: DataFrame, start_after: int, buckets: int = ID_BUCKETS)
 
 
 def audit_rows_to_append(entries: DataFrame, log: DataFrame, clock: _dt.datetime,
-                         buckets: int = ID_BUCKETS, entries_unique: bool = False) -> DataFrame:
+                         buckets: int = ID_BUCKETS, entries_unique: bool = False,
+                         key_scope: list[str] | None = None) -> DataFrame:
     """Log rows not yet in `log`, with new ids, normalised level and the job's clock.
 
     `entries` has the common log-row shape; pass `entries_unique` when they
     are already one row per (batch_id, entry_key) to skip a deduplicating
-    shuffle. The log may hold rows without that key (from systems that did
-    not record it), which never match.
+    shuffle. `key_scope`, when given, lists every batch_id the entries can
+    carry, so only that part of the log is read for the anti join. The log
+    may hold rows without that key (from systems that did not record it),
+    which never match.
     """
     unique = entries if entries_unique else entries.dropDuplicates(["batch_id", "entry_key"])
+    keys = log.select("batch_id", "entry_key").filter(F.col("entry_key").isNotNull())
+    if key_scope is not None:
+        keys = keys.filter(F.col("batch_id").isin(sorted(set(key_scope))))
     fresh = unique.join(
-        log.select("batch_id", "entry_key").filter(F.col("entry_key").isNotNull()),
+        keys,
         ["batch_id", "entry_key"],
         "left_anti",
     )

@@ -79,23 +79,21 @@ def fact_for_dates(wh: Warehouse, dates: list) -> DataFrame:
     fact = wh.read("fact_weather")
     if not dates:
         return fact.limit(0)
-    months = sorted({f"{d.year:04d}-{d.month:02d}" for d in dates})
-    return fact.filter(F.col("obs_month").isin(months) & F.col("obs_date").isin(dates))
+    return fact.filter(F.col("obs_month").isin(_months(dates)) & F.col("obs_date").isin(dates))
 
 
-def calendar_instants(wh: Warehouse) -> DataFrame:
-    return wh.read("dim_calendar").select("obs_date", "obs_time")
+def _months(dates: list) -> list[str]:
+    return sorted({f"{d.year:04d}-{d.month:02d}" for d in dates})
 
 
-def batch_violations(staged: DataFrame) -> dict[str, int]:
-    """Checks a batch must pass before anything reaches the star schema."""
-    keyed = archive.with_fact_key(staged)
-    stats = keyed.agg(
-        F.count_if(F.col("city_id").isNull()).alias("null_city"),
-        F.count_if(F.col("obs_date").isNull() | F.col("obs_time").isNull()).alias("null_instant"),
-        (F.count(F.lit(1)) - F.count_distinct("request_id")).alias("repeated_request"),
-    ).first()
-    return stats.asDict()
+def calendar_instants(wh: Warehouse, dates: list | None = None) -> DataFrame:
+    """Instants already in the calendar, restricted to `dates` when given (month partitions pruned)."""
+    cal = wh.read("dim_calendar")
+    if dates is not None:
+        if not dates:
+            return cal.select("obs_date", "obs_time").limit(0)
+        cal = cal.filter(F.col("year_month").isin(_months(dates)) & F.col("obs_date").isin(dates))
+    return cal.select("obs_date", "obs_time")
 
 
 def load_batch(
@@ -112,6 +110,11 @@ def load_batch(
     Steps, in order: stage and quarantine, check, city dimension, calendar
     dimension, fact, audit log, clear staging. `on_step(name)` is called after
     each step completes (for progress reporting and recovery tests).
+
+    Every anti join reads only what the batch can collide with: staging and
+    the quarantine for the batch's poll runs, the calendar and the fact for
+    its dates, the log for its runs. The lists of runs and dates are bounded
+    by the calendar and gathered in small aggregate jobs.
     """
     step = on_step or (lambda _name: None)
     clock = audit.local_clock(clock)
@@ -119,22 +122,26 @@ def load_batch(
 
     classified = archive.classify_requests(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        totals = classified.agg(
+        per_run = classified.groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("requests"),
             F.count_if("fits").alias("staged"),
-            F.count_if(~F.col("fits")).alias("rejected"),
-        ).first()
+            F.count_if(F.col("fits") & F.col("city_id").isNull()).alias("null_city"),
+            F.count_if(F.col("fits") & F.col("observed_at").isNull()).alias("null_instant"),
+        ).collect()
+        runs = sorted(r.batch_id for r in per_run if r.batch_id is not None)
+        totals = {k: sum(r[k] for r in per_run) for k in ("requests", "staged", "null_city", "null_instant")}
+        totals["rejected"] = totals["requests"] - totals["staged"]
         staged = archive.staged_rows(classified)
 
         # Stage and quarantine, skipping requests a previous attempt already wrote.
-        seen_stg = wh.read("stg_weather").select("request_id")
+        seen_stg = wh.read("stg_weather").filter(F.col("batch_id").isin(runs)).select("request_id")
         _append_counted(wh, "stg_weather", staged.join(seen_stg, "request_id", "left_anti"), report, "staged_rows")
-        seen_rej = wh.read("stg_rejects").select("request_id")
+        seen_rej = wh.read("stg_rejects").filter(F.col("batch_id").isin(runs)).select("request_id")
         rejects = archive.rejected_rows(classified).join(seen_rej, "request_id", "left_anti")
         _append_counted(wh, "stg_rejects", rejects, report, "rejected_rows")
         step("stage")
 
-        problems = {k: v for k, v in batch_violations(staged).items() if v}
+        problems = {k: totals[k] for k in ("null_city", "null_instant") if totals[k]}
         if problems:
             raise LoadCheckFailed(f"batch {load_id} failed checks: {problems}")
         step("check")
@@ -144,12 +151,13 @@ def load_batch(
         _append_counted(wh, "dim_city", cities, report, "new_cities")
         step("dim_city")
 
-        cal = star.new_calendar_rows(staged, calendar_instants(wh)).withColumn("batch_id", F.lit(load_id))
+        keyed = archive.with_fact_key(staged)
+        dates = _batch_dates(keyed)
+        cal = star.new_calendar_rows(staged, calendar_instants(wh, dates)).withColumn("batch_id", F.lit(load_id))
         _append_counted(wh, "dim_calendar", cal, report, "new_calendar_rows")
         step("dim_calendar")
 
-        keyed = archive.with_fact_key(staged)
-        target = fact_for_dates(wh, _batch_dates(keyed))
+        target = fact_for_dates(wh, dates)
         facts = star.facts_to_add(staged, target, wh.read("dim_city")).withColumn("batch_id", F.lit(load_id))
         _append_counted(wh, "fact_weather", facts, report, "new_facts")
         step("fact_weather")
@@ -157,14 +165,18 @@ def load_batch(
         entries = audit.request_entries(audit.success_log_rows(responses)).unionByName(
             audit.request_entries(audit.error_log_rows(responses))
         )
+        scope = list(runs)
         if task_runs is not None:
-            entries = entries.unionByName(audit.step_entries(audit.step_log_rows(task_runs)))
+            steps = audit.step_log_rows(task_runs)
+            entries = entries.unionByName(audit.step_entries(steps))
+            scope += [r[0] for r in steps.select("run_id").distinct().collect()]
         # Request rows are one per request id and step rows one per attempt.
-        log_rows = audit.audit_rows_to_append(entries, wh.read("audit_log"), clock, entries_unique=True)
+        log_rows = audit.audit_rows_to_append(entries, wh.read("audit_log"), clock, entries_unique=True,
+                                              key_scope=scope)
         _append_counted(wh, "audit_log", log_rows, report, "log_rows")
         step("audit_log")
 
-        wh.clear_staging_batches(staged.select("batch_id"))
+        wh.clear_staging_batches(spark.createDataFrame([(r,) for r in runs], "batch_id string"))
         step("clear_staging")
     finally:
         classified.unpersist()
@@ -219,7 +231,8 @@ def load_cities(wh: Warehouse, staged: DataFrame, load_id: str) -> None:
 
 def load_calendar(wh: Warehouse, staged: DataFrame, load_id: str) -> None:
     """Append calendar rows for staged instants the calendar lacks."""
-    new = star.new_calendar_rows(staged, calendar_instants(wh)).withColumn("batch_id", F.lit(load_id))
+    dates = _batch_dates(archive.with_fact_key(staged))
+    new = star.new_calendar_rows(staged, calendar_instants(wh, dates)).withColumn("batch_id", F.lit(load_id))
     wh.append("dim_calendar", new)
 
 
@@ -279,13 +292,14 @@ def _replay_step(wh: Warehouse, part: DataFrame) -> None:
     wh.append("dim_city", firsts)
 
     keyed = archive.with_fact_key(part)
+    dates = _batch_dates(keyed)
     instants = (
         keyed.groupBy("obs_date", "obs_time").agg(F.min("batch_id").alias("batch_id"))
-        .join(calendar_instants(wh), ["obs_date", "obs_time"], "left_anti")
+        .join(calendar_instants(wh, dates), ["obs_date", "obs_time"], "left_anti")
     )
     wh.append("dim_calendar", instants.select(*calendar_columns(), "batch_id"))
 
-    target = fact_for_dates(wh, _batch_dates(keyed))
+    target = fact_for_dates(wh, dates)
     unseen = keyed.join(target.select(*FACT_KEY), FACT_KEY, "left_anti")
     picked = (
         unseen.groupBy(*FACT_KEY)

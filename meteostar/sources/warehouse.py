@@ -6,7 +6,7 @@ Tables are Parquet folders under one root, one folder per schema:
     <root>/stg/stg_rejects      quarantined requests with a reason
     <root>/stg/cleared_batches  batches removed from staging (tombstones)
     <root>/dw/dim_city          city dimension
-    <root>/dw/dim_calendar      calendar dimension
+    <root>/dw/dim_calendar      calendar dimension, partitioned by year_month
     <root>/dw/fact_weather      weather fact, partitioned by month of obs_date
     <root>/log/audit_log        audit log
     <root>/log/load_progress    runs completely loaded, per job
@@ -78,7 +78,7 @@ TABLES: dict[str, TableSpec] = {
         ])
     ),
     "dim_city": TableSpec("dw", "dim_city", _with(CITIES, ("batch_id", T.StringType()))),
-    "dim_calendar": TableSpec("dw", "dim_calendar", _with(CALENDAR, ("batch_id", T.StringType()))),
+    "dim_calendar": TableSpec("dw", "dim_calendar", _with(CALENDAR, ("batch_id", T.StringType())), ("year_month",)),
     "fact_weather": TableSpec(
         "dw", "fact_weather", _with(FACTS, ("batch_id", T.StringType()), ("obs_month", T.StringType())), ("obs_month",)
     ),
