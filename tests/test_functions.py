@@ -211,6 +211,7 @@ def test_request_query_appends_country_once_and_form_encodes(spark):
         assert "appid" not in r.url
 
 
+# Made-up URLs and keys for the test.
 @pytest.mark.parametrize("url,masked,exposed", [
     ("https://h/w?appid=abc&q=x", "https://h/w?appid=***&q=x", True),
     ("https://h/w?q=x&appid=abc", "https://h/w?q=x&appid=***", True),
