@@ -23,10 +23,14 @@ from meteostar.functions.timefmt import epoch_to_local, local_date, local_time
 from meteostar.schemas import (
     CONDITIONS_FIELD,
     CORRUPT_FIELD,
+    MEASURE_MAP,
     MEASURE_TYPES,
     OBSERVATION_BODY,
 )
 
+# A body is one JSON object: it opens with '{' and closes with '}', white space aside.
+_OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
+
 # Longest accepted city name, in characters.
 MAX_NAME_LENGTH = 60
 
@@ -87,27 +91,26 @@ def parse_bodies(responses: DataFrame, with_conditions: bool = False) -> DataFra
     )
     base = responses.select(
         "request_id", "batch_id", "location", "status", "fetched_at",
-        F.col("body").isNotNull().alias("_has_body"),
-        F.ltrim(F.col("body")).startswith("{").alias("_is_object"),
+        F.coalesce(F.col("body").rlike(_OBJECT_TEXT), F.lit(False)).alias("_is_object"),
         j.alias("j"),
     )
-    parsed = (
-        F.coalesce(F.col("_has_body") & F.col("_is_object"), F.lit(False))
-        & F.col(f"j.{CORRUPT_FIELD}").isNull()
-    )
+    parsed = F.col("_is_object") & F.col(f"j.{CORRUPT_FIELD}").isNull()
     name_type = F.schema_of_variant(F.col("j.name"))
+    objects = {obj: F.from_json(F.col(f"j.{obj}"), MEASURE_MAP) for obj in ("main", "wind", "rain")}
     cols: list[Column] = [
         "request_id", "batch_id", "location", "status", "fetched_at",
         parsed.alias("parsed"),
-        F.col("j.id").alias("city_id"),
-        F.col("j.dt").alias("dt"),
+        F.col("j.id").alias("raw_id"),
+        F.col("j.id").try_cast("bigint").alias("city_id"),
+        F.col("j.dt").alias("raw_dt"),
+        F.col("j.dt").try_cast("bigint").alias("dt"),
         F.coalesce(name_type == F.lit("STRING"), F.lit(False)).alias("name_is_text"),
         F.try_variant_get(F.col("j.name"), "$", "string").alias("city_name"),
     ]
     for out, obj, key in MEASURE_SOURCES:
-        raw = F.col(f"j.{obj}")[key]
+        raw = objects[obj][key]
         cols.append(raw.alias(f"raw_{out}"))
-        cols.append(F.coalesce(F.map_contains_key(F.col(f"j.{obj}"), F.lit(key)), F.lit(False)).alias(f"has_{out}"))
+        cols.append(F.coalesce(F.map_contains_key(objects[obj], F.lit(key)), F.lit(False)).alias(f"has_{out}"))
     if with_conditions:
         cols.append(F.col("j.weather").alias("weather"))
     flat = base.select(*cols)
@@ -117,13 +120,14 @@ def parse_bodies(responses: DataFrame, with_conditions: bool = False) -> DataFra
 
     is_200 = F.coalesce(F.col("status") == 200, F.lit(False))
     missing = (
-        F.col("city_id").isNull()
-        | F.col("dt").isNull()
+        F.col("raw_id").isNull()
+        | F.col("raw_dt").isNull()
         | ~F.col("name_is_text")
     )
     for m in REQUIRED_MEASURES:
         missing = missing | ~F.col(f"has_{m}")
-    coercion = F.length(F.col("city_name")) > MAX_NAME_LENGTH
+    # An id or epoch that is present but not an integer does not fit BIGINT.
+    coercion = (F.length(F.col("city_name")) > MAX_NAME_LENGTH) | F.col("city_id").isNull() | F.col("dt").isNull()
     for m, _, _ in MEASURE_SOURCES:
         coercion = coercion | (F.col(f"raw_{m}").isNotNull() & F.col(m).isNull())
     reason = (

@@ -11,7 +11,9 @@ bodies AS (
 ),
 fields AS (
     SELECT request_id, batch_id, location, status, fetched_at, parsed,
+        json_extract_string(j, '$.id') AS raw_id,
         TRY_CAST(json_extract_string(j, '$.id') AS BIGINT) AS city_id,
+        json_extract_string(j, '$.dt') AS raw_dt,
         TRY_CAST(json_extract_string(j, '$.dt') AS BIGINT) AS dt,
         coalesce(json_type(j, '$.name') = 'VARCHAR', false) AS name_is_text,
         json_extract_string(j, '$.name') AS city_name,
@@ -45,10 +47,10 @@ classified AS (
         CASE
             WHEN status IS NULL OR status <> 200 THEN 'http'
             WHEN NOT parsed THEN 'malformed'
-            WHEN city_id IS NULL OR dt IS NULL OR NOT name_is_text
+            WHEN raw_id IS NULL OR raw_dt IS NULL OR NOT name_is_text
                  OR NOT has_temperature OR NOT has_pressure OR NOT has_humidity
                  OR NOT has_wind_speed OR NOT has_wind_deg THEN 'missing'
-            WHEN length(city_name) > 60
+            WHEN length(city_name) > 60 OR city_id IS NULL OR dt IS NULL
                  OR (raw_temperature IS NOT NULL AND temperature IS NULL)
                  OR (raw_pressure IS NOT NULL AND pressure IS NULL)
                  OR (raw_humidity IS NOT NULL AND humidity IS NULL)

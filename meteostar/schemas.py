@@ -145,19 +145,22 @@ INPUT_TABLES = {
     "table_files": TABLE_FILES,
 }
 
-# The payload fields the loader reads. `main`, `wind` and `rain` are read as
-# string maps so that an absent key can be told from a JSON null, and `name`
-# as a variant so that a non-string name can be told from a string.
-_MEASURE_MAP = T.MapType(T.StringType(), T.StringType(), True)
+# The payload fields the loader reads. Every field is read as JSON text (a
+# text field accepts any JSON value), so a value of an unexpected type never
+# makes the whole body unreadable; only broken syntax does. `name` is read as
+# a variant so that a non-string name can be told from a string. The texts of
+# `main`, `wind` and `rain` are read again as MEASURE_MAP, whose keys tell an
+# absent measure from a JSON null.
+MEASURE_MAP = T.MapType(T.StringType(), T.StringType(), True)
 CORRUPT_FIELD = "_corrupt_body"
 
 OBSERVATION_BODY = _struct(
-    ("id", T.LongType()),
+    ("id", T.StringType()),
     ("name", T.VariantType()),
-    ("dt", T.LongType()),
-    ("main", _MEASURE_MAP),
-    ("wind", _MEASURE_MAP),
-    ("rain", _MEASURE_MAP),
+    ("dt", T.StringType()),
+    ("main", T.StringType()),
+    ("wind", T.StringType()),
+    ("rain", T.StringType()),
     (CORRUPT_FIELD, T.StringType()),
 )
 

@@ -122,6 +122,18 @@ def test_staging_rounds_half_up_and_rejects_what_does_not_fit(spark):
     assert classified[0].observed_at == dt.datetime(2025, 10, 26, 18, 55, 1)
 
 
+def test_only_broken_syntax_makes_a_body_malformed(spark):
+    rows = [
+        (200, "\n " + _body()),
+        (200, _body() + " trailing text"),
+        (200, _body().replace('"id": 7', '"id": 7.5')),
+        (200, _body().replace('"main": {"temp": 1.005, "pressure": 1009, "humidity": 25}', '"main": 7')),
+        (200, "[" + _body() + "]"),
+    ]
+    got = {r.request_id: r.reason for r in archive.classify_requests(_responses(spark, rows)).collect()}
+    assert got == {0: None, 1: "malformed", 2: "coercion", 3: "missing", 4: "malformed"}
+
+
 def test_daily_mean_and_amplitude_ignore_nulls(spark):
     fact = spark.createDataFrame(
         [(1, dt.date(2024, 1, 1), "10:00:00", decimal.Decimal("10.00")),
