@@ -120,6 +120,27 @@ def monthly_extremes(fact: DataFrame) -> DataFrame:
     )
 
 
+def humidity_extremes_monthly(fact: DataFrame) -> DataFrame:
+    """Highest and lowest humidity per city and month, each with its earliest instant.
+
+    Values outside 0-100 % are sensor or transport errors and are ignored.
+    """
+    h = F.col("humidity")
+    rows = fact.filter(h.between(0, 100)).select(
+        "city_id", year_month("obs_date").alias("year_month"), "humidity", "obs_date", "obs_time"
+    )
+    hi = F.struct((-h).alias("k"), F.col("obs_date"), F.col("obs_time"), h.alias("h"))
+    lo = F.struct(h.alias("k"), F.col("obs_date"), F.col("obs_time"), h.alias("h"))
+    agg = rows.groupBy("city_id", "year_month").agg(F.min(hi).alias("hi"), F.min(lo).alias("lo"))
+    return agg.select(
+        "city_id", "year_month",
+        F.col("hi.h").alias("max_humidity"),
+        instant_of(F.col("hi.obs_date"), F.col("hi.obs_time")).alias("max_at"),
+        F.col("lo.h").alias("min_humidity"),
+        instant_of(F.col("lo.obs_date"), F.col("lo.obs_time")).alias("min_at"),
+    )
+
+
 def approx_distinct_instants(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct fact keys per month, from a HyperLogLog++ sketch per month."""
     key_hash = F.xxhash64(*FACT_KEY)

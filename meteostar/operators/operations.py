@@ -172,3 +172,47 @@ def task_duration_quantiles(task_runs: DataFrame, accuracy: int = 10000) -> Data
     return att.groupBy("task_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "task_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")
     )
+
+
+# Task whose attempts make up the warehouse load step.
+LOAD_TASK = "load_warehouse"
+
+
+def load_duration_trend(task_runs: DataFrame, task_id: str = LOAD_TASK) -> DataFrame:
+    """Per UTC day of the attempt start: runs, attempts, mean and longest attempt, share of runs retried.
+
+    Copies of an attempt count once; attempts without an end are counted but
+    have no duration. A run is retried when it has an attempt after the first.
+    """
+    att = task_attempts(task_runs).filter(F.col("task_id") == F.lit(task_id))
+    dur = seconds_between("ended_at", "started_at")
+    per_run = att.groupBy(utc_date("started_at").alias("day"), "run_id").agg(
+        F.count(F.lit(1)).alias("_attempts"),
+        F.sum(dur).alias("_seconds"),
+        F.count(F.col("ended_at")).alias("_ended"),
+        F.max(dur).alias("_longest"),
+        (F.max("try_number") > 1).alias("_retried"),
+    )
+    return per_run.groupBy("day").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.sum("_attempts").cast("bigint").alias("attempts"),
+        (F.sum("_seconds") / F.sum("_ended")).alias("mean_seconds"),
+        F.max("_longest").alias("max_seconds"),
+        (F.count_if("_retried").cast("double") / F.count(F.lit(1))).alias("retried_share"),
+    )
+
+
+def stale_observation_report(classified: DataFrame, stale_after_seconds: int = 86400) -> DataFrame:
+    """Per city and month of observation: staged rows fetched more than a day after they were observed."""
+    staged = classified.filter("fits")
+    lag = F.unix_seconds(F.col("fetched_at")) - F.col("dt")
+    return (
+        staged.select("city_id", F.format_string("%04d-%02d", F.year("observed_at"), F.month("observed_at"))
+                      .alias("year_month"), lag.alias("lag"))
+        .groupBy("city_id", "year_month")
+        .agg(
+            F.count(F.lit(1)).alias("staged_rows"),
+            F.count_if(F.col("lag") > stale_after_seconds).alias("stale_rows"),
+            F.max("lag").alias("max_lag_seconds"),
+        )
+    )

@@ -236,6 +236,20 @@ def monthly_extremes(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.monthly_extremes(_fact(spark, folder))
 
 
+def humidity_extremes_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.humidity_extremes_monthly(_fact(spark, folder))
+
+
+def stale_observation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city and month, staged observations fetched more than a day after they were observed."""
+    return operations.stale_observation_report(archive.classify_requests(_responses(spark, folder)))
+
+
+def load_duration_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, load attempts, their mean and longest duration, and the share of runs retried."""
+    return operations.load_duration_trend(_t(spark, folder, "task_runs"))
+
+
 def approx_distinct_instants(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_distinct_instants(_fact(spark, folder))
 
