@@ -239,12 +239,24 @@ def city_name_conflicts(staged: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def ignored_corrections(staged: DataFrame, fact: DataFrame) -> DataFrame:
-    """Staged rows of an already loaded key whose measures match no loaded row of that key."""
-    keyed = with_fact_key(staged)
-    loaded = fact.select(*FACT_KEY, *MEASURES)
-    on_key = keyed.join(loaded.select(*FACT_KEY), FACT_KEY, "left_semi")
-    cond = [on_key[c] == loaded[c] for c in FACT_KEY] + [on_key[m].eqNullSafe(loaded[m]) for m in MEASURES]
-    return on_key.join(loaded, cond, "left_anti").select("request_id", *FACT_KEY, *MEASURES)
+    """Staged rows of an already loaded key whose measures match no loaded row of that key.
+
+    One join on the key pairs each staged row with the loaded rows of its
+    key; the aggregation that asks whether any pair matches (NULL equal to
+    NULL) groups by the key plus the request, so it reuses the join's
+    partitioning and the fact is shuffled once.
+    """
+    keyed = with_fact_key(staged).select("request_id", *FACT_KEY, *MEASURES)
+    loaded = fact.select(*FACT_KEY, *[F.col(m).alias(f"_l_{m}") for m in MEASURES])
+    pairs = keyed.join(loaded, FACT_KEY, "inner")
+    same = F.lit(True)
+    for m in MEASURES:
+        same = same & F.col(m).eqNullSafe(F.col(f"_l_{m}"))
+    per_request = pairs.groupBy(*FACT_KEY, "request_id").agg(
+        F.max(same.cast("int")).alias("_any_match"),
+        *[F.first(m).alias(m) for m in MEASURES],
+    )
+    return per_request.filter(F.col("_any_match") == 0).select("request_id", *FACT_KEY, *MEASURES)
 
 
 def weather_condition_counts(classified: DataFrame) -> DataFrame:

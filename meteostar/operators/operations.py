@@ -74,9 +74,15 @@ def outage_spans(responses: DataFrame, deduplicated: bool = False) -> DataFrame:
         .groupBy("location", "anchor")
         .agg(F.count(F.lit(1)).alias("failures"), F.min("ord").alias("first"), F.max("ord").alias("last"))
     )
-    recoveries = labelled.filter(~F.col("failed")).select(
-        F.col("location").alias("r_location"), F.col("anchor").alias("r_anchor"),
-        F.col("fetched_at").alias("recovered_at"),
+    # Only successes whose last earlier success anchors a span can end one;
+    # the semi join against the (few) span anchors keeps the rest out of the final join.
+    recoveries = (
+        labelled.filter(~F.col("failed"))
+        .join(spans.select("location", "anchor"),
+              (labelled["location"] == spans["location"]) & labelled["anchor"].eqNullSafe(spans["anchor"]),
+              "left_semi")
+        .select(F.col("location").alias("r_location"), F.col("anchor").alias("r_anchor"),
+                F.col("fetched_at").alias("recovered_at"))
     )
     joined = spans.join(
         recoveries,
