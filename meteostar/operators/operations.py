@@ -55,11 +55,13 @@ def poll_coverage_gaps(locations: DataFrame, responses: DataFrame) -> DataFrame:
 def outage_spans(responses: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Maximal runs of consecutive failed requests per location.
 
-    Requests of a location are ordered by (fetched_at, request_id). Every
-    failure is labelled with the last success before it; failures sharing a
-    label form one span. The success that ends a span is the one whose own
-    last-earlier success is that same label. The ordered scan is chunked by
-    UTC hour so a heavily polled location is spread over many tasks.
+    Requests of a location are ordered by (fetched_at, request_id), and each
+    is labelled with the last success before it. The failures of one span and
+    the success that ends it share a label (the success's own last earlier
+    success is the span's label), so one aggregation per (location, label)
+    gives the span's size, first and last failure and its recovery, with no
+    join. The ordered scan is chunked by UTC hour so a heavily polled
+    location is spread over many tasks, and the aggregation combines map-side.
     With `deduplicated`, `responses` is already the output of `request_log`.
     """
     reqs = (
@@ -69,27 +71,14 @@ def outage_spans(responses: DataFrame, deduplicated: bool = False) -> DataFrame:
         .withColumn("success_ord", F.when(~F.col("failed"), F.col("ord")))
     )
     labelled = carry_last(reqs, ["location"], "hour", "ord", "success_ord", "anchor")
-    spans = (
-        labelled.filter("failed")
-        .groupBy("location", "anchor")
-        .agg(F.count(F.lit(1)).alias("failures"), F.min("ord").alias("first"), F.max("ord").alias("last"))
-    )
-    # Only successes whose last earlier success anchors a span can end one;
-    # the semi join against the (few) span anchors keeps the rest out of the final join.
-    recoveries = (
-        labelled.filter(~F.col("failed"))
-        .join(spans.select("location", "anchor"),
-              (labelled["location"] == spans["location"]) & labelled["anchor"].eqNullSafe(spans["anchor"]),
-              "left_semi")
-        .select(F.col("location").alias("r_location"), F.col("anchor").alias("r_anchor"),
-                F.col("fetched_at").alias("recovered_at"))
-    )
-    joined = spans.join(
-        recoveries,
-        (spans["location"] == recoveries["r_location"]) & spans["anchor"].eqNullSafe(recoveries["r_anchor"]),
-        "left",
-    )
-    return joined.select(
+    failed = F.col("failed")
+    spans = labelled.groupBy("location", "anchor").agg(
+        F.count_if(failed).alias("failures"),
+        F.min(F.when(failed, F.col("ord"))).alias("first"),
+        F.max(F.when(failed, F.col("ord"))).alias("last"),
+        F.min(F.when(~failed, F.col("fetched_at"))).alias("recovered_at"),
+    )
+    return spans.filter(F.col("failures") > 0).select(
         "location",
         F.col("first.request_id").alias("first_request_id"),
         "failures",
