@@ -24,9 +24,8 @@ LOADS_PER_DAY = 3
 DAYS_PER_MONTH = 30
 DAYS_PER_YEAR = 365
 
-# Bytes of an integer id and of one UTF-16 code unit of text.
+# Bytes of an integer id.
 ID_BYTES = 4
-TEXT_UNIT_BYTES = 2
 
 # Bytes of one fact row without the city name.
 FACT_ROW_BYTES = 36

@@ -75,11 +75,6 @@ def reject_responses(spark: SparkSession, folder: str) -> DataFrame:
     return archive.rejected_rows(archive.classify_requests(_responses(spark, folder)))
 
 
-def staged_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging rows of the archive, computed without writing."""
-    return _staged(spark, folder)
-
-
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per poll run, staged rows fetched more than an hour after observation."""
     return operations.late_arrival_report(archive.classify_requests(_responses(spark, folder)))
