@@ -17,7 +17,9 @@ its dates rather than the length of history.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -44,9 +46,18 @@ class LoadReport:
     """What one run appended, table by table."""
 
     counts: dict[str, int] = field(default_factory=dict)
+    _lock: threading.Lock = field(default_factory=threading.Lock)
 
     def add(self, name: str, n: int) -> None:
-        self.counts[name] = self.counts.get(name, 0) + int(n)
+        with self._lock:
+            self.counts[name] = self.counts.get(name, 0) + int(n)
+
+
+def _together(*actions: Callable[[], None]) -> None:
+    """Run independent appends as concurrent Spark jobs; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        for future in [pool.submit(a) for a in actions]:
+            future.result()
 
 
 def _append_counted(wh: Warehouse, table: str, rows: DataFrame, report: LoadReport, label: str) -> None:
@@ -135,10 +146,13 @@ def load_batch(
 
         # Stage and quarantine, skipping requests a previous attempt already wrote.
         seen_stg = wh.read("stg_weather").filter(F.col("batch_id").isin(runs)).select("request_id")
-        _append_counted(wh, "stg_weather", staged.join(seen_stg, "request_id", "left_anti"), report, "staged_rows")
+        new_stg = staged.join(seen_stg, "request_id", "left_anti")
         seen_rej = wh.read("stg_rejects").filter(F.col("batch_id").isin(runs)).select("request_id")
         rejects = archive.rejected_rows(classified).join(seen_rej, "request_id", "left_anti")
-        _append_counted(wh, "stg_rejects", rejects, report, "rejected_rows")
+        _together(
+            lambda: _append_counted(wh, "stg_weather", new_stg, report, "staged_rows"),
+            lambda: _append_counted(wh, "stg_rejects", rejects, report, "rejected_rows"),
+        )
         step("stage")
 
         problems = {k: totals[k] for k in ("null_city", "null_instant") if totals[k]}
@@ -146,15 +160,17 @@ def load_batch(
             raise LoadCheckFailed(f"batch {load_id} failed checks: {problems}")
         step("check")
 
-        cities = star.new_cities(staged, wh.read("dim_city")).select(
-            "city_id", "city_name", F.lit(load_id).alias("batch_id"))
-        _append_counted(wh, "dim_city", cities, report, "new_cities")
-        step("dim_city")
-
+        # The two dimensions are independent of each other: append them concurrently.
         keyed = archive.with_fact_key(staged)
         dates = _batch_dates(keyed)
+        cities = star.new_cities(staged, wh.read("dim_city")).select(
+            "city_id", "city_name", F.lit(load_id).alias("batch_id"))
         cal = star.new_calendar_rows(staged, calendar_instants(wh, dates)).withColumn("batch_id", F.lit(load_id))
-        _append_counted(wh, "dim_calendar", cal, report, "new_calendar_rows")
+        _together(
+            lambda: _append_counted(wh, "dim_city", cities, report, "new_cities"),
+            lambda: _append_counted(wh, "dim_calendar", cal, report, "new_calendar_rows"),
+        )
+        step("dim_city")
         step("dim_calendar")
 
         target = fact_for_dates(wh, dates)
