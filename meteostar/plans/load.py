@@ -232,9 +232,10 @@ def stage_only(wh: Warehouse, responses: DataFrame) -> None:
     classified = archive.classify_requests(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         staged = archive.staged_rows(classified)
-        wh.append("stg_weather", staged.join(wh.read("stg_weather").select("request_id"), "request_id", "left_anti"))
+        new_stg = staged.join(wh.read("stg_weather").select("request_id"), "request_id", "left_anti")
         rejects = archive.rejected_rows(classified)
-        wh.append("stg_rejects", rejects.join(wh.read("stg_rejects").select("request_id"), "request_id", "left_anti"))
+        new_rej = rejects.join(wh.read("stg_rejects").select("request_id"), "request_id", "left_anti")
+        _together(lambda: wh.append("stg_weather", new_stg), lambda: wh.append("stg_rejects", new_rej))
     finally:
         classified.unpersist()
 
@@ -305,15 +306,16 @@ def _replay_step(wh: Warehouse, part: DataFrame) -> None:
         .select("city_id", F.col("m.city_name").alias("city_name"), F.col("m.batch_id").alias("batch_id"))
         .join(wh.read("dim_city").select("city_id"), "city_id", "left_anti")
     )
-    wh.append("dim_city", firsts)
-
     keyed = archive.with_fact_key(part)
     dates = _batch_dates(keyed)
     instants = (
         keyed.groupBy("obs_date", "obs_time").agg(F.min("batch_id").alias("batch_id"))
         .join(calendar_instants(wh, dates), ["obs_date", "obs_time"], "left_anti")
     )
-    wh.append("dim_calendar", instants.select(*calendar_columns(), "batch_id"))
+    _together(
+        lambda: wh.append("dim_city", firsts),
+        lambda: wh.append("dim_calendar", instants.select(*calendar_columns(), "batch_id")),
+    )
 
     target = fact_for_dates(wh, dates)
     unseen = keyed.join(target.select(*FACT_KEY), FACT_KEY, "left_anti")
