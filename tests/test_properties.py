@@ -378,3 +378,16 @@ def test_clearing_the_only_batch_keeps_the_schema(spark, sf0001):
     after = wh.read("stg_weather")
     assert after.count() == 0
     assert after.columns == [f for f in archive.STAGED_COLUMNS]
+
+
+def test_changelog_view_ignores_a_replayed_epoch(spark):
+    from meteostar.streaming.sinks import ChangelogSink
+
+    sink = ChangelogSink(os.path.join(tempfile.mkdtemp(prefix="changelog-"), "log"))
+    first = spark.createDataFrame([(1, 10), (2, 20)], "k int, v int")
+    second = spark.createDataFrame([(1, 11)], "k int, v int")
+    sink(first, 0)
+    sink(second, 1)
+    sink(second, 1)
+    got = {r.k: r.v for r in sink.latest(spark, ["k"]).collect()}
+    assert got == {1: 11, 2: 20}
