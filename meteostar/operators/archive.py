@@ -28,8 +28,8 @@ from meteostar.schemas import (
     OBSERVATION_BODY,
 )
 
-# A body is one JSON object: it opens with '{' and closes with '}', white space aside.
-_OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
+# JSON white space: a body is one object when, trimmed of it, it opens with '{' and closes with '}'.
+_JSON_WHITESPACE = " \t\n\r"
 
 # Longest accepted city name, in characters.
 MAX_NAME_LENGTH = 60
@@ -65,6 +65,11 @@ def _body_schema(with_conditions: bool) -> T.StructType:
     return T.StructType(OBSERVATION_BODY.fields + [CONDITIONS_FIELD])
 
 
+def _object_shaped(body: Column) -> Column:
+    trimmed = F.btrim(body, F.lit(_JSON_WHITESPACE))
+    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+
+
 def _typed(raw: Column, name: str) -> Column:
     """A measure's JSON text to its staging type; NULL when it does not fit."""
     target = MEASURE_TYPES[name]
@@ -91,7 +96,7 @@ def parse_bodies(responses: DataFrame, with_conditions: bool = False) -> DataFra
     )
     base = responses.select(
         "request_id", "batch_id", "location", "status", "fetched_at",
-        F.coalesce(F.col("body").rlike(_OBJECT_TEXT), F.lit(False)).alias("_is_object"),
+        _object_shaped(F.col("body")).alias("_is_object"),
         j.alias("j"),
     )
     parsed = F.col("_is_object") & F.col(f"j.{CORRUPT_FIELD}").isNull()
