@@ -55,7 +55,7 @@ def latest_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """The most recent observation of every city, maintained over the response stream."""
     root = new_work_dir(spark, "stream-latest")
     sink = _aggregate_to_changelog(spark, monitors.latest_condition_updates(archive_stream(spark, folder)), root)
-    return sink.latest(spark, ["city_id"]).select(
+    return sink.view(spark, ["city_id"]).select(
         "city_id", "request_id", "observed_at", "temperature", "humidity", "wind_speed", "rain_1h"
     )
 

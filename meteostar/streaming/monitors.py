@@ -34,7 +34,7 @@ def hourly_temperature_updates(responses: DataFrame) -> DataFrame:
 
 
 def hourly_temperature_view(sink: ChangelogSink, spark: SparkSession) -> DataFrame:
-    cur = sink.latest(spark, ["city_id", "hour_start"])
+    cur = sink.view(spark, ["city_id", "hour_start"])
     return cur.select(
         "city_id", "hour_start", "n_obs",
         (F.col("sum_temperature").cast("double") / F.col("n_obs")).alias("mean_temperature"),
@@ -50,7 +50,7 @@ def failure_count_updates(responses: DataFrame, late_after: str = "1 day") -> Da
 
 
 def failure_alerts_view(sink: ChangelogSink, spark: SparkSession, threshold: int = ALERT_FAILURES) -> DataFrame:
-    return sink.latest(spark, ["location", "window_start"]).filter(F.col("failures") >= threshold)
+    return sink.view(spark, ["location", "window_start"]).filter(F.col("failures") >= threshold)
 
 
 def latest_condition_updates(responses: DataFrame) -> DataFrame:

@@ -389,5 +389,9 @@ def test_changelog_view_ignores_a_replayed_epoch(spark):
     sink(first, 0)
     sink(second, 1)
     sink(second, 1)
-    got = {r.k: r.v for r in sink.latest(spark, ["k"]).collect()}
-    assert got == {1: 11, 2: 20}
+    assert {r.k: r.v for r in sink.view(spark, ["k"]).collect()} == {1: 11, 2: 20}
+    assert sink.compact(spark, ["k"]) == 1
+    sink(spark.createDataFrame([(2, 21), (3, 30)], "k int, v int"), 2)
+    assert {r.k: r.v for r in sink.view(spark, ["k"]).collect()} == {1: 11, 2: 21, 3: 30}
+    assert sink.compact(spark, ["k"]) == 2
+    assert {r.k: r.v for r in sink.view(spark, ["k"]).collect()} == {1: 11, 2: 21, 3: 30}
