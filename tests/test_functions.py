@@ -236,3 +236,54 @@ def test_request_query_appends_country_once_and_form_encodes(spark):
 def test_key_masking(spark, url, masked, exposed):
     assert _one(spark, text.mask_key("x"), value=url) == masked
     assert _one(spark, text.exposes_key("x"), value=url) == exposed
+
+
+def _random_places(n: int, seed: int = 5) -> list[str]:
+    import random
+
+    rnd = random.Random(seed)
+    letters = "abcdeghilmnoprstuvzÁÉÍÓÚÂÊÔÃÕÇáéíóúâêôãõçàèìòùäëïöüñÑßæøİ"
+    pieces = []
+    for _ in range(n):
+        words = ["".join(rnd.choice(letters) for _ in range(rnd.randint(1, 8))) for _ in range(rnd.randint(1, 3))]
+        text = (" " * rnd.randint(1, 2)).join(words)
+        text += rnd.choice(["", ", BR", ",BR", " , br", ", BR, BR", " uy", ",  AR ", " ,PY"])
+        if rnd.random() < 0.3:
+            text = unicodedata.normalize("NFD", text)
+        if rnd.random() < 0.2:
+            text = " " + text + " "
+        pieces.append(text)
+    return pieces
+
+
+def _canonical(s: str) -> str:
+    folded = "".join(c for c in unicodedata.normalize("NFD", s) if not unicodedata.combining(c)).lower()
+    words = folded.replace(",", " ").split()
+    while len(words) > 1 and words[-1] in ("br", "ar", "py", "uy"):
+        words.pop()
+    return " ".join(words)
+
+
+def test_slug_and_canonical_form_on_random_places(spark):
+    places = _random_places(400)
+    df = spark.createDataFrame([(p,) for p in places], "x string")
+    rows = df.select("x", text.location_slug("x").alias("slug"), text.canonical_place("x").alias("canon")).collect()
+    for r in rows:
+        assert r.slug == _nfd_slug(r.x), r.x
+        assert r.canon == _canonical(r.x), r.x
+
+
+def test_mb_rounding_on_random_sizes(spark):
+    import random
+
+    rnd = random.Random(11)
+    cases = [(rnd.randint(0, 10**rnd.randint(1, 15)), rnd.choice([1, 3, 90, 1095])) for _ in range(300)]
+    df = spark.createDataFrame(cases, "b bigint, f int")
+    got = [tuple(r) for r in df.select(
+        "b", "f", *[numeric.mb_rounded(F.col("b"), f).alias(f"m{f}") for f in (1, 3, 90, 1095)]).collect()]
+    for row in got:
+        b, f = row[0], row[1]
+        value = dict(zip((1, 3, 90, 1095), row[2:]))[f]
+        exact = (decimal.Decimal(b) * f / decimal.Decimal(1_048_576)).quantize(
+            decimal.Decimal("0.0001"), rounding=decimal.ROUND_HALF_UP)
+        assert value == exact, (b, f)
