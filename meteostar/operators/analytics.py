@@ -9,7 +9,7 @@ from meteostar.functions.calendar import year_month
 from meteostar.functions.numeric import mean_of
 from meteostar.functions.timefmt import instant_of, seconds_of_instant
 from meteostar.operators.archive import with_fact_key
-from meteostar.operators.metrics import temperature_daily
+from meteostar.operators.metrics import precipitation_daily, temperature_daily
 from meteostar.operators.sequences import nearest_values
 from meteostar.schemas import FACT_KEY, MEASURES
 
@@ -85,6 +85,32 @@ def heat_spell_islands(fact: DataFrame, threshold: float = HOT_DAY_CELSIUS) -> D
     ).drop("_run")
 
 
+# A day is rainy when its accumulated rain reaches this many millimetres.
+RAINY_DAY_MM = 1.0
+
+
+def precipitation_streaks(fact: DataFrame, rainy_mm: float = RAINY_DAY_MM) -> DataFrame:
+    """Maximal runs of consecutive rainy or dry observed days per city.
+
+    A day's rain is the sum of its clock hours' largest rain_1h (NULL as 0),
+    as in the daily precipitation metric; a day is rainy at `rainy_mm` or
+    more, otherwise dry. A date without observations breaks a run. The window
+    holds one row per city-day, bounded by the calendar.
+    """
+    days = precipitation_daily(fact).select(
+        "city_id", "obs_date", "rain_mm",
+        F.when(F.col("rain_mm") >= F.lit(rainy_mm), F.lit("rainy")).otherwise(F.lit("dry")).alias("kind"),
+    )
+    w = Window.partitionBy("city_id", "kind").orderBy("obs_date")
+    runs = days.withColumn("_run", F.date_sub(F.col("obs_date"), F.row_number().over(w)))
+    return runs.groupBy("city_id", "kind", "_run").agg(
+        F.min("obs_date").alias("start_date"),
+        F.max("obs_date").alias("end_date"),
+        F.count(F.lit(1)).cast("int").alias("days"),
+        F.sum("rain_mm").cast("decimal(18,2)").alias("rain_mm"),
+    ).drop("_run")
+
+
 def hottest_days_topk(fact: DataFrame, cities: DataFrame, k: int = 10) -> DataFrame:
     """The k city-days with the highest mean temperature, ranked 1..k.
 

@@ -223,6 +223,11 @@ def heat_spell_islands(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.heat_spell_islands(_fact(spark, folder))
 
 
+def precipitation_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive rainy (at least 1 mm) or dry observed days per city."""
+    return analytics.precipitation_streaks(_fact(spark, folder))
+
+
 def hottest_days_topk(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.hottest_days_topk(_fact(spark, folder), _cities(spark, folder))
 
