@@ -28,7 +28,8 @@ READ_ONLY = [
     "api_failure_rate", "poll_coverage_gaps", "outage_spans", "approx_top_locations", "task_outcome_summary",
     "task_duration_quantiles", "table_footprint", "warehouse_footprint", "table_growth", "warehouse_growth",
     "storage_growth_by_day", "logical_size", "ingest_growth", "location_slugs", "location_variants",
-    "build_request_urls", "sample_responses_per_city",
+    "build_request_urls", "sample_responses_per_city", "wind_direction_rose", "humidity_extremes_monthly",
+    "stale_observation_report", "load_duration_trend", "precipitation_streaks",
 ]
 
 
