@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from meteostar.functions.calendar import calendar_columns
 from meteostar.functions.numeric import null_last_key
+from meteostar.functions.timefmt import local_date
 from meteostar.operators import archive, audit, star
 from meteostar.schemas import FACT_KEY, MEASURES
 from meteostar.sources.warehouse import Warehouse
@@ -133,13 +134,17 @@ def load_batch(
 
     classified = archive.classify_requests(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # One small job: per poll run, the counts, the integrity checks and the
+        # local dates it touches (a run reaches back weeks at most, so the sets stay small).
         per_run = classified.groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("requests"),
             F.count_if("fits").alias("staged"),
             F.count_if(F.col("fits") & F.col("city_id").isNull()).alias("null_city"),
             F.count_if(F.col("fits") & F.col("observed_at").isNull()).alias("null_instant"),
+            F.collect_set(F.when(F.col("fits"), local_date("observed_at"))).alias("dates"),
         ).collect()
         runs = sorted(r.batch_id for r in per_run if r.batch_id is not None)
+        dates = sorted({d for r in per_run for d in r.dates if d is not None})
         totals = {k: sum(r[k] for r in per_run) for k in ("requests", "staged", "null_city", "null_instant")}
         totals["rejected"] = totals["requests"] - totals["staged"]
         staged = archive.staged_rows(classified)
@@ -161,8 +166,6 @@ def load_batch(
         step("check")
 
         # The two dimensions are independent of each other: append them concurrently.
-        keyed = archive.with_fact_key(staged)
-        dates = _batch_dates(keyed)
         cities = star.new_cities(staged, wh.read("dim_city")).select(
             "city_id", "city_name", F.lit(load_id).alias("batch_id"))
         cal = star.new_calendar_rows(staged, calendar_instants(wh, dates)).withColumn("batch_id", F.lit(load_id))
