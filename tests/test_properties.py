@@ -24,9 +24,9 @@ from meteostar.streaming.sinks import archive_stream
 from tests.compare import duckdb_rows
 
 
-@pytest.fixture(scope="module")
-def folder(sf001):
-    return sf001
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 def _rank_ok(values: list, reported, q: float, tol: float) -> bool:
