@@ -149,9 +149,26 @@ def parse_bodies(responses: DataFrame, with_conditions: bool = False) -> DataFra
     )
 
 
+def spread_small_input(responses: DataFrame) -> DataFrame:
+    """Spread a batch input that has fewer partitions than the cluster has cores.
+
+    Parsing JSON is CPU work: an input read in a handful of splits (a small
+    file with few row groups) would parse on a handful of cores. Such an
+    input is small by construction, so a round-robin repartition is cheap; an
+    input with enough splits, as at scale, is left as it is and never
+    shuffled before parsing.
+    """
+    if responses.isStreaming:
+        return responses
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() >= cores:
+        return responses
+    return responses.repartition(cores)
+
+
 def classify_requests(responses: DataFrame, with_conditions: bool = False) -> DataFrame:
     """Parsed and classified requests, one row per distinct request_id."""
-    return dedupe_requests(parse_bodies(responses, with_conditions))
+    return dedupe_requests(parse_bodies(spread_small_input(responses), with_conditions))
 
 
 def staged_rows(classified: DataFrame, extra: list[str] | None = None) -> DataFrame:
