@@ -14,7 +14,7 @@ from meteostar.sources.warehouse import Warehouse
 
 BAD = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython|MapInPandas")
 
-# Jobs that only read and return a lazy frame.
+# Jobs that only read and return a lazy frame (the model jobs fit first, then score lazily).
 READ_ONLY = [
     "dedupe_archive_requests", "parse_observations", "localize_epoch", "conform_staging", "reject_responses",
     "late_arrival_report", "duplicate_poll_report", "weather_condition_counts", "city_name_conflicts",
@@ -30,6 +30,7 @@ READ_ONLY = [
     "storage_growth_by_day", "logical_size", "ingest_growth", "location_slugs", "location_variants",
     "build_request_urls", "sample_responses_per_city", "wind_direction_rose", "humidity_extremes_monthly",
     "stale_observation_report", "load_duration_trend", "precipitation_streaks",
+    "temperature_forecast", "rain_nowcast", "climate_clusters",
 ]
 
 
