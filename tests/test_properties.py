@@ -395,3 +395,30 @@ def test_changelog_view_ignores_a_replayed_epoch(spark):
     assert {r.k: r.v for r in sink.view(spark, ["k"]).collect()} == {1: 11, 2: 21, 3: 30}
     assert sink.compact(spark, ["k"]) == 2
     assert {r.k: r.v for r in sink.view(spark, ["k"]).collect()} == {1: 11, 2: 21, 3: 30}
+
+
+def test_replay_resumes_after_a_crash_between_steps(spark, sf001, monkeypatch):
+    staged = archive.stage_responses(jobs._responses(spark, sf001))
+    at_once = jobs.warehouse_with_history(spark, sf001, "test-replay-ref")
+    load.replay_runs(at_once, staged)
+
+    crashed = jobs.warehouse_with_history(spark, sf001, "test-replay-crash")
+    real_step = load._replay_step
+    calls = {"n": 0}
+
+    def failing_step(wh, part):
+        calls["n"] += 1
+        if calls["n"] == 3:
+            raise _Crash("third step")
+        real_step(wh, part)
+
+    monkeypatch.setattr(load, "_replay_step", failing_step)
+    with pytest.raises(_Crash):
+        load.replay_runs(crashed, staged, runs_per_step=7)
+    monkeypatch.setattr(load, "_replay_step", real_step)
+    load.replay_runs(crashed, staged, runs_per_step=7)
+
+    cols = ["batch_id", *FACT_KEY, "temperature", "humidity"]
+    a = Counter(tuple(r) for r in at_once.read("fact_weather", include_base=False).select(*cols).collect())
+    b = Counter(tuple(r) for r in crashed.read("fact_weather", include_base=False).select(*cols).collect())
+    assert a == b
