@@ -41,11 +41,12 @@ def broadcast_if_small(side: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame
     return F.broadcast(side) if side.limit(most + 1).count() <= most else side
 
 
-def text_udf(fields: str, build: Callable[[], Callable[[list], list]]) -> Callable[[Column], Column]:
+def text_udf(fields: str, build: Callable[[], Callable[[list], list]], rows: int = 512) -> Callable[[Column], Column]:
     """A function of a column to a struct of `fields`, worked out in Arrow batches.
 
-    `build` runs once in each task and returns the function of one batch: it
-    gets the column's values as a list and returns one Arrow array a field.
+    `build` runs once in each task and returns the function of up to `rows`
+    values: it gets them as a list and returns one Arrow array a field. Few
+    values at a time keep the Python objects in a task few.
     """
     kind = T.StructType.fromDDL(fields)
 
@@ -53,7 +54,12 @@ def text_udf(fields: str, build: Callable[[], Callable[[list], list]]) -> Callab
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         batch_function = build()
         for batch in batches:
-            yield pa.StructArray.from_arrays(batch_function(batch.to_pylist()), names=kind.names)
+            parts = [
+                pa.StructArray.from_arrays(batch_function(batch.slice(at, rows).to_pylist()), names=kind.names)
+                for at in range(0, len(batch), rows)
+            ]
+            if parts:
+                yield pa.concat_arrays(parts)
 
     return apply
 

@@ -146,7 +146,7 @@ def score_documents(documents: DataFrame, learn: str, network_share: int = 32) -
         return score
 
     fields = "n_tokens long, base double, rest double, n_rest long, network double, rare array<long>"
-    scored = documents.select("doc_id", text_udf(fields, batch_function)(F.col("text")).alias("s")).select("doc_id", "s.*")
+    scored = documents.select("doc_id", text_udf(fields, batch_function, rows=4096)(F.col("text")).alias("s")).select("doc_id", "s.*")
     scored = materialize(spark, scored.withColumn("row", F.monotonically_increasing_id()), "network-scores")
     found = scored.select("row", F.explode("rare").alias("token")).join(counts, "token")
     found = found.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("logs"), F.count("*").alias("known"))
