@@ -62,6 +62,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score and predicted: how toxic each text is, with insults learned from the labels."""
+    documents = documents.select("doc_id", "text")
     known = broadcast_if_small(learning_labels(labels, "toxic"))
     insults, stems = toxicity.learn_insults(documents.join(known, "doc_id").select("text", "label"))
     scores = documents.withColumn("score", toxicity.toxicity_score(F.col("text"), insults, stems))
