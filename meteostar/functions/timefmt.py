@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # Fixed local offset of observation times, in seconds (UTC-3).
 LOCAL_OFFSET_SECONDS = -10800
 
+# Epoch seconds of the years 0001 to 9999, less a day at each end so that any offset fits.
+_FIRST_SECOND, _LAST_SECOND = -62_135_510_400, 253_402_214_400
+
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -27,8 +30,9 @@ def _ntz_epoch() -> Column:
 
 
 def epoch_to_local(epoch_seconds: str | Column, offset_seconds: int = LOCAL_OFFSET_SECONDS) -> Column:
-    """Epoch seconds (UTC) to zone-less local time at a fixed offset."""
-    secs = _col(epoch_seconds) + F.lit(offset_seconds)
+    """Epoch seconds (UTC) to zone-less local time at a fixed offset; NULL outside years 0001-9999."""
+    epoch = _col(epoch_seconds)
+    secs = F.when(epoch.between(_FIRST_SECOND, _LAST_SECOND), epoch) + F.lit(offset_seconds)
     return _ntz_epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
 
 

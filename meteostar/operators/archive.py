@@ -31,6 +31,13 @@ from meteostar.schemas import (
 # JSON white space: a body is one object when, trimmed of it, it opens with '{' and closes with '}'.
 _JSON_WHITESPACE = " \t\n\r"
 
+_STRICT_JSON = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_FIELD,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
 # Longest accepted city name, in characters.
 MAX_NAME_LENGTH = 60
 
@@ -60,9 +67,13 @@ def dedupe_requests(responses: DataFrame) -> DataFrame:
 
 
 def _body_schema(with_conditions: bool) -> T.StructType:
-    if not with_conditions:
-        return OBSERVATION_BODY
-    return T.StructType(OBSERVATION_BODY.fields + [CONDITIONS_FIELD])
+    """Schema of a body read as the only element of an array in an object.
+
+    A reader stops at the end of the first value it finds. Wrapped like this,
+    anything written after the body's own object breaks the syntax.
+    """
+    body = T.StructType(OBSERVATION_BODY.fields + [CONDITIONS_FIELD] * with_conditions)
+    return T.StructType([T.StructField("body", T.ArrayType(body)), T.StructField(CORRUPT_FIELD, T.StringType())])
 
 
 def _object_shaped(body: Column) -> Column:
@@ -89,17 +100,17 @@ def parse_bodies(responses: DataFrame, with_conditions: bool = False) -> DataFra
     observed_at, `fits`, `reason` (NULL when staged) and, optionally, the
     `weather` condition array.
     """
-    j = F.from_json(
-        F.col("body"),
-        _body_schema(with_conditions),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
-    )
+    j = F.from_json(F.concat(F.lit('{"body":['), F.col("body"), F.lit("]}")), _body_schema(with_conditions), _STRICT_JSON)
     base = responses.select(
         "request_id", "batch_id", "location", "status", "fetched_at",
         _object_shaped(F.col("body")).alias("_is_object"),
-        j.alias("j"),
+        j.alias("_read"),
+    ).select(
+        "*",
+        (F.col(f"_read.{CORRUPT_FIELD}").isNull() & (F.size("_read.body") == 1)).alias("_is_one"),
+        F.get("_read.body", F.lit(0)).alias("j"),
     )
-    parsed = F.col("_is_object") & F.col(f"j.{CORRUPT_FIELD}").isNull()
+    parsed = F.coalesce(F.col("_is_object") & F.col("_is_one"), F.lit(False))
     name_type = F.schema_of_variant(F.col("j.name"))
     objects = {obj: F.from_json(F.col(f"j.{obj}"), MEASURE_MAP) for obj in ("main", "wind", "rain")}
     cols: list[Column] = [
@@ -131,8 +142,9 @@ def parse_bodies(responses: DataFrame, with_conditions: bool = False) -> DataFra
     )
     for m in REQUIRED_MEASURES:
         missing = missing | ~F.col(f"has_{m}")
-    # An id or epoch that is present but not an integer does not fit BIGINT.
-    coercion = (F.length(F.col("city_name")) > MAX_NAME_LENGTH) | F.col("city_id").isNull() | F.col("dt").isNull()
+    # An id or epoch that is present but not an integer does not fit BIGINT; an epoch may also lie outside the calendar.
+    observed_at = epoch_to_local(F.col("dt"))
+    coercion = (F.length(F.col("city_name")) > MAX_NAME_LENGTH) | F.col("city_id").isNull() | observed_at.isNull()
     for m, _, _ in MEASURE_SOURCES:
         coercion = coercion | (F.col(f"raw_{m}").isNotNull() & F.col(m).isNull())
     reason = (
@@ -145,30 +157,13 @@ def parse_bodies(responses: DataFrame, with_conditions: bool = False) -> DataFra
         "*",
         reason.alias("reason"),
         reason.isNull().alias("fits"),
-        epoch_to_local(F.col("dt")).alias("observed_at"),
+        observed_at.alias("observed_at"),
     )
 
 
-def spread_small_input(responses: DataFrame) -> DataFrame:
-    """Spread a batch input that has fewer partitions than the cluster has cores.
-
-    Parsing JSON is CPU work: an input read in a handful of splits (a small
-    file with few row groups) would parse on a handful of cores. Such an
-    input is small by construction, so a round-robin repartition is cheap; an
-    input with enough splits, as at scale, is left as it is and never
-    shuffled before parsing.
-    """
-    if responses.isStreaming:
-        return responses
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() >= cores:
-        return responses
-    return responses.repartition(cores)
-
-
 def classify_requests(responses: DataFrame, with_conditions: bool = False) -> DataFrame:
     """Parsed and classified requests, one row per distinct request_id."""
-    return dedupe_requests(parse_bodies(spread_small_input(responses), with_conditions))
+    return dedupe_requests(parse_bodies(responses, with_conditions))
 
 
 def staged_rows(classified: DataFrame, extra: list[str] | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ API_LOG_ORIGIN = "meteostar"
 API_LOG_FUNCTION = "poll_weather_api"
 
 # Number of hash buckets used to number new log rows.
-ID_BUCKETS = 64
+ID_BUCKETS = 16_384
 
 LOG_ROW_COLUMNS = ["batch_id", "entry_key", "url_masked", "code", "response_json", "level", "message"]
 
@@ -125,9 +125,11 @@ def assign_log_ids(rows: DataFrame, start_after: int, buckets: int = ID_BUCKETS)
     """Give each row a distinct log_id above `start_after`, the largest existing id.
 
     Rows are numbered within hash buckets of (batch_id, entry_key); each
-    bucket starts after the rows of the buckets before it.
+    bucket starts after the rows of the buckets before it. Only the keys are
+    bucketed and sorted; the rows, which hold whole responses, get their ids by
+    a join on the key.
     """
-    bucketed = rows.withColumn(
+    bucketed = rows.select("batch_id", "entry_key").withColumn(
         "_bucket", F.pmod(F.xxhash64("batch_id", "entry_key"), F.lit(buckets)).cast("int")
     )
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -135,11 +137,12 @@ def assign_log_ids(rows: DataFrame, start_after: int, buckets: int = ID_BUCKETS)
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_bucket").orderBy("batch_id", "entry_key")
-    return (
-        bucketed.join(F.broadcast(offsets), "_bucket")
-        .withColumn("log_id", F.lit(int(start_after)) + F.col("_offset") + F.row_number().over(within))
-        .drop("_bucket", "_offset")
+    log_id = F.lit(int(start_after)) + F.col("_offset") + F.row_number().over(within)
+    ids = bucketed.join(F.broadcast(offsets), "_bucket").select(
+        F.col("batch_id").alias("_batch"), F.col("entry_key").alias("_key"), log_id.alias("log_id")
     )
+    same = F.col("batch_id").eqNullSafe(F.col("_batch")) & F.col("entry_key").eqNullSafe(F.col("_key"))
+    return rows.join(ids, same).drop("_batch", "_key")
 
 
 def audit_rows_to_append(entries: DataFrame, log: DataFrame, clock: _dt.datetime,

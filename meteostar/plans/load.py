@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from meteostar.functions.calendar import calendar_columns
 from meteostar.functions.numeric import null_last_key
 from meteostar.functions.timefmt import local_date
-from meteostar.operators import archive, audit, star
+from meteostar.operators import archive, audit, quality, star
 from meteostar.schemas import FACT_KEY, MEASURES
 from meteostar.sources.warehouse import Warehouse
 
@@ -61,8 +61,28 @@ def _together(*actions: Callable[[], None]) -> None:
             future.result()
 
 
-def _append_counted(wh: Warehouse, table: str, rows: DataFrame, report: LoadReport, label: str) -> None:
-    """Append rows and count them.
+def check_batch(staged: DataFrame) -> None:
+    """Raise LoadCheckFailed if a row to be staged lacks its city, its instant or its request id."""
+    _fail_on(quality.null_counts(staged, "staged rows", ["request_id", "city_id", "observed_at"]).filter("null_count > 0"))
+
+
+def check_facts(facts: DataFrame, cities: DataFrame, calendar: DataFrame) -> None:
+    """Raise LoadCheckFailed unless new facts have whole, distinct keys that both dimensions hold."""
+    _fail_on(quality.null_counts(facts, "new facts", FACT_KEY).filter("null_count > 0"))
+    _fail_on(quality.check_unique(facts))
+    _fail_on(quality.check_foreign_key(facts, cities))
+    _fail_on(facts.join(calendar, ["obs_date", "obs_time"], "left_anti").select(*FACT_KEY))
+
+
+def _fail_on(problems: DataFrame) -> None:
+    found = problems.take(3)
+    if found:
+        raise LoadCheckFailed(f"for example {found}")
+
+
+def _append_counted(wh: Warehouse, table: str, rows: DataFrame, report: LoadReport, label: str,
+                    check: Callable[[DataFrame], None] | None = None) -> None:
+    """Check rows if asked to, count them and append them.
 
     The rows are materialised and counted before the write: a delta defined
     by an anti join against its own target would count nothing if it were
@@ -71,6 +91,8 @@ def _append_counted(wh: Warehouse, table: str, rows: DataFrame, report: LoadRepo
     """
     delta = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if check is not None:
+            check(delta)
         report.add(label, delta.count())
         wh.append(table, delta)
     finally:
@@ -119,7 +141,7 @@ def load_batch(
 ) -> dict[str, int]:
     """Run one full load of `responses` into the warehouse and report what it appended.
 
-    Steps, in order: stage and quarantine, check, city dimension, calendar
+    Steps, in order: check, stage and quarantine, city dimension, calendar
     dimension, fact, audit log, clear staging. `on_step(name)` is called after
     each step completes (for progress reporting and recovery tests).
 
@@ -134,20 +156,19 @@ def load_batch(
 
     classified = archive.classify_requests(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # One small job: per poll run, the counts, the integrity checks and the
-        # local dates it touches (a run reaches back weeks at most, so the sets stay small).
+        # One small job: per poll run, the counts and the local dates it touches (a run reaches back weeks at most, so the sets stay small).
         per_run = classified.groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("requests"),
             F.count_if("fits").alias("staged"),
-            F.count_if(F.col("fits") & F.col("city_id").isNull()).alias("null_city"),
-            F.count_if(F.col("fits") & F.col("observed_at").isNull()).alias("null_instant"),
             F.collect_set(F.when(F.col("fits"), local_date("observed_at"))).alias("dates"),
         ).collect()
         runs = sorted(r.batch_id for r in per_run if r.batch_id is not None)
         dates = sorted({d for r in per_run for d in r.dates if d is not None})
-        totals = {k: sum(r[k] for r in per_run) for k in ("requests", "staged", "null_city", "null_instant")}
+        totals = {k: sum(r[k] for r in per_run) for k in ("requests", "staged")}
         totals["rejected"] = totals["requests"] - totals["staged"]
         staged = archive.staged_rows(classified)
+        check_batch(staged)
+        step("check")
 
         # Stage and quarantine, skipping requests a previous attempt already wrote.
         seen_stg = wh.read("stg_weather").filter(F.col("batch_id").isin(runs)).select("request_id")
@@ -160,11 +181,6 @@ def load_batch(
         )
         step("stage")
 
-        problems = {k: totals[k] for k in ("null_city", "null_instant") if totals[k]}
-        if problems:
-            raise LoadCheckFailed(f"batch {load_id} failed checks: {problems}")
-        step("check")
-
         # The two dimensions are independent of each other: append them concurrently.
         cities = star.new_cities(staged, wh.read("dim_city")).select(
             "city_id", "city_name", F.lit(load_id).alias("batch_id"))
@@ -178,7 +194,8 @@ def load_batch(
 
         target = fact_for_dates(wh, dates)
         facts = star.facts_to_add(staged, target, wh.read("dim_city")).withColumn("batch_id", F.lit(load_id))
-        _append_counted(wh, "fact_weather", facts, report, "new_facts")
+        _append_counted(wh, "fact_weather", facts, report, "new_facts",
+                        lambda new: check_facts(new, wh.read("dim_city"), calendar_instants(wh, dates)))
         step("fact_weather")
 
         entries = audit.request_entries(audit.success_log_rows(responses)).unionByName(
@@ -192,7 +209,10 @@ def load_batch(
         # Request rows are one per request id and step rows one per attempt.
         log_rows = audit.audit_rows_to_append(entries, wh.read("audit_log"), clock, entries_unique=True,
                                               key_scope=scope)
-        _append_counted(wh, "audit_log", log_rows, report, "log_rows")
+        # Log rows hold whole responses, so they are counted by their ids afterwards, not kept.
+        last_id = wh.read("audit_log").agg(F.max("log_id")).first()[0] or 0
+        wh.append("audit_log", log_rows)
+        report.add("log_rows", wh.read("audit_log").filter(F.col("log_id") > last_id).count())
         step("audit_log")
 
         wh.clear_staging_batches(spark.createDataFrame([(r,) for r in runs], "batch_id string"))
@@ -270,14 +290,15 @@ def replay_runs(wh: Warehouse, staged: DataFrame, runs_per_step: int | None = No
     A key (or city) belongs to the first run that stages it, unless already
     loaded; within that run the smallest measure tuple (NULLs last) or the
     smallest name wins. One aggregation per key finds both at once, because
-    the ordering struct starts with the run id. Runs after the last run
-    already in the fact are processed, in steps of `runs_per_step` runs
-    (all at once when None); each step appends cities, then calendar rows,
-    then facts. A restart resumes after the last loaded run, and anti joins
-    make replaying a loaded run add nothing.
+    the ordering struct starts with the run id. Runs not yet recorded as loaded
+    are processed, in steps of `runs_per_step` runs (all at once when None);
+    each step appends cities, then calendar rows, then facts, and records its
+    runs. A restart goes on with the runs that are left, a run that arrives late
+    is loaded by the next replay, and anti joins make replaying a loaded run
+    add nothing.
     """
-    last = wh.read("load_progress").filter(F.col("job") == REPLAY_JOB).agg(F.max("last_batch_id")).first()[0]
-    pending = staged if last is None else staged.filter(F.col("batch_id") > F.lit(last))
+    loaded = wh.read("load_progress").filter(F.col("job") == REPLAY_JOB).select("batch_id")
+    pending = staged.join(loaded, "batch_id", "left_anti")
     # Parse the archive once for all steps; lost blocks are recomputed from the source.
     pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -287,18 +308,14 @@ def replay_runs(wh: Warehouse, staged: DataFrame, runs_per_step: int | None = No
             lo, hi = runs[i], runs[min(i + size, len(runs)) - 1]
             part = pending.filter((F.col("batch_id") >= F.lit(lo)) & (F.col("batch_id") <= F.lit(hi)))
             _replay_step(wh, part)
-            mark_progress(wh, REPLAY_JOB, hi)
+            mark_loaded(wh, REPLAY_JOB, part.select("batch_id").distinct())
     finally:
         pending.unpersist()
 
 
-def mark_progress(wh: Warehouse, job: str, last_batch_id: str) -> None:
-    """Record that `job` has completely loaded every run up to `last_batch_id`."""
-    row = wh.spark.createDataFrame(
-        [(job, last_batch_id, _dt.datetime.now(_dt.timezone.utc))],
-        "job string, last_batch_id string, completed_at timestamp",
-    )
-    wh.append("load_progress", row)
+def mark_loaded(wh: Warehouse, job: str, runs: DataFrame) -> None:
+    """Record that `job` has completely loaded each run of (batch_id)."""
+    wh.append("load_progress", runs.select(F.lit(job).alias("job"), "batch_id", F.current_timestamp().alias("completed_at")))
 
 
 def _replay_step(wh: Warehouse, part: DataFrame) -> None:

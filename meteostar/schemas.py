@@ -161,7 +161,6 @@ OBSERVATION_BODY = _struct(
     ("main", T.StringType()),
     ("wind", T.StringType()),
     ("rain", T.StringType()),
-    (CORRUPT_FIELD, T.StringType()),
 )
 
 CONDITIONS_FIELD = T.StructField(

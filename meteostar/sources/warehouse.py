@@ -44,19 +44,12 @@ def _with(schema: T.StructType, *extra: tuple[str, T.DataType]) -> T.StructType:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A warehouse table: where it lives, its columns and how files are laid out.
-
-    `spread` decides how rows reach the writer tasks of a partitioned table:
-    "group" sends each partition value to one task (for small, bounded
-    partitions such as one poll run), "rebalance" lets adaptive execution
-    split large partitions across tasks (for the fact's months).
-    """
+    """A warehouse table: where it lives, its columns and how files are laid out."""
 
     schema_name: str
     table_name: str
     schema: T.StructType
     partition_by: tuple[str, ...] = ()
-    spread: str = "rebalance"
 
 
 def _month_of(df: DataFrame) -> DataFrame:
@@ -69,12 +62,13 @@ DERIVED = {"fact_weather": _month_of}
 
 # The warehouse tables in creation order; dimensions before the fact.
 TABLES: dict[str, TableSpec] = {
-    "stg_weather": TableSpec("stg", "stg_weather", STAGING, ("batch_id",), "group"),
+    "stg_weather": TableSpec("stg", "stg_weather", _with(STAGING, ("stage_no", T.LongType())), ("batch_id",)),
     "stg_rejects": TableSpec("stg", "stg_rejects", REJECTS),
     "cleared_batches": TableSpec(
         "stg", "cleared_batches", T.StructType([
             T.StructField("batch_id", T.StringType(), True),
             T.StructField("cleared_at", T.TimestampType(), True),
+            T.StructField("through", T.LongType(), True),
         ])
     ),
     "dim_city": TableSpec("dw", "dim_city", _with(CITIES, ("batch_id", T.StringType()))),
@@ -86,7 +80,7 @@ TABLES: dict[str, TableSpec] = {
     "load_progress": TableSpec(
         "log", "load_progress", T.StructType([
             T.StructField("job", T.StringType(), True),
-            T.StructField("last_batch_id", T.StringType(), True),
+            T.StructField("batch_id", T.StringType(), True),
             T.StructField("completed_at", T.TimestampType(), True),
         ])
     ),
@@ -164,8 +158,9 @@ class Warehouse:
         else:
             own = empty_frame(self.spark, spec.schema)
         if name == "stg_weather":
-            cleared = self.read("cleared_batches").select("batch_id")
-            own = own.join(cleared, "batch_id", "left_anti").select(*spec.schema.fieldNames())
+            removed = self.read("cleared_batches").groupBy("batch_id").agg(F.max("through").alias("through"))
+            own = own.join(removed, "batch_id", "left").where("through is null or stage_no > through")
+            return own.select(*STAGING.fieldNames())
         base = self.base.get(name) if include_base else None
         if base is None:
             return own
@@ -197,30 +192,33 @@ class Warehouse:
         spec = TABLES[name]
         if name in DERIVED:
             df = DERIVED[name](df)
+        if name == "stg_weather":
+            df = df.withColumn("stage_no", F.lit(self._removals() + 1))
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
         if spec.partition_by:
-            if spec.spread == "group":
-                # One file per (small) partition value, spread over all cores; an explicit
-                # partition count keeps adaptive execution from merging them into one writer.
-                out = out.repartition(self.spark.sparkContext.defaultParallelism, *spec.partition_by)
-            else:
-                # Few files per partition, and adaptive execution splits a hot
-                # partition across tasks instead of one task taking it.
-                out = out.hint("rebalance", *spec.partition_by)
+            # Few files per partition, and adaptive execution splits a hot
+            # partition across tasks instead of one task taking it.
+            out = out.hint("rebalance", *spec.partition_by)
             out.write.mode("append").partitionBy(*spec.partition_by).parquet(self.current_path(name))
         else:
             out.write.mode("append").parquet(self.current_path(name))
 
+    def _removals(self) -> int:
+        """Number of the last removal from staging; rows staged next carry the number after it."""
+        return self.read("cleared_batches").agg(F.max("through")).first()[0] or 0
+
     def clear_staging_batches(self, batch_ids: DataFrame, cleared_at: _dt.datetime | None = None) -> None:
-        """Remove batches from staging by appending tombstones; idempotent.
+        """Remove batches from staging by appending tombstones; batches that aren't staged are ignored.
 
-        `batch_ids` is a frame with a `batch_id` column; one append covers all of them.
+        `batch_ids` is a frame with a `batch_id` column; one append covers all of
+        them. A tombstone covers what was staged before it, so a batch that is
+        staged again later is visible again.
         """
         when = (cleared_at or _dt.datetime.now(_dt.timezone.utc)).isoformat()
         tombs = (
             batch_ids.select("batch_id").filter(F.col("batch_id").isNotNull()).distinct()
-            .join(self.read("cleared_batches").select("batch_id"), "batch_id", "left_anti")
-            .withColumn("cleared_at", F.lit(when).cast("timestamp"))
+            .join(self.read("stg_weather").select("batch_id"), "batch_id", "left_semi")
+            .withColumns({"cleared_at": F.lit(when).cast("timestamp"), "through": F.lit(self._removals() + 1)})
         )
         self.append("cleared_batches", tombs)
 

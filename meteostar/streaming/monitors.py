@@ -1,9 +1,9 @@
 """Live monitors over the response stream: hourly temperature, failure alerts, latest conditions.
 
 Each is a stateful streaming aggregation, checkpointed, in update mode; the
-changelog sink keeps its current result. None of them watermarks the
-observation time, so late observations of any age still count; only copies
-of one request are deduplicated, within a watermark on the arrival time.
+changelog sink keeps its current result. There is no watermark, so files and
+observations of any age count, in whatever order they arrive. To count a
+repeated request once, the state keeps the id of every request seen.
 """
 
 from __future__ import annotations
@@ -13,20 +13,19 @@ from pyspark.sql import functions as F
 
 from meteostar.functions.timefmt import local_hour_start
 from meteostar.operators.archive import parse_bodies
-from meteostar.streaming.sinks import ChangelogSink, dedupe_stream
+from meteostar.streaming.sinks import ChangelogSink
 
 # A location and hour with at least this many failed requests raises an alert.
 ALERT_FAILURES = 3
 
 
-def staged_stream(responses: DataFrame, late_after: str = "1 day") -> DataFrame:
-    """Staged rows of a response stream (copies of a request removed)."""
-    return parse_bodies(dedupe_stream(responses, late_after)).filter(F.col("fits"))
-
-
 def hourly_temperature_updates(responses: DataFrame) -> DataFrame:
-    """Running sum and count of temperature per city and local clock hour."""
-    staged = staged_stream(responses)
+    """Running sum and count of temperature per city and local clock hour.
+
+    Bodies are parsed first, so removing copies shuffles narrow rows only.
+    """
+    parsed = parse_bodies(responses).select("request_id", "fits", "city_id", "temperature", "observed_at")
+    staged = parsed.dropDuplicates(["request_id"]).filter(F.col("fits"))
     return staged.groupBy("city_id", local_hour_start("observed_at").alias("hour_start")).agg(
         F.count("temperature").alias("n_obs"),
         F.sum("temperature").alias("sum_temperature"),
@@ -41,9 +40,10 @@ def hourly_temperature_view(sink: ChangelogSink, spark: SparkSession) -> DataFra
     )
 
 
-def failure_count_updates(responses: DataFrame, late_after: str = "1 day") -> DataFrame:
+def failure_count_updates(responses: DataFrame) -> DataFrame:
     """Failed requests per location and tumbling UTC hour of fetched_at."""
-    failed = dedupe_stream(responses, late_after).filter(F.col("status").isNull() | (F.col("status") != 200))
+    failed = responses.filter(F.col("status").isNull() | (F.col("status") != 200))
+    failed = failed.select("request_id", "location", "fetched_at").dropDuplicates(["request_id"])
     return failed.groupBy("location", F.window("fetched_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("failures")
     ).select("location", F.col("w.start").alias("window_start"), "failures")
@@ -60,10 +60,10 @@ def latest_condition_updates(responses: DataFrame) -> DataFrame:
     aggregation whose state is one row per city; a late observation never
     replaces a newer one.
     """
-    staged = parse_bodies(responses).filter(F.col("fits"))
-    newest = F.max(F.struct("observed_at", "fetched_at", "request_id", "temperature", "humidity",
-                            "wind_speed", "rain_1h")).alias("m")
-    return staged.groupBy("city_id").agg(newest).select(
+    row = F.struct("observed_at", "fetched_at", "request_id", "temperature", "humidity", "wind_speed", "rain_1h")
+    # Choosing rows inside the maximum, not by a filter, keeps the body parsed once.
+    newest = parse_bodies(responses).groupBy("city_id").agg(F.max(F.when(F.col("fits"), row)).alias("m"))
+    return newest.filter(F.col("m").isNotNull()).select(
         "city_id", F.col("m.request_id").alias("request_id"), F.col("m.observed_at").alias("observed_at"),
         F.col("m.temperature").alias("temperature"), F.col("m.humidity").alias("humidity"),
         F.col("m.wind_speed").alias("wind_speed"), F.col("m.rain_1h").alias("rain_1h"),

@@ -10,95 +10,35 @@ the view is the same however often a batch is retried.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteostar.schemas import WEATHER_RESPONSES
-from meteostar.sources.tables import list_children, path_exists
-
-# Name of the archive's file inside a folder of input tables.
-ARCHIVE_FILE = "weather_responses.parquet"
 
+def archive_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The response archive of a folder of tables as a stream, with the explicit response schema.
 
-def archive_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                   only_archive_file: bool = True) -> DataFrame:
-    """Responses as a stream from a folder, with the explicit response schema.
-
-    With `only_archive_file` the stream reads just the archive file of a
-    folder of tables; otherwise every Parquet file landing in the folder.
+    The last letter of the name is a pattern, which makes the source accept
+    the archive as a single file and as a folder of part files alike.
     """
     reader = spark.readStream.schema(WEATHER_RESPONSES)
-    if only_archive_file:
-        reader = reader.option("pathGlobFilter", ARCHIVE_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
-
-
-def dedupe_stream(responses: DataFrame, late_after: str = "1 day") -> DataFrame:
-    """Drop repeated copies of a request within a watermark on fetched_at.
-
-    Copies of a request are whole-row identical, so they share fetched_at;
-    state is kept only for requests within `late_after` of the newest seen.
-    """
-    return responses.withWatermark("fetched_at", late_after).dropDuplicatesWithinWatermark(["request_id"])
+    return reader.parquet(f"{folder.rstrip('/')}/weather_responses.parque[t]")
 
 
 class ChangelogSink:
-    """A foreachBatch sink appending each micro-batch's changed rows with its epoch.
-
-    Layout under `path`: `log/` holds the appended changes (one file set per
-    epoch) and `snapshots/through=<epoch>.<id>/` holds compacted views. Reading
-    takes the newest snapshot plus the log epochs after it, so the cost of a
-    read stays bounded when `compact` runs from time to time; compaction only
-    adds files, it never rewrites or removes the log.
-    """
+    """A foreachBatch sink appending each micro-batch's changed rows with its epoch."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
-        self.log_path = f"{self.path}/log"
-        self.snapshot_root = f"{self.path}/snapshots"
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("epoch", F.lit(int(epoch_id)).cast("bigint")).write.mode("append").parquet(self.log_path)
-
-    def _snapshots(self, spark: SparkSession) -> dict[int, str]:
-        """Complete snapshots (with a success marker) by the epoch they cover."""
-        out = {}
-        for name in list_children(spark, self.snapshot_root):
-            if name.startswith("through=") and path_exists(spark, f"{self.snapshot_root}/{name}/_SUCCESS"):
-                out[int(name.split("=", 1)[1].split(".", 1)[0])] = f"{self.snapshot_root}/{name}"
-        return out
-
-    def _newest_snapshot(self, spark: SparkSession) -> int | None:
-        return max(self._snapshots(spark), default=None)
-
-    def latest(self, spark: SparkSession, keys: list[str]) -> DataFrame:
-        """The newest row per key across the snapshot and the epochs after it."""
-        if not path_exists(spark, self.log_path):
-            raise FileNotFoundError(self.log_path)
-        log = spark.read.parquet(self.log_path)
-        snapshots = self._snapshots(spark)
-        through = max(snapshots, default=None)
-        if through is not None:
-            snap = spark.read.parquet(snapshots[through])
-            log = snap.unionByName(log.filter(F.col("epoch") > F.lit(through)))
-        values = [c for c in log.columns if c not in keys and c != "epoch"]
-        newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, "epoch"), F.col("epoch")).alias("v"))
-        return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values], F.col("v.epoch").alias("epoch"))
+        batch.withColumn("epoch", F.lit(int(epoch_id)).cast("bigint")).write.mode("append").parquet(self.path)
 
     def view(self, spark: SparkSession, keys: list[str]) -> DataFrame:
-        """The current result: newest row per key, without the epoch column."""
-        return self.latest(spark, keys).drop("epoch")
-
-    def compact(self, spark: SparkSession, keys: list[str]) -> int | None:
-        """Write the current view as a snapshot through the newest epoch; returns that epoch."""
-        current = self.latest(spark, keys)
-        through = current.agg(F.max("epoch")).first()[0]
-        if through is None or through == self._newest_snapshot(spark):
-            return through
-        # A unique folder per attempt: an interrupted attempt leaves no success marker and is ignored.
-        current.write.mode("error").parquet(f"{self.snapshot_root}/through={int(through)}.{uuid.uuid4().hex[:8]}")
-        return int(through)
+        """The current result: the newest row per key."""
+        log = spark.read.parquet(self.path)
+        values = [c for c in log.columns if c not in keys and c != "epoch"]
+        newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("v"))
+        return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])

@@ -275,8 +275,8 @@ def _landing_folder(spark, folder: str, files: int) -> str:
     target = tempfile.mkdtemp(prefix="landing-")
     archive_df = spark.read.parquet(os.path.join(folder, "weather_responses.parquet"))
     archive_df.withColumn("_f", F.pmod(F.xxhash64("batch_id"), F.lit(files))).repartition(files, "_f") \
-        .drop("_f").write.mode("append").parquet(os.path.join(target, "responses"))
-    return os.path.join(target, "responses")
+        .drop("_f").write.mode("append").parquet(os.path.join(target, "weather_responses.parquet"))
+    return target
 
 
 def _fact_keys(df):
@@ -296,11 +296,11 @@ def test_stream_restart_in_the_middle_keeps_every_key_once(spark, sf0001):
             state["n"] += 1
             raise _Crash("stop")
 
-    stream = archive_stream(spark, landing, max_files_per_trigger=1, only_archive_file=False)
+    stream = archive_stream(spark, landing, max_files_per_trigger=1)
     first = start_stream_load(spark, wh, stream, checkpoint, on_step=stop_in_second_batch)
     with pytest.raises(Exception):
         first.awaitTermination()
-    again = start_stream_load(spark, wh, archive_stream(spark, landing, 1, only_archive_file=False), checkpoint)
+    again = start_stream_load(spark, wh, archive_stream(spark, landing, 1), checkpoint)
     again.awaitTermination()
     got = _fact_keys(wh.read("fact_weather", include_base=False))
     assert got == expected
@@ -378,6 +378,10 @@ def test_clearing_the_only_batch_keeps_the_schema(spark, sf0001):
     after = wh.read("stg_weather")
     assert after.count() == 0
     assert after.columns == [f for f in archive.STAGED_COLUMNS]
+    late = responses.agg(F.max("batch_id")).first()[0]
+    wh.clear_staging_batch(late)
+    load.stage_only(wh, responses.filter(F.col("batch_id").isin(first, late)))
+    assert {r.batch_id for r in wh.read("stg_weather").select("batch_id").distinct().collect()} == {first, late}
 
 
 def test_changelog_view_ignores_a_replayed_epoch(spark):
@@ -390,11 +394,8 @@ def test_changelog_view_ignores_a_replayed_epoch(spark):
     sink(second, 1)
     sink(second, 1)
     assert {r.k: r.v for r in sink.view(spark, ["k"]).collect()} == {1: 11, 2: 20}
-    assert sink.compact(spark, ["k"]) == 1
     sink(spark.createDataFrame([(2, 21), (3, 30)], "k int, v int"), 2)
     assert {r.k: r.v for r in sink.view(spark, ["k"]).collect()} == {1: 11, 2: 21, 3: 30}
-    assert sink.compact(spark, ["k"]) == 2
-    assert {r.k: r.v for r in sink.view(spark, ["k"]).collect()} == {1: 11, 2: 21, 3: 30}
 
 
 def test_replay_resumes_after_a_crash_between_steps(spark, sf001, monkeypatch):
