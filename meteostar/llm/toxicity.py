@@ -33,6 +33,7 @@ LEXICON = {
 
 WORD_OR_END = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;:\n]+")
 STEM = 4
+LEARNING_TASKS = 32
 
 
 @dataclass(frozen=True)
@@ -105,6 +106,7 @@ def learn_insults(rows: DataFrame, documents: int = 10_000, evidence: float = 12
     Stems are the first four letters of longer words, judged in the same way.
     """
     sample = rows.where("text is not null and label is not null").orderBy(F.xxhash64("text")).limit(documents)
+    sample = sample.repartition(LEARNING_TASKS, "text")  # a limit leaves all rows in one task
     found = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))
     near = bind(
         F.concat(F.array(F.lit("")), found, F.array(F.lit(""))),
