@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteostar.llm.common import bind, text_udf
+from meteostar.sources.tables import materialize
 
 #: Tags: other word, insult, threat, person, negation, reporting verb; then denied and quoted abuse.
 OTHER, INSULT, THREAT, PERSON, NEGATION, REPORT, DENIED, QUOTED = "OITPNRDQ"
@@ -106,7 +107,8 @@ def learn_insults(rows: DataFrame, documents: int = 10_000, evidence: float = 12
     Stems are the first four letters of longer words, judged in the same way.
     """
     sample = rows.where("text is not null and label is not null").orderBy(F.xxhash64("text")).limit(documents)
-    sample = sample.repartition(LEARNING_TASKS, "text")  # a limit leaves all rows in one task
+    # A limit leaves all rows in one task; copies would add nothing.
+    sample = sample.repartition(LEARNING_TASKS, "text").dropDuplicates(["text", "label"])
     found = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))
     near = bind(
         F.concat(F.array(F.lit("")), found, F.array(F.lit(""))),
@@ -117,6 +119,7 @@ def learn_insults(rows: DataFrame, documents: int = 10_000, evidence: float = 12
     )
     uses = sample.select("label", F.explode(near).alias("use")).select("label", "use.*").distinct()
     words = uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("uses"))
+    words = materialize(rows.sparkSession, words, "word-uses")
     total = words.agg(F.sum("toxic"), F.sum("uses")).first()
     if not total[0] or total[0] == total[1]:
         return set(), set()
