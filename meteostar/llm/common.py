@@ -54,12 +54,8 @@ def text_udf(fields: str, build: Callable[[], Callable[[list], list]], rows: int
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         batch_function = build()
         for batch in batches:
-            parts = [
-                pa.StructArray.from_arrays(batch_function(batch.slice(at, rows).to_pylist()), names=kind.names)
-                for at in range(0, len(batch), rows)
-            ]
-            if parts:
-                yield pa.concat_arrays(parts)
+            for at in range(0, len(batch), rows):
+                yield pa.StructArray.from_arrays(batch_function(batch.slice(at, rows).to_pylist()), names=kind.names)
 
     return apply
 
