@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,13 +75,30 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
 
 
+#: Whether Spark removes the shuffle files of a query as soon as the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries inside the block give the disk of their shuffles back when they end."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` once under the shared folder and read it back.
 
     Cuts the lineage of an expensive frame (such as parsed responses) that a
     job uses in several branches, so each branch reads Parquet instead of
-    recomputing it; a lost executor rereads files rather than reparsing.
+    recomputing it; a lost executor rereads files rather than reparsing. The
+    shuffles behind the frame are no longer needed then, so their files go.
     """
     path = new_work_dir(spark, purpose)
-    df.write.mode("error").parquet(path)
+    with shuffle_files_removed(spark):
+        df.write.mode("error").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
