@@ -30,6 +30,9 @@ ID_BYTES = 4
 # Bytes of one fact row without the city name.
 FACT_ROW_BYTES = 36
 
+# Bytes of one calendar row, and of one city row with a name of full length.
+CALENDAR_ROW_BYTES, CITY_ROW_BYTES = 65, 514
+
 
 def data_files(listing: DataFrame) -> DataFrame:
     """Data files only: rows whose n_rows is known."""
@@ -127,6 +130,34 @@ def ingest_growth(fact: DataFrame, row_bytes: int = FACT_ROW_BYTES, month: int =
     )
 
 
+def plan_growth(locations: DataFrame, responses: DataFrame, years: int = 10) -> DataFrame:
+    """Planned size of each star table from the cities polled and the measured polls per day.
+
+    Every poll run adds one fact per active location and one calendar instant.
+    Cities are added once, so their table has its planned size from the start.
+    """
+    day = utc_date("fetched_at")
+    polls = F.count_distinct("batch_id") / (F.datediff(F.max(day), F.min(day)) + 1)
+    measured = responses.agg(F.lit(0).cast("bigint").alias("cities"), F.coalesce(polls, F.lit(0.0)).alias("polls"))
+    listed = locations.agg(F.count_if("active").alias("cities"), F.lit(0.0).alias("polls"))
+    rates = measured.unionByName(listed).agg(F.sum("cities").cast("double").alias("cities"), F.sum("polls").alias("polls"))
+    tables = F.array(*[
+        F.struct(F.lit(name).alias("table_name"), rows.alias("rows_per_day"), F.lit(size).alias("row_bytes"))
+        for name, rows, size in [
+            ("fact_weather", F.col("cities") * F.col("polls"), FACT_ROW_BYTES),
+            ("dim_calendar", F.col("polls"), CALENDAR_ROW_BYTES),
+            ("dim_city", F.lit(0.0), CITY_ROW_BYTES),
+        ]
+    ])
+    daily = F.col("rows_per_day") * F.col("row_bytes")
+    once = F.col("cities") * F.col("row_bytes")
+    return rates.select("cities", F.inline(tables)).select(
+        "table_name", "rows_per_day", daily.alias("daily_bytes"),
+        (daily * DAYS_PER_MONTH).alias("monthly_bytes"), (daily * DAYS_PER_YEAR).alias("yearly_bytes"),
+        F.when(F.col("table_name") == "dim_city", once).otherwise(daily * DAYS_PER_YEAR * years).alias("planned_bytes"),
+    )
+
+
 def files_of_tables(tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
     """A file listing of live tables: rows per file from a scan of `_metadata`.
 

@@ -113,6 +113,56 @@ def precipitation_monthly(fact: DataFrame) -> DataFrame:
     return precipitation(fact, "month")
 
 
+def region_weather_report(fact: DataFrame) -> DataFrame:
+    """Weather of all cities together per clock hour, day, week and month.
+
+    Means are over observations, so a city counts as often as it was observed;
+    rain is the mean over cities of their accumulated rain. Weeks start on
+    Sunday and are split at New Year. Rows without a date count nowhere, and
+    those without a time in no hour. Rows are first combined per city and clock
+    hour, so what each period gathers doesn't grow with the polls per hour.
+    """
+    t, wind, day = F.col("temperature"), F.col("wind_speed"), F.col("obs_date")
+    hours = fact.where(day.isNotNull()).groupBy("city_id", "obs_date", clock_hour("obs_time").alias("hour")).agg(
+        F.sum(t).alias("t_sum"), F.count(t).alias("t_n"), F.max(t).alias("t_max"), F.min(t).alias("t_min"),
+        F.sum(wind).alias("w_sum"), F.count(wind).alias("w_n"),
+        F.max(F.coalesce("rain_1h", F.lit(0).cast("decimal(6,2)"))).alias("rain"),
+    )
+    midnight = day.cast("timestamp_ntz")
+    starts = {
+        "hour": midnight + F.make_dt_interval(hours=F.col("hour")),
+        "day": midnight,
+        "week": F.greatest(F.date_sub(day, F.dayofweek(day) - 1), F.trunc(day, "year")).cast("timestamp_ntz"),
+        "month": F.trunc(day, "month").cast("timestamp_ntz"),
+    }
+    periods = F.array(*[F.struct(F.lit(g).alias("grain"), s.alias("period_start")) for g, s in starts.items()])
+    rows = hours.withColumn("p", F.explode(periods)).where("p.period_start is not null")
+    return rows.groupBy("p.grain", "p.period_start").agg(
+        F.count_distinct("city_id").alias("cities"),
+        (F.sum("t_sum").cast("double") / F.sum("t_n")).alias("mean_temperature"),
+        (F.max("t_max") - F.min("t_min")).cast("decimal(6,2)").alias("amplitude"),
+        (F.sum("w_sum").cast("double") / F.sum("w_n")).alias("mean_wind_speed"),
+        (F.sum("rain").cast("double") / F.count_distinct("city_id")).alias("rain_mm"),
+    )
+
+
+# Constants of the Magnus formula over water: factor, and temperature offset in °C.
+MAGNUS_FACTOR, MAGNUS_OFFSET = 17.62, 243.12
+
+
+def dew_point_daily(fact: DataFrame) -> DataFrame:
+    """Mean dew point in °C per city and day, with the observations used.
+
+    Only observations from -45 to 60 °C and from 1 to 100 % humidity are used,
+    the range of the Magnus formula and of real humidity.
+    """
+    t, h = F.col("temperature").cast("double"), F.col("humidity").cast("double")
+    gamma = F.log(h / 100) + F.lit(MAGNUS_FACTOR) * t / (F.lit(MAGNUS_OFFSET) + t)
+    usable = t.between(-45, 60) & h.between(1, 100)
+    dew = F.when(usable, F.lit(MAGNUS_OFFSET) * gamma / (F.lit(MAGNUS_FACTOR) - gamma))
+    return fact.groupBy("city_id", "obs_date").agg(F.count(dew).alias("n_obs"), F.avg(dew).alias("mean_dew_point"))
+
+
 # The 16 compass points, clockwise from north, each covering 22.5 degrees.
 COMPASS_POINTS = ["N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE",
                   "S", "SSW", "SW", "WSW", "W", "WNW", "NW", "NNW"]

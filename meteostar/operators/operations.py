@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteostar.functions.calendar import clock_hour
+from meteostar.functions.numeric import null_last_key
 from meteostar.functions.timefmt import seconds_between, utc_date, utc_hour_number
 from meteostar.operators.archive import dedupe_requests
 from meteostar.operators.sequences import carry_last, ordered_struct
@@ -174,14 +176,16 @@ LOAD_TASK = "load_warehouse"
 
 
 def load_duration_trend(task_runs: DataFrame, task_id: str = LOAD_TASK) -> DataFrame:
-    """Per UTC day of the attempt start: runs, attempts, mean and longest attempt, share of runs retried.
+    """Per UTC day: runs, attempts, mean and longest attempt, share of runs retried.
 
-    Copies of an attempt count once; attempts without an end are counted but
+    A run counts on the day its first attempt started, with all its attempts,
+    also those after midnight. Copies of an attempt count once; attempts without an end are counted but
     have no duration. A run is retried when it has an attempt after the first.
     """
     att = task_attempts(task_runs).filter(F.col("task_id") == F.lit(task_id))
     dur = seconds_between("ended_at", "started_at")
-    per_run = att.groupBy(utc_date("started_at").alias("day"), "run_id").agg(
+    per_run = att.groupBy("run_id").agg(
+        utc_date(F.min("started_at")).alias("day"),
         F.count(F.lit(1)).alias("_attempts"),
         F.sum(dur).alias("_seconds"),
         F.count(F.col("ended_at")).alias("_ended"),
@@ -211,3 +215,45 @@ def stale_observation_report(classified: DataFrame, stale_after_seconds: int = 8
             F.max("lag").alias("max_lag_seconds"),
         )
     )
+
+
+def hourly_coverage_gaps(fact: DataFrame) -> DataFrame:
+    """Per city and day, the clock hours without any observation; full days are left out.
+
+    Covers every date from a city's first to its last one. The hours of a day
+    are bits of one number, so a day is one narrow row however often it was polled.
+    """
+    hour = clock_hour("obs_time")
+    seen = F.when(hour.between(0, 23), F.call_function("shiftleft", F.lit(1), hour)).otherwise(0)
+    days = fact.where("obs_date is not null").groupBy("city_id", "obs_date").agg(F.bit_or(seen).alias("hours"))
+    span = F.explode(F.sequence(F.min("obs_date"), F.max("obs_date")))
+    every = days.groupBy("city_id").agg(span.alias("obs_date")).withColumn("hours", F.lit(0))
+    full = days.unionByName(every).groupBy("city_id", "obs_date").agg(F.bit_or("hours").alias("hours"))
+    missing = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda h: F.getbit("hours", h) == 0)
+    return full.select(
+        "city_id", "obs_date", F.bit_count("hours").alias("hours_observed"), missing.alias("missing_hours")
+    ).where("hours_observed < 24")
+
+
+def curate_poll_list(locations: DataFrame, classified: DataFrame) -> DataFrame:
+    """What to do with each active location text: keep, duplicate, unknown or untested.
+
+    The city that the API last answered with decides, not the spelling. Of the
+    texts that one city answers to, the one longest on the list is kept.
+    `classified` holds every request with its typed values and `fits`.
+    """
+    answer = F.when(F.col("fits"), F.struct("fetched_at", "request_id", "city_id"))
+    answers = classified.groupBy("location").agg(
+        F.max(answer).getField("city_id").alias("city_id"), F.bool_or(F.col("status") == 404).alias("not_found")
+    )
+    active = locations.where("active").groupBy("location").agg(F.min("added_on").alias("added_on"))
+    known = active.join(answers, "location", "left")
+    first = F.min(null_last_key(["added_on", "location"])).getField("location")
+    kept = known.where("city_id is not null").groupBy("city_id").agg(first.alias("kept_location"))
+    action = (
+        F.when(F.col("location") == F.col("kept_location"), "keep")
+        .when(F.col("city_id").isNotNull(), "duplicate")
+        .when(F.col("not_found"), "unknown")
+        .otherwise("untested")
+    )
+    return known.join(kept, "city_id", "left").select("location", "city_id", action.alias("action"), "kept_location")

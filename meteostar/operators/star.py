@@ -121,3 +121,29 @@ def weather_star(fact: DataFrame, cities: DataFrame) -> DataFrame:
         "city_id", "city_name", "obs_date", "obs_time", *MEASURES,
         *[c for c in cal[2:]],
     )
+
+
+def apply_corrections(fact: DataFrame, staged: DataFrame) -> DataFrame:
+    """The fact with one row per key, measures taken from the latest complete staged row if there is one.
+
+    Keys without such a row keep their smallest loaded measures. `corrected`
+    tells whether the measures differ from those of every loaded row of the key.
+    """
+    complete = F.lit(True)
+    for m in MEASURES[:-1]:  # rain is reported only when it rained
+        complete &= F.col(m).isNotNull()
+    latest = with_fact_key(staged).where(complete).groupBy(*FACT_KEY).agg(
+        F.max(F.struct("fetched_at", "request_id", F.struct(*MEASURES).alias("m"))).getField("m").alias("latest")
+    )
+    rows = fact.select(*FACT_KEY, *MEASURES).join(latest, FACT_KEY, "left")
+    picked = rows.groupBy(*FACT_KEY).agg(
+        F.min(null_last_key(MEASURES)).alias("loaded"),
+        F.max("latest").alias("latest"),
+        F.bool_or(F.struct(*MEASURES).eqNullSafe(F.col("latest"))).alias("same"),
+    )
+    taken = F.col("latest").isNotNull()
+    return picked.select(
+        *FACT_KEY,
+        *[F.when(taken, F.col(f"latest.{m}")).otherwise(F.col(f"loaded.{m}")).alias(m) for m in MEASURES],
+        (taken & ~F.col("same")).alias("corrected"),
+    )

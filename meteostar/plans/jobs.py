@@ -191,6 +191,15 @@ def wind_direction_rose(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.wind_direction_rose(_fact(spark, folder))
 
 
+def region_weather_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather of the whole region per hour, day, week and month."""
+    return metrics.region_weather_report(_fact(spark, folder))
+
+
+def dew_point_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.dew_point_daily(_fact(spark, folder))
+
+
 def archive_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Daily mean temperature and amplitude per city, straight from the raw responses.
 
@@ -309,6 +318,17 @@ def poll_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return operations.poll_coverage_gaps(_t(spark, folder, "locations"), _responses(spark, folder))
 
 
+def hourly_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Clock hours without any observation, per city and day."""
+    return operations.hourly_coverage_gaps(_fact(spark, folder))
+
+
+def curate_poll_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Which active locations to keep polling, by the city the API answers with."""
+    classified = archive.classify_requests(_responses(spark, folder))
+    return operations.curate_poll_list(_t(spark, folder, "locations"), classified)
+
+
 def outage_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive failed requests per location; requests are deduplicated once."""
     responses = materialize(spark, operations.request_log(_responses(spark, folder)), "requests")
@@ -356,6 +376,11 @@ def ingest_growth(spark: SparkSession, folder: str) -> DataFrame:
     return capacity.ingest_growth(_fact(spark, folder))
 
 
+def plan_warehouse_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of the star tables over ten years, from the poll list and the measured polls per day."""
+    return capacity.plan_growth(_t(spark, folder, "locations"), _responses(spark, folder))
+
+
 # ------------------------------------------------------------- locations
 def location_slugs(spark: SparkSession, folder: str) -> DataFrame:
     return locations.location_slugs(_t(spark, folder, "locations"))
@@ -449,6 +474,32 @@ def load_weather_facts(spark: SparkSession, folder: str) -> DataFrame:
     return added.select(*[c.name for c in FACTS.fields])
 
 
+def apply_archived_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rewritten with the archive's later corrections, one row per key."""
+    corrected = star.apply_corrections(_fact(spark, folder), _staged(spark, folder, ["fetched_at"]))
+    return materialize(spark, corrected, "corrected-fact")
+
+
+def recover_facts_from_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Load what the fact lacks from the bodies in the audit log; the rows added.
+
+    Bodies are staged like fresh responses, with their log id as request id, so
+    unusable ones land in the quarantine with a reason.
+    """
+    wh = warehouse_with_history(spark, folder, "recover")
+    logged = _t(spark, folder, "audit_entries").where("response_json is not null").select(
+        F.col("log_id").alias("request_id"), F.lit("audit-log").alias("batch_id"), F.lit(None).cast("string").alias("location"),
+        "url", F.lit(200).alias("status"), F.col("response_json").alias("body"), F.lit(None).cast("string").alias("error"),
+        F.col("inserted_at").cast("timestamp").alias("fetched_at"),
+    )
+    load.stage_only(wh, logged)
+    staged = wh.read("stg_weather")
+    load.load_cities(wh, staged, "audit-log")
+    load.load_calendar(wh, staged, "audit-log")
+    load.load_facts(wh, staged, "audit-log")
+    return wh.read("fact_weather", include_base=False).select(*[c.name for c in FACTS.fields])
+
+
 def load_warehouse_batch(spark: SparkSession, folder: str) -> DataFrame:
     """One full load of the archive against the loaded tables, summarised in one row."""
     wh = warehouse_with_history(spark, folder, "load")

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from meteostar.functions.text import KEY_PARAM, mask_key
 from meteostar.schemas import WEATHER_RESPONSES
+from meteostar.sources.tables import materialize
 
 # Default number of partitions, and so of concurrent HTTP sessions.
 FETCH_PARTITIONS = 8
@@ -115,11 +116,12 @@ def poll_weather_api(requests: DataFrame, transport: Transport, batch_id: str,
     """Call the API once per request row; rows in the shape of `weather_responses`.
 
     request_id is a hash of (batch_id, location), so a rerun of a poll run
-    names its requests the same way. The stored URL has its key masked.
+    names its requests the same way. The stored URL has its key masked. The
+    answers are written once and read back, so using them never polls again.
     """
     _ship_by_value(__name__, transport)
     keyed = requests.select(
         F.xxhash64(F.lit(batch_id), F.col("location")).alias("request_id"), "location", "url"
     )
     fetched = keyed.repartition(partitions).mapInPandas(_fetcher(transport, batch_id), WEATHER_RESPONSES)
-    return fetched.withColumn("url", mask_key("url"))
+    return materialize(requests.sparkSession, fetched.withColumn("url", mask_key("url")), "poll")
