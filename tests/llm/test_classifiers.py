@@ -80,3 +80,18 @@ def test_longest_url_rule_wins(spark):
         assert (row["host"], row["path"], row["rule"]) == (host, path, rule)
         assert row["verdict"] in ((verdict,) if verdict else ("allow", "block"))
     assert urls.filter_urls(pages.limit(0), jobs.URL_RULES).collect() == []
+
+
+def test_verdicts_without_a_rule_depend_on_the_url_not_on_its_domain(spark):
+    """Rules that only block .com and only allow .org say nothing about other URLs there."""
+    found = []  # made up for the test
+    for end in ("com", "org"):
+        found += [(f"https://blog.river{i}.example.{end}/en/{i}", "allow") for i in range(60)]
+        found += [(f"https://top-casino-{i}.example.{end}/en/{i}", "block") for i in range(20)]
+        found += [(f"https://top-winner-{i}.example.{end}/en/{i}", "block") for i in range(3)]
+    found += [(f"https://lake{i}.example.com/de/{i}", "block") for i in range(60)]
+    found += [(f"https://lake{i}.example.org/fr/{i}", "allow") for i in range(60)]
+    copies = [("https://blog.river1.example.com/en/1", "allow")] * 300
+    pages = spark.createDataFrame([(i, url) for i, (url, _) in enumerate(found + copies)], "page_id long, url string")
+    rows = urls.filter_urls(pages, jobs.URL_RULES, fit_rows=200).orderBy("page_id").collect()
+    assert [row["verdict"] for row in rows] == [verdict for _, verdict in found + copies]
