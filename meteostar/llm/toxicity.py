@@ -6,11 +6,17 @@ negation denies, one marks reported speech, and the last gives each clause its
 weight. They are composed into one machine, so a document costs one walk over
 the clauses that hold an insult or a threat. Insults are partly listed and
 partly learned from labelled documents, as whole words and as word stems.
+
+Any long text has a few such words by chance. So what counts is the heaviest
+passage, less what chance gives for its clauses, and the more clauses a text has,
+the more its heaviest passage must weigh.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -20,9 +26,10 @@ from pyspark.sql import functions as F
 from meteostar.llm.common import bind, text_udf
 from meteostar.sources.tables import materialize
 
-#: Tags: other word, insult, threat, person, negation, reporting verb; then denied and quoted abuse.
-OTHER, INSULT, THREAT, PERSON, NEGATION, REPORT, DENIED, QUOTED = "OITPNRDQ"
-TAGS = OTHER + INSULT + THREAT + PERSON + NEGATION + REPORT + DENIED + QUOTED
+#: Tags: other word, insult, word that starts like one, threat, person, negation, reporting verb; then denied and quoted abuse.
+OTHER, INSULT, LIKENESS, THREAT, PERSON, NEGATION, REPORT, DENIED, QUOTED = "OILTPNRDQ"
+TAGS = OTHER + INSULT + LIKENESS + THREAT + PERSON + NEGATION + REPORT + DENIED + QUOTED
+ABUSE = (INSULT, LIKENESS, THREAT)
 
 LEXICON = {
     INSULT: "idiot idiots moron morons imbecile stupid scum loser losers pathetic worthless disgusting trash vermin bastard",
@@ -33,6 +40,10 @@ LEXICON = {
 }
 
 WORD_OR_END = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;:\n]+")
+#: Tags of one clause; text without marks is cut, so that its length counts too.
+CLAUSE = re.compile(r"[^.]{1,40}")
+#: Weight that chance gives a clause at most, and what each e-fold of SHORT clauses adds to the weight asked for.
+CHANCE, GROWTH, SHORT = 0.03, 0.3, 10
 STEM = 4
 LEARNING_TASKS = 32
 
@@ -76,27 +87,37 @@ class Transducer:
 def negation(scope: int = 2) -> Transducer:
     """Marks abuse within `scope` words after a negation as denied."""
     arcs = {(s, NEGATION): (NEGATION, 0.0, scope) for s in range(scope + 1)}
-    arcs |= {(s, tag): (DENIED, 0.0, s - 1) for s in range(1, scope + 1) for tag in (INSULT, THREAT)}
+    arcs |= {(s, tag): (DENIED, 0.0, s - 1) for s in range(1, scope + 1) for tag in ABUSE}
     return Transducer(arcs, {s: s - 1 for s in range(1, scope + 1)})
 
 
 def reported_speech() -> Transducer:
     """Marks abuse after a reporting verb of the same clause as quoted."""
-    return Transducer({(0, REPORT): (REPORT, 0.0, 1)} | {(1, tag): (QUOTED, 0.0, 1) for tag in (INSULT, THREAT)})
+    return Transducer({(0, REPORT): (REPORT, 0.0, 1)} | {(1, tag): (QUOTED, 0.0, 1) for tag in ABUSE})
 
 
 def clause_weights() -> Transducer:
-    """Weighs abuse; a threat counts in full only with a person in its clause."""
+    """Weighs abuse; a threat counts in full only with a person in its clause, a likeness half as much as an insult."""
     plain, person, abuse = 0, 1, 2
     return Transducer({
         (plain, INSULT): (INSULT, 1.0, abuse), (plain, THREAT): (THREAT, 0.2, abuse), (plain, PERSON): (PERSON, 0.0, person),
         (person, INSULT): (INSULT, 1.2, person), (person, THREAT): (THREAT, 1.0, person),
         (abuse, INSULT): (INSULT, 1.0, abuse), (abuse, THREAT): (THREAT, 0.2, abuse), (abuse, PERSON): (PERSON, 0.2, person),
+        (plain, LIKENESS): (LIKENESS, 0.5, abuse), (person, LIKENESS): (LIKENESS, 0.6, person), (abuse, LIKENESS): (LIKENESS, 0.5, abuse),
         **{(s, DENIED): (DENIED, 0.1, s) for s in (plain, person, abuse)},
         **{(s, QUOTED): (QUOTED, 0.4, s) for s in (plain, person, abuse)},
     })
 
 
+def heaviest_passage(weights: Iterable[float]) -> float:
+    """The largest sum of neighbouring clauses' weights, less CHANCE for each clause after the first."""
+    most = passage = 0.0
+    for weight in weights:
+        passage = max(passage - CHANCE, 0.0) + weight
+        most = max(most, passage)
+    return most
+
+
 def learn_insults(rows: DataFrame, documents: int = 10_000, evidence: float = 12.0) -> tuple[set[str], set[str]]:
     """Insulting words and stems from (text, label 0 or 1) rows.
 
@@ -138,7 +159,7 @@ def learn_insults(rows: DataFrame, documents: int = 10_000, evidence: float = 12
 
 
 def toxicity_score(text: Column, insults: set[str] = frozenset(), stems: set[str] = frozenset(), half: float = 1.3) -> Column:
-    """How toxic a text is, from 0 to 1; `half` is the clause weight that scores 0.5.
+    """How toxic a text is, from 0 to 1; `half` is the weight of a passage that scores 0.5 in a short text.
 
     Null, empty and wordless texts score 0.
     """
@@ -146,7 +167,7 @@ def toxicity_score(text: Column, insults: set[str] = frozenset(), stems: set[str
     def batch_function():
         tags = {word: tag for tag, words in LEXICON.items() for word in words.split()}
         tags = {word: INSULT for word in insults} | tags
-        ends = {stem: INSULT for stem in stems if stem not in tags}
+        ends = {stem: LIKENESS for stem in stems if stem not in tags}
         machine = negation().compose(reported_speech()).compose(clause_weights())
 
         def tag(word: str) -> str:
@@ -154,10 +175,11 @@ def toxicity_score(text: Column, insults: set[str] = frozenset(), stems: set[str
 
         def score(value: str | None) -> float:
             found = "".join(map(tag, WORD_OR_END.findall(value.lower()))) if value else ""
-            if INSULT not in found and THREAT not in found:
+            if not any(tag in found for tag in ABUSE):
                 return 0.0
-            weight = sum(machine.weigh(clause) for clause in found.split(".") if INSULT in clause or THREAT in clause)
-            return weight / (weight + half)
+            clauses = CLAUSE.findall(found)
+            weight = heaviest_passage(machine.weigh(c) if any(tag in c for tag in ABUSE) else 0.0 for c in clauses)
+            return weight / (weight + half + GROWTH * math.log(max(len(clauses) / SHORT, 1)))
 
         return lambda texts: [pa.array(map(score, texts), pa.float64())]
 

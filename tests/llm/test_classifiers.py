@@ -37,6 +37,22 @@ def test_clauses_weigh_more_than_words(spark):
     assert {row["text"]: row["s"] >= 0.5 for row in rows} == texts
 
 
+def test_chance_matches_do_not_make_a_long_text_toxic(spark):
+    clean = "We walked along the river and had lunch there. " * 300  # all texts are made up for the test
+    passage = "You are an idiot. What a pathetic loser you are. You stupid moron. "
+    texts = {
+        clean + "The trash was full. " + clean + "A stupid mistake. " + clean + "His pathetic little boat. " + clean: False,
+        (clean + "stupid " + clean + "trash " + clean + "pathetic " + clean).replace(".", ""): False,
+        clean + passage + clean: True,
+        (clean + passage + clean).replace(".", ""): True,
+        ("We had lunch there. " * 10 + "You idiot. ") * 60: True,
+        "The losing side stayed. Losing is no shame there.": False,
+        passage: True,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(toxicity.toxicity_score(F.col("text"), stems={"losi"}).alias("s")).collect()
+    assert [row["s"] >= 0.5 for row in rows] == list(texts.values())
+
+
 def test_composition_equals_running_one_machine_after_the_other():
     first, second = toxicity.negation(), toxicity.reported_speech()
     both, rng = first.compose(second), np.random.default_rng(1)
