@@ -121,15 +121,17 @@ def heaviest_passage(weights: Iterable[float]) -> float:
 def learn_insults(rows: DataFrame, documents: int = 10_000, evidence: float = 12.0) -> tuple[set[str], set[str]]:
     """Insulting words and stems from (text, label 0 or 1) rows.
 
-    Fitted on at most `documents` rows, picked by a hash of their text. A word
+    Fitted on at most `documents` different texts, picked by their hash. A word
     is counted once for each pair of neighbours it has, so copies of a document
     add nothing. It is kept if it occurs at least four times as often in toxic
     text as elsewhere would explain, with a log-likelihood ratio of `evidence`.
     Stems are the first four letters of longer words, judged in the same way.
     """
-    sample = rows.where("text is not null and label is not null").orderBy(F.xxhash64("text")).limit(documents)
-    # A limit leaves all rows in one task; copies would add nothing.
-    sample = sample.repartition(LEARNING_TASKS, "text").dropDuplicates(["text", "label"])
+    known = rows.where("text is not null and label is not null").withColumn("hash", F.xxhash64("text"))
+    picked = known.select("hash").distinct().orderBy("hash").limit(documents)
+    sample = known.join(F.broadcast(picked), "hash", "left_semi").select("text", "label").distinct()
+    # The texts are few, but each takes long.
+    sample = sample.repartition(LEARNING_TASKS, "text")
     found = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))
     near = bind(
         F.concat(F.array(F.lit("")), found, F.array(F.lit(""))),

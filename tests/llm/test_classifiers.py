@@ -53,6 +53,16 @@ def test_chance_matches_do_not_make_a_long_text_toxic(spark):
     assert [row["s"] >= 0.5 for row in rows] == list(texts.values())
 
 
+def test_copies_do_not_take_the_place_of_other_texts_to_learn_from(spark):
+    # Texts and the insult are made up for the test.
+    names = [a + b for a in "abcdefgh" for b in "klmnopqr"]
+    texts = [(f"{name} grumbler", 1) for name in names[:20]] + [(f"{name} garden", 0) for name in names[20:60]]
+    rows = spark.createDataFrame(texts, "text string, label int")
+    first = rows.orderBy(F.xxhash64("text")).limit(1)
+    copies = first.crossJoin(spark.range(100)).select("text", "label")
+    assert toxicity.learn_insults(rows.unionAll(copies), documents=60) == ({"grumbler"}, {"grum"})
+
+
 def test_composition_equals_running_one_machine_after_the_other():
     first, second = toxicity.negation(), toxicity.reported_speech()
     both, rng = first.compose(second), np.random.default_rng(1)
