@@ -1,6 +1,6 @@
 """Language-model scores of whole documents: word counts and a gated recurrent network.
 
-The counts cover every training document. The network knows the most frequent
+Both learn from every training document. The network knows the most frequent
 tokens; all others are one symbol to it, and share that symbol's probability in
 proportion to their counts, so its scores are log probabilities of real texts.
 """
@@ -73,29 +73,30 @@ class Vocabulary:
         return self.total + self.distinct + 1 - sum(n + 1 for n in list(self.frequent.values())[: SYMBOLS - 1])
 
 
-def fit_network(texts: DataFrame, vocabulary: Vocabulary, workers: int = 16, group: int = 256) -> dict[str, np.ndarray]:
+def fit_network(texts: DataFrame, vocabulary: Vocabulary, workers: int = 16) -> dict[str, np.ndarray]:
     """Parameters fitted on all rows of (text), by `workers` tasks that each see a part of them.
 
     Every task starts from the same parameters, which give the token counts
-    back, and learns `group` texts at a time. The result is the mean of the
-    tasks' parameters, weighted by tokens seen. Without rows the start is kept.
+    back. The result is the mean of the tasks' parameters, weighted by tokens
+    seen. Texts are dealt out by row, so copies of one are spread as well, and
+    as symbol numbers, which are shorter. Without rows the start is kept.
     """
     start, symbols = recurrent.initial_parameters(vocabulary.symbol_counts()), vocabulary.symbols
 
+    def batch_function():
+        def numbers(text: str | None) -> bytes:
+            return np.array([symbols.get(token_id(t), 0) for t in tokens(text)], np.uint16).tobytes()
+
+        return lambda values: [pa.array(map(numbers, values), pa.binary())]
+
     def learn(batches):
-        trainer, waiting = recurrent.Trainer(start), []
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                waiting.append(np.array([symbols.get(token_id(t), 0) for t in tokens(text)]))
-                if len(waiting) == group:
-                    trainer.learn(waiting)
-                    waiting = []
-        if waiting:
-            trainer.learn(waiting)
+        trainer = recurrent.Trainer(start)
+        trainer.learn(np.frombuffer(text.as_buffer(), np.uint16).astype(np.int64) for batch in batches for text in batch.column(0))
         flat = np.concatenate([value.ravel() for value in trainer.p.values()])
         yield pa.RecordBatch.from_arrays([pa.array([trainer.seen], pa.int64()), pa.array([flat.tobytes()])], ["seen", "flat"])
 
-    parts = texts.select("text").repartition(workers, F.xxhash64("text")).mapInArrow(learn, "seen long, flat binary")
+    numbered = texts.select(text_udf("symbols binary", batch_function)(F.col("text"))["symbols"].alias("symbols"), F.monotonically_increasing_id().alias("row"))
+    parts = numbered.repartition(workers, "row").select("symbols").mapInArrow(learn, "seen long, flat binary")
     rows = parts.where("seen > 0").collect()  # one for each worker
     if not rows:
         return start
@@ -104,15 +105,13 @@ def fit_network(texts: DataFrame, vocabulary: Vocabulary, workers: int = 16, gro
     return {name: part.reshape(start[name].shape).astype(np.float32) for name, part in zip(start, np.split(flat, ends), strict=True)}
 
 
-def score_documents(documents: DataFrame, learn: str, network_share: int = 32) -> DataFrame:
+def score_documents(documents: DataFrame, learn: str) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score for each row of (doc_id, text, ...).
 
     `learn` is a boolean column: whether a row's text is learned from. Token
-    counts take in all of those texts. The network is fitted on one in
-    `network_share` of them, picked by a hash of the text, so what it sees grows
-    with the corpus. `base_score` is the log10 probability by counts with one
-    added to each, `score` the one by the network. A null text is an empty one:
-    it has its end as only token.
+    counts and the network take in all of those texts. `base_score` is the log10
+    probability by counts with one added to each, `score` the one by the
+    network. A null text is an empty one: it has its end as only token.
     """
     spark = documents.sparkSession
     training = documents.where(F.col(learn)).select("text")
@@ -120,7 +119,7 @@ def score_documents(documents: DataFrame, learn: str, network_share: int = 32) -
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "token").limit(FREQUENT).collect()
     vocabulary = Vocabulary({row["token"]: row["n"] for row in top}, total, distinct)
-    network = fit_network(training.where(F.pmod(F.xxhash64("text"), F.lit(network_share)) == 0), vocabulary)
+    network = fit_network(training, vocabulary)
     shared = spark.sparkContext.broadcast((vocabulary, network))
 
     def batch_function():

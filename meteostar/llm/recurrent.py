@@ -7,11 +7,14 @@ windows of WINDOW steps; gradients stop at a window's start, the state goes on.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 
 CLASS, STATE, WINDOW = 32, 16, 32
+#: Texts that are learned side by side.
+LANES = 512
 #: Longer gradients are shortened to this norm.
 LARGEST_GRADIENT = 0.5
 
@@ -139,6 +142,32 @@ def log_likelihood(p: dict, texts: list[np.ndarray], group: int = 8192) -> np.nd
     return total
 
 
+def lanes(texts: Iterable[np.ndarray], start: int, width: int = LANES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(lanes that go on with their text, inputs, targets) of each window, with up to `width` texts side by side.
+
+    A lane whose text has ended takes the next one, so windows stay full however
+    much the texts differ in length. Otherwise as `windows`; the first array has
+    the lane's place in the window before, or -1 for a new text.
+    """
+    texts, going = iter(texts), []
+    while True:
+        places = [place for place, (text, at) in enumerate(going) if at < len(text)]
+        going = [going[place] for place in places]
+        new = [(text, 0) for text in islice(texts, width - len(going))]
+        going += new
+        if not going:
+            return
+        steps = min(WINDOW, max(len(text) - at for text, at in going))
+        seen = np.full((len(going), steps + 1), -1, np.int64)
+        for i, (text, at) in enumerate(going):
+            part = text[max(at - 1, 0) : at + steps]
+            seen[i, int(at == 0) : int(at == 0) + len(part)] = part
+            going[i] = (text, at + steps)
+        seen[len(places) :, 0] = start
+        seen = np.ascontiguousarray(seen.T)
+        yield np.array(places + [-1] * len(new)), np.where(seen[:-1] < 0, start, seen[:-1]), seen[1:]
+
+
 class Trainer:
     """Fits parameters by truncated backpropagation, with Adam steps."""
 
@@ -148,12 +177,13 @@ class Trainer:
         self.second = {name: np.zeros_like(value) for name, value in self.p.items()}
         self.rate, self.steps, self.seen = rate, 0, 0
 
-    def learn(self, texts: list[np.ndarray]) -> None:
-        texts = sorted(texts, key=len, reverse=True)
-        state = np.zeros((len(texts), STATE), np.float32)
-        for going, inputs, targets in windows(texts, len(self.p["input"]) - 1):
-            states, kept = run(self.p, inputs, state[:going])
-            state[:going] = states[-1]
+    def learn(self, texts: Iterable[np.ndarray]) -> None:
+        """Learns every symbol of the texts, which are taken as they are needed."""
+        state = np.zeros((1, STATE), np.float32)
+        for places, inputs, targets in lanes(texts, len(self.p["input"]) - 1):
+            state = np.where(places[:, None] < 0, np.float32(0), state[places])
+            states, kept = run(self.p, inputs, state)
+            state = states[-1]
             gradient = {name: np.zeros_like(value) for name, value in self.p.items()}
             real = targets >= 0
             back = np.zeros_like(states)

@@ -73,3 +73,25 @@ def test_training_lowers_the_loss():
     for _ in range(20):
         trainer.learn([text] * 4)
     assert recurrent.log_likelihood(trainer.p, [text])[0] > before / 2
+
+
+def test_every_text_is_learned_from(spark):
+    """Copies of one text, and two more texts: the network knows the order of words in each."""
+    texts = ["tick tock " * 2000] * 16 + ["ping pong " * 2000] * 16 + ["left right " * 2000] * 16  # made up for the test
+    scored = score_documents(spark.createDataFrame([(i, t, True) for i, t in enumerate(texts)], "doc_id long, text string, learn boolean"), "learn")
+    assert all(row["score"] > row["base_score"] / 4 for row in scored.collect())
+
+
+def test_lanes_hold_each_symbol_once_and_after_the_one_before():
+    rng = np.random.default_rng(4)
+    texts = [rng.integers(0, 64, n) for n in (1, 100, recurrent.WINDOW, 7, 300, recurrent.WINDOW + 1, 2)]
+    read, before = [], []
+    for places, inputs, targets in recurrent.lanes(iter(texts), 64, 3):
+        now = [[] if place < 0 else before[place] for place in places]
+        read += [own for own in now if not own]
+        for own, seen, wanted in zip(now, inputs.T, targets.T, strict=True):
+            real = wanted >= 0
+            assert seen[real].tolist() == [*(own[-1:] or [64]), *wanted[real][:-1]]
+            own += wanted[real].tolist()
+        before = now
+    assert read == [text.tolist() for text in texts]
