@@ -52,10 +52,11 @@ def scored(documents: DataFrame, score: str, predicted_from: float) -> DataFrame
 def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score and predicted: how good each text is by what the labels call good.
 
-    The text statistics are written once; fitting and scoring both read those.
+    The counts of each text are written once; fitting and scoring both read those.
     """
-    vectors = documents.select("doc_id", quality.document_statistics(F.col("text")).alias("x"))
-    vectors = materialize(documents.sparkSession, vectors, "text-statistics")
+    counts = documents.select("doc_id", quality.document_counts(F.col("text")).alias("n"))
+    counts = materialize(documents.sparkSession, counts, "text-counts")
+    vectors = counts.select("doc_id", quality.statistics(F.col("n"), quality.corpus_ratios(counts)).alias("x"))
     model = quality.fit(vectors.join(learning_labels(labels, "quality"), "doc_id"))
     return scored(vectors.withColumn("score", quality.quality_score(F.col("x"), model)), "score", GOOD)
 

@@ -1,6 +1,7 @@
 """Quality classifier: a regularised quadratic discriminant over text statistics.
 
-Each document becomes a short vector of ratios. Both classes get a mean and a
+Each document becomes a short vector of ratios. A short text says little about
+its ratios, so they are drawn towards those of the whole corpus. Both classes get a mean and a
 covariance that is shrunk towards a diagonal, and a document's score comes from
 the difference of the two Gaussian log densities, by Mahalanobis distances with
 Cholesky factors that are worked out once.
@@ -27,32 +28,50 @@ STATISTICS = (
 )
 
 
-def statistics(text: str | None) -> list[float]:
-    """The vector of a text; all zeros for a null or empty text."""
+#: What each statistic is a ratio to (0 characters, 1 words), and how many of them count as if they had the corpus's ratio.
+PER = (0, 0, 0, 0, 1)
+TYPICAL = (200, 40)
+
+
+def count(text: str | None) -> list[int]:
+    """The numerator of each statistic, then the text's characters (as bytes) and words; all zeros for a null or empty text."""
     data = (text or "").encode()
     words = data.split()
-    size = max(len(data), 1)
 
-    def share(characters: bytes) -> float:
-        return (len(data) - len(data.translate(None, characters))) / size
+    def number(characters: bytes) -> int:
+        return len(data) - len(data.translate(None, characters))
 
-    ratios = (
-        share(b"#$%&*"),
-        share(b"!"),
-        share(b"|"),
-        share(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
-        sum(map(bytes.__eq__, words, words[1:])) / max(len(words), 1),
-    )
-    return [float(np.sqrt(x)) for x in ratios]
+    return [
+        number(b"#$%&*"),
+        number(b"!"),
+        number(b"|"),
+        number(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+        sum(map(bytes.__eq__, words, words[1:])),
+        len(data),
+        len(words),
+    ]
 
 
 def _batch_function():
-    return lambda texts: [pa.array([statistics(t) for t in texts], pa.list_(pa.float64()))]
+    return lambda texts: [pa.array(map(count, texts), pa.list_(pa.int64()))]
+
+
+def document_counts(text: Column) -> Column:
+    """A column with the counts of each text."""
+    return text_udf("n array<long>", _batch_function)(text)["n"]
 
 
-def document_statistics(text: Column) -> Column:
-    """A column with the vector of each text."""
-    return text_udf("x array<double>", _batch_function)(text)["x"]
+def corpus_ratios(counts: DataFrame) -> list[float]:
+    """The ratio of each statistic over all rows of (n, ...); zeros without any text."""
+    d = len(STATISTICS)
+    sums = [x or 0 for x in counts.agg(*(F.sum(F.col("n")[i]) for i in range(d + 2))).first()]
+    return [sums[i] / max(sums[d + per], 1) for i, per in enumerate(PER)]
+
+
+def statistics(n: Column, ratios: list[float]) -> Column:
+    """The vector of each text from a column of counts; an empty text has the corpus's ratios."""
+    d = len(STATISTICS)
+    return F.array(*(F.sqrt((n[i] + TYPICAL[per] * ratios[i]) / (n[d + per] + TYPICAL[per])) for i, per in enumerate(PER)))
 
 
 @dataclass(frozen=True)

@@ -25,6 +25,14 @@ def test_odd_rows_get_a_score(spark, odd_documents, score):
     assert score(odd_documents.limit(0), labels).collect() == []
 
 
+def test_short_clean_texts_are_good(spark, sf001):
+    texts = ["This.", "Yes.", "In May.", "The End", "A good day.", "Is it? It is.", "We met Ann."]
+    documents = jobs.read(spark, sf001, "documents").select("doc_id", "text")
+    short = spark.createDataFrame([(-1 - i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    rows = jobs.score_quality(documents.unionAll(short), jobs.read(spark, sf001, "labels")).where("doc_id < 0").collect()
+    assert [row["predicted"] for row in rows] == [1] * len(texts)
+
+
 def test_clauses_weigh_more_than_words(spark):
     texts = {  # made up for the test
         "you are an idiot and a moron": True,
