@@ -66,3 +66,26 @@ def length_histogram(counted: DataFrame, block: int = 1024) -> DataFrame:
             ((F.col("d_all") - F.col("above")) / F.col("d_all")).alias("share_within"),
         )
     )
+
+
+def within_limits(histogram: DataFrame, limits: list[int]) -> DataFrame:
+    """What each of the given context limits (one at least) keeps, whether or not a document has that length.
+
+    `histogram` is the result of length_histogram. Each limit gets a row with
+    context_limit, documents_within, tokens_within, tokens_total and
+    share_within. The next shorter length has all that is needed: every longer
+    document keeps so many tokens more as the limit is above that length.
+    """
+    n = F.col("n_tokens")
+    shorter = [F.max(F.when(n <= limit, F.struct(n, "documents_within", "tokens_within"))) for limit in limits]
+    rows = [F.struct(F.lit(limit).cast("long").alias("context_limit"), below.alias("below")) for limit, below in zip(limits, shorter, strict=True)]
+    found = histogram.agg(F.max("documents_within").alias("documents"), F.max("tokens_total").alias("tokens_total"), F.array(*rows).alias("rows"))
+    found = found.where("documents is not null").select("documents", "tokens_total", F.inline("rows"))
+    within, tokens, length = (F.coalesce(F.col("below")[name], F.lit(0)) for name in ("documents_within", "tokens_within", "n_tokens"))
+    return found.select(
+        "context_limit",
+        within.alias("documents_within"),
+        (tokens + (F.col("documents") - within) * (F.col("context_limit") - length)).alias("tokens_within"),
+        "tokens_total",
+        (within / F.col("documents")).alias("share_within"),
+    )
