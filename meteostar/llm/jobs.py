@@ -1,20 +1,24 @@
-"""Corpus jobs over a folder of tables: documents, labels, pages and benchmark.
+"""Corpus jobs over a folder of tables: documents, labels, pages, benchmark and embeddings.
 
 Each takes (spark, folder) and reads `<folder>/<table>.parquet`. The tokenizer
-file is `byte_bpe_50k.json` in the folder that TOKENIZER_DIR names.
+files are `byte_bpe_50k.json` and, for many languages,
+`byte_bpe_multi_50k.tiktoken` in the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteostar.llm import decontaminate, lengths, quality, rules, toxicity, urls
+from meteostar.llm import decontaminate, lengths, quality, rules, toxicity, urls, vector_codes
 from meteostar.llm.bpe import Codec, encode_texts
+from meteostar.llm.byte_bpe import ByteCodec, encode_bytes
 from meteostar.llm.common import broadcast_if_small, in_fold, labels_of
+from meteostar.llm.filter_audit import audit_filters
 from meteostar.llm.jaccard import similar_groups
 from meteostar.llm.language_model import score_documents
 from meteostar.sources.tables import materialize, table_path
@@ -106,7 +110,10 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_documents(documents: DataFrame) -> DataFrame:
     """Number of tokens of each document, with digests of their ids and of the text they decode to."""
-    encoded = encode_texts(documents.select("doc_id", "text"), codec())
+    return token_digests(encode_texts(documents.select("doc_id", "text"), codec()))
+
+
+def token_digests(encoded: DataFrame) -> DataFrame:
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -119,6 +126,26 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return encode_documents(read(spark, folder, "documents"))
 
 
+def byte_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The same digests with the vocabulary for many languages, whose pieces are found without regular expressions."""
+    file = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    return token_digests(encode_bytes(documents, ByteCodec.from_file(file.read_text())))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as 16 code bytes, with its error, its label's error and a digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(read(spark, folder, "embeddings"))
+    rows = vector_codes.with_label_errors(materialize(spark, codes, "vector-codes"))
+    digest = hashlib.sha256(vector_codes.codebook_text(books).encode()).hexdigest()
+    return rows.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from each source, in every order of the filters."""
+    return audit_filters(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
 def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """What every context limit keeps of the documents."""
     documents = read(spark, folder, "documents")
