@@ -5,8 +5,8 @@ with `translate` over a table generated from the Unicode database by a rule:
 every code point whose canonical decomposition (NFD) is one base character
 plus combining marks maps to that base character. Combining marks that are
 already separate (decomposed input) are removed with a regular expression.
-Together this equals "NFD, then drop combining marks" for every character
-whose NFD base is a single code point.
+Hangul syllables decompose into two or three letters each, by arithmetic.
+Together this equals "NFD, then drop combining marks".
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ KEY_PARAM = "appid"
 KEY_MASK = "***"
 
 _COMBINING_MARKS = r"\p{M}"
+# Syllables are numbered by leading consonant, vowel and optional final consonant, in this order.
+_SYLLABLES = ("\uac00", "\ud7a3")
+_LEADING, _VOWELS, _FINALS = ("".join(map(chr, range(first, first + n))) for first, n in ((0x1100, 19), (0x1161, 21), (0x11A8, 27)))
 _WHITESPACE_RUN = r"(?U)\s+"
 _EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
 
@@ -49,10 +52,25 @@ def fold_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+def decompose_hangul(c: str | Column) -> Column:
+    """Hangul syllables as their letters; texts without any stay as they are."""
+    first, last = _SYLLABLES
+
+    def letters(character: Column) -> Column:
+        number = F.ascii(character) - ord(first)
+        places = ((_LEADING, F.floor(number / 588) + 1), (_VOWELS, F.floor(number % 588 / 28) + 1), (_FINALS, number % 28))
+        parts = [F.when(place > 0, F.substring(F.lit(row), place.cast("int"), F.lit(1))).otherwise("") for row, place in places]
+        return F.when(character.between(first, last), F.concat(*parts)).otherwise(character)
+
+    text = _col(c)
+    characters = F.regexp_extract_all(text, F.lit("(?s)(.)"), F.lit(1))
+    return F.when(text.rlike(f"[{first}-{last}]"), F.array_join(F.transform(characters, letters), "")).otherwise(text)
+
+
 def strip_accents(c: str | Column) -> Column:
     """Drop accents: fold precomposed letters, then remove loose combining marks."""
     src, dst = fold_table()
-    return F.regexp_replace(F.translate(_col(c), src, dst), _COMBINING_MARKS, "")
+    return F.regexp_replace(F.translate(decompose_hangul(c), src, dst), _COMBINING_MARKS, "")
 
 
 def location_slug(location: str | Column) -> Column:

@@ -64,15 +64,16 @@ def instant_of(obs_date: str | Column, obs_time: str | Column) -> Column:
     )
 
 
+def seconds_of_day(obs_time: str | Column) -> Column:
+    """Seconds since midnight of an 'HH:mm:ss' text, as BIGINT."""
+    t = _col(obs_time)
+    hours, minutes, seconds = (F.substring(t, at, 2).try_cast("bigint") for at in (1, 4, 7))
+    return hours * 3600 + minutes * 60 + seconds
+
+
 def seconds_of_instant(obs_date: str | Column, obs_time: str | Column) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a local (date, time) pair, as BIGINT."""
-    t = _col(obs_time)
-    return (
-        F.unix_date(_col(obs_date)).cast("bigint") * 86400
-        + F.substring(t, 1, 2).try_cast("bigint") * 3600
-        + F.substring(t, 4, 2).try_cast("bigint") * 60
-        + F.substring(t, 7, 2).try_cast("bigint")
-    )
+    return F.unix_date(_col(obs_date)).cast("bigint") * 86400 + seconds_of_day(obs_time)
 
 
 def utc_date(ts: str | Column) -> Column:

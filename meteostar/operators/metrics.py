@@ -9,11 +9,12 @@ its share of the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteostar.functions.calendar import clock_hour, week_of_year, year_month
 from meteostar.functions.numeric import mean_of
+from meteostar.functions.timefmt import seconds_of_day
 
 # Period columns derived from obs_date / obs_time, by period name.
 PERIODS = {
@@ -24,7 +25,8 @@ PERIODS = {
 }
 
 
-def _period_frame(fact: DataFrame, period: str, measures: list[str]) -> tuple[DataFrame, list[str]]:
+def period_frame(fact: DataFrame, period: str, measures: list[str]) -> tuple[DataFrame, list[str]]:
+    """The measures with the city and period columns, and the names of those columns."""
     cols = PERIODS[period]()
     keyed = fact.select("city_id", *cols, *measures)
     keys = ["city_id"] + [c for c in keyed.columns if c not in measures and c != "city_id"]
@@ -33,7 +35,7 @@ def _period_frame(fact: DataFrame, period: str, measures: list[str]) -> tuple[Da
 
 def mean_measure(fact: DataFrame, measure: str, period: str, out: str) -> DataFrame:
     """Per city and period: n_obs (non-NULL values) and their mean as DOUBLE."""
-    keyed, keys = _period_frame(fact, period, [measure])
+    keyed, keys = period_frame(fact, period, [measure])
     return keyed.groupBy(*keys).agg(
         F.count(measure).alias("n_obs"),
         mean_of(measure).alias(out),
@@ -94,7 +96,7 @@ def hourly_rain(fact: DataFrame) -> DataFrame:
 def precipitation(fact: DataFrame, period: str) -> DataFrame:
     """Accumulated rain per city and day, week or month, with the hours observed."""
     hours = hourly_rain(fact)
-    keyed, keys = _period_frame(hours, period, ["rain"])
+    keyed, keys = period_frame(hours, period, ["rain"])
     return keyed.groupBy(*keys).agg(
         F.sum("rain").cast("decimal(18,2)").alias("rain_mm"),
         F.count(F.lit(1)).alias("hours_observed"),
@@ -113,6 +115,47 @@ def precipitation_monthly(fact: DataFrame) -> DataFrame:
     return precipitation(fact, "month")
 
 
+def rain_between_polls(fact: DataFrame) -> DataFrame:
+    """Rain per city and day from polls at least an hour apart, and the seconds of the day that no poll covers.
+
+    rain_1h is the rain of the hour that ends at the observation. Of all choices
+    of observations whose hours don't overlap, rain_mm is the largest total. The
+    fold over a day's observations in order keeps the best total up to each of the
+    past hour, and the best of all before. A day has one entry a second at most,
+    whatever the polls, because equal instants are merged first.
+    """
+    cents = (F.coalesce("rain_1h", F.lit(0).cast("decimal(6,2)")) * 100).cast("bigint")
+    instants = fact.groupBy("city_id", "obs_date", seconds_of_day("obs_time").alias("at")).agg(F.max(cents).alias("cents"))
+    days = instants.groupBy("city_id", "obs_date").agg(F.sort_array(F.collect_list(F.struct("at", "cents"))).alias("polls"))
+
+    none = F.lit(0).cast("bigint")
+    start = F.struct(none.alias("settled"), F.expr("cast(array() as array<struct<at: bigint, best: bigint>>)").alias("recent"), none.alias("best"))
+
+    def settle(state, poll):
+        """The state with the totals of at least an hour ago settled."""
+        over = F.filter(state["recent"], lambda p: p["at"] <= poll["at"] - 3600)
+        return F.greatest(state["settled"], F.coalesce(F.array_max(F.transform(over, lambda p: p["best"])), none))
+
+    def add(state, poll):
+        settled = settle(state, poll)
+        best = F.greatest(state["best"], settled + poll["cents"])
+        recent = F.filter(state["recent"], lambda p: p["at"] > poll["at"] - 3600)
+        own = F.array(F.struct(poll["at"].alias("at"), best.alias("best")))
+        return F.struct(settled.alias("settled"), F.concat(recent, own).alias("recent"), best.alias("best"))
+
+    rain = F.aggregate("polls", start, add, lambda state: (state["best"] / 100).cast("decimal(18,2)"))
+
+    times = F.transform("polls", lambda p: p["at"])
+    gaps = F.zip_with(times, F.concat(F.array(none), times), lambda at, before: F.when(at.isNotNull(), F.least(at - before, F.lit(3600))))
+    covered = F.aggregate(gaps, none, lambda total, gap: total + F.coalesce(gap, none))
+    # The first poll of the next day covers the end of this one if it is early enough.
+    following = Window.partitionBy("city_id").orderBy("obs_date")
+    is_next = F.lead("obs_date").over(following) == F.date_add("obs_date", 1)
+    reach = F.when(is_next, F.greatest(3600 - F.lead(times[0]).over(following), none))
+    covered += F.least(F.coalesce(reach, none), 86400 - F.array_max(times))
+    return days.select("city_id", "obs_date", rain.alias("rain_mm"), (86400 - covered).cast("bigint").alias("uncovered_seconds"))
+
+
 def region_weather_report(fact: DataFrame) -> DataFrame:
     """Weather of all cities together per clock hour, day, week and month.
 

@@ -17,7 +17,7 @@ from meteostar.functions.text import exposes_key, mask_key
 from meteostar.operators import (
     analytics, archive, audit, capacity, locations, metrics, models, operations, quality, star,
 )
-from meteostar.plans import load
+from meteostar.plans import load, poll, summaries
 from meteostar.schemas import CALENDAR, FACTS
 from meteostar.sources.tables import materialize, new_work_dir, read_table
 from meteostar.sources.warehouse import Warehouse
@@ -25,8 +25,8 @@ from meteostar.sources.warehouse import Warehouse
 # Endpoint of the current-weather service; deployments pass their own.
 WEATHER_API_URL = "https://api.weather-feed.test/data/2.5/weather"
 
-# Poll runs loaded per step when the archive is replayed run by run.
-REPLAY_RUNS_PER_STEP = 100
+# Poll runs loaded per step when the archive is replayed run by run, and when each step refreshes the daily summary.
+REPLAY_RUNS_PER_STEP, SUMMARY_RUNS_PER_STEP = 100, 10
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -191,6 +191,11 @@ def wind_direction_rose(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.wind_direction_rose(_fact(spark, folder))
 
 
+def rain_between_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """Rain per city and day without overlapping polls, and the time that no poll covers."""
+    return metrics.rain_between_polls(_fact(spark, folder))
+
+
 def region_weather_report(spark: SparkSession, folder: str) -> DataFrame:
     """Weather of the whole region per hour, day, week and month."""
     return metrics.region_weather_report(_fact(spark, folder))
@@ -394,6 +399,17 @@ def build_request_urls(spark: SparkSession, folder: str) -> DataFrame:
     return locations.build_requests(_t(spark, folder, "locations"), WEATHER_API_URL)
 
 
+def poll_weather_api(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest answer for every active location, from the archive of API calls."""
+    return poll.poll_archive(_t(spark, folder, "locations"), _responses(spark, folder), "poll")
+
+
+def run_poll_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """One whole poll cycle onto the loaded tables, and what became of each active location."""
+    wh = warehouse_with_history(spark, folder, "cycle")
+    return poll.run_poll_cycle(wh, _t(spark, folder, "locations"), _responses(spark, folder), "cycle")
+
+
 # ----------------------------------------------------------------- loads
 def warehouse_with_history(spark: SparkSession, folder: str, purpose: str) -> Warehouse:
     """A fresh warehouse under the shared folder, with the loaded tables attached as history.
@@ -435,19 +451,41 @@ def clear_staging_batch(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("stg_weather").select("request_id", "batch_id")
 
 
+def warehouse_of_loaded(spark: SparkSession, folder: str, purpose: str) -> Warehouse:
+    """A warehouse of its own that holds the loaded cities and facts, written as its tables."""
+    wh = Warehouse(spark, new_work_dir(spark, purpose))
+    wh.append("dim_city", _cities(spark, folder).withColumn("batch_id", F.lit(None)))
+    wh.append("fact_weather", _fact(spark, folder).withColumn("batch_id", F.lit(None)))
+    return wh
+
+
 def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the five warehouse tables in a fresh root, twice, and list them.
+    """Create what is missing around the loaded city dimension and fact, and list the five tables.
 
-    Tables that the storage listing already shows with files count as
-    existing. The second call creates nothing and returns the same rows.
+    Existing tables keep their rows, so creating them again changes nothing.
     """
-    listing = _t(spark, folder, "table_files")
-    listed = {r[0] for r in listing.select("table_name").distinct().collect()}
-    wh = Warehouse(spark, new_work_dir(spark, "create"))
-    wh.create(reset=False)
-    wh.create(reset=True)
-    out = wh.create(reset=False)
-    return out.withColumn("exists", F.col("exists") | F.col("table_name").isin(sorted(listed)))
+    return warehouse_of_loaded(spark, folder, "create").create()
+
+
+def verify_loaded_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the archive onto the loaded tables, then check every key and reference as stored."""
+    wh = warehouse_of_loaded(spark, folder, "verify")
+    wh.create()
+    wh.append("dim_calendar", calendar_attributes(spark, folder).withColumn("batch_id", F.lit(None)))
+    staged = materialize(spark, _staged(spark, folder), "staged")
+    load.load_cities(wh, staged, "archive")
+    load.load_calendar(wh, staged, "archive")
+    load.load_facts(wh, staged, "archive")
+    return quality.verify_star(wh.read("dim_city"), wh.read("dim_calendar"), wh.read("fact_weather"))
+
+
+def maintain_daily_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the archive's poll runs in order, with the daily summary brought up to date after every few."""
+    wh = warehouse_of_loaded(spark, folder, "summaries")
+    wh.create()
+    summaries.refresh_summary(wh)
+    load.replay_runs(wh, _staged(spark, folder), SUMMARY_RUNS_PER_STEP, lambda rows: summaries.refresh_summary(wh, rows))
+    return summaries.daily_summary(wh)
 
 
 def load_city_dimension(spark: SparkSession, folder: str) -> DataFrame:

@@ -284,7 +284,8 @@ def load_facts(wh: Warehouse, staged: DataFrame, load_id: str) -> None:
     wh.append("fact_weather", facts)
 
 
-def replay_runs(wh: Warehouse, staged: DataFrame, runs_per_step: int | None = None) -> None:
+def replay_runs(wh: Warehouse, staged: DataFrame, runs_per_step: int | None = None,
+                after_step: Callable[[DataFrame], object] | None = None) -> None:
     """Load poll runs in batch_id order as repeated incremental loads would.
 
     A key (or city) belongs to the first run that stages it, unless already
@@ -295,7 +296,8 @@ def replay_runs(wh: Warehouse, staged: DataFrame, runs_per_step: int | None = No
     each step appends cities, then calendar rows, then facts, and records its
     runs. A restart goes on with the runs that are left, a run that arrives late
     is loaded by the next replay, and anti joins make replaying a loaded run
-    add nothing.
+    add nothing. `after_step(rows)` is called with the staged rows of each step
+    before its runs are recorded, so a restart repeats it if it failed.
     """
     loaded = wh.read("load_progress").filter(F.col("job") == REPLAY_JOB).select("batch_id")
     pending = staged.join(loaded, "batch_id", "left_anti")
@@ -308,6 +310,8 @@ def replay_runs(wh: Warehouse, staged: DataFrame, runs_per_step: int | None = No
             lo, hi = runs[i], runs[min(i + size, len(runs)) - 1]
             part = pending.filter((F.col("batch_id") >= F.lit(lo)) & (F.col("batch_id") <= F.lit(hi)))
             _replay_step(wh, part)
+            if after_step is not None:
+                after_step(part)
             mark_loaded(wh, REPLAY_JOB, part.select("batch_id").distinct())
     finally:
         pending.unpersist()

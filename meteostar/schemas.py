@@ -126,6 +126,21 @@ CALENDAR = _struct(
     ("shift", T.StringType()),
 )
 
+# One row per city and day; what a summary of the fact keeps.
+DAILY_SUMMARY = _struct(
+    ("city_id", T.LongType()),
+    ("obs_date", T.DateType()),
+    ("n_obs", T.LongType()),
+    ("n_temperature", T.LongType()),
+    ("sum_temperature", T.DecimalType(18, 2)),
+    ("min_temperature", TEMPERATURE_TYPE),
+    ("max_temperature", TEMPERATURE_TYPE),
+    ("n_wind_speed", T.LongType()),
+    ("sum_wind_speed", T.DecimalType(18, 2)),
+    ("rain_mm", T.DecimalType(18, 2)),
+    ("hours_observed", T.LongType()),
+)
+
 REJECTS = _struct(
     ("request_id", T.LongType()),
     ("batch_id", T.StringType()),

@@ -8,6 +8,7 @@ Tables are Parquet folders under one root, one folder per schema:
     <root>/dw/dim_city          city dimension
     <root>/dw/dim_calendar      calendar dimension, partitioned by year_month
     <root>/dw/fact_weather      weather fact, partitioned by month of obs_date
+    <root>/dw/daily_summary     what each city's days add up to, by month and version
     <root>/log/audit_log        audit log
     <root>/log/load_progress    runs completely loaded, per job
 
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteostar.functions.calendar import year_month
-from meteostar.schemas import AUDIT_LOG, CALENDAR, CITIES, FACTS, REJECTS, STAGING
+from meteostar.schemas import AUDIT_LOG, CALENDAR, CITIES, DAILY_SUMMARY, FACTS, REJECTS, STAGING
 from meteostar.sources.tables import empty_frame, list_children, path_exists
 
 
@@ -76,6 +77,11 @@ TABLES: dict[str, TableSpec] = {
     "fact_weather": TableSpec(
         "dw", "fact_weather", _with(FACTS, ("batch_id", T.StringType()), ("obs_month", T.StringType())), ("obs_month",)
     ),
+    "daily_summary": TableSpec(
+        "dw", "daily_summary",
+        _with(DAILY_SUMMARY, ("month_facts", T.LongType()), ("obs_month", T.StringType()), ("refreshed", T.LongType())),
+        ("obs_month", "refreshed"),
+    ),
     "audit_log": TableSpec("log", "audit_log", AUDIT_LOG),
     "load_progress": TableSpec(
         "log", "load_progress", T.StructType([
@@ -90,7 +96,7 @@ TABLES: dict[str, TableSpec] = {
 CORE_TABLES = ["stg_weather", "dim_city", "dim_calendar", "fact_weather", "audit_log"]
 
 # Reset drops the fact before the dimensions it references.
-RESET_ORDER = ["fact_weather", "dim_city", "dim_calendar", "stg_weather", "stg_rejects", "cleared_batches",
+RESET_ORDER = ["daily_summary", "fact_weather", "dim_city", "dim_calendar", "stg_weather", "stg_rejects", "cleared_batches",
                "audit_log", "load_progress"]
 
 

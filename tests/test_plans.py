@@ -30,7 +30,7 @@ READ_ONLY = [
     "storage_growth_by_day", "logical_size", "ingest_growth", "location_slugs", "location_variants",
     "build_request_urls", "sample_responses_per_city", "wind_direction_rose", "humidity_extremes_monthly",
     "stale_observation_report", "load_duration_trend", "precipitation_streaks",
-    "temperature_forecast", "rain_nowcast", "climate_clusters",
+    "temperature_forecast", "rain_nowcast", "climate_clusters", "rain_between_polls", "poll_weather_api",
 ]
 
 
