@@ -5,8 +5,8 @@ batch, adds unseen cities and calendar instants, then unseen fact keys, then
 the audit log, and finally clears the batch from staging. Every append is
 preceded by an anti join against what the table already holds, so a rerun,
 or a rerun after a failure at any step, leaves the same tables and adds
-nothing twice. Counts are taken from each delta just before it is written, so they
-describe what this run appended.
+nothing twice. Counts are taken as each delta is written, so they describe what
+this run appended.
 
 The fact target is read only for the dates present in the batch: the fact
 is partitioned by month, and the batch's distinct dates (a list bounded by
@@ -68,10 +68,8 @@ def check_batch(staged: DataFrame) -> None:
 
 def check_facts(facts: DataFrame, cities: DataFrame, calendar: DataFrame) -> None:
     """Raise LoadCheckFailed unless new facts have whole, distinct keys that both dimensions hold."""
-    _fail_on(quality.null_counts(facts, "new facts", FACT_KEY).filter("null_count > 0"))
-    _fail_on(quality.check_unique(facts))
-    _fail_on(quality.check_foreign_key(facts, cities))
-    _fail_on(facts.join(calendar, ["obs_date", "obs_time"], "left_anti").select(*FACT_KEY))
+    checks = quality.verify_star(cities, calendar, facts)
+    _fail_on(checks.where(F.col("check_name").startswith("fact_") & ~F.col("passed")))
 
 
 def _fail_on(problems: DataFrame) -> None:
@@ -82,19 +80,18 @@ def _fail_on(problems: DataFrame) -> None:
 
 def _append_counted(wh: Warehouse, table: str, rows: DataFrame, report: LoadReport, label: str,
                     check: Callable[[DataFrame], None] | None = None) -> None:
-    """Check rows if asked to, count them and append them.
+    """Check rows if asked to and append them; the report gets their number.
 
-    The rows are materialised and counted before the write: a delta defined
-    by an anti join against its own target would count nothing if it were
-    evaluated again after the append. A cached block lost before the write
-    is recomputed against the unchanged target, so the count stays right.
+    Rows that are checked are kept until they are written, so that both see the
+    same. A block lost in between is worked out again from the unchanged target.
     """
+    if check is None:
+        report.add(label, wh.append(table, rows))
+        return
     delta = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if check is not None:
-            check(delta)
-        report.add(label, delta.count())
-        wh.append(table, delta)
+        check(delta)
+        report.add(label, wh.append(table, delta))
     finally:
         delta.unpersist()
 
@@ -209,13 +206,10 @@ def load_batch(
         # Request rows are one per request id and step rows one per attempt.
         log_rows = audit.audit_rows_to_append(entries, wh.read("audit_log"), clock, entries_unique=True,
                                               key_scope=scope)
-        # Log rows hold whole responses, so they are counted by their ids afterwards, not kept.
-        last_id = wh.read("audit_log").agg(F.max("log_id")).first()[0] or 0
-        wh.append("audit_log", log_rows)
-        report.add("log_rows", wh.read("audit_log").filter(F.col("log_id") > last_id).count())
+        report.add("log_rows", wh.append("audit_log", log_rows))
         step("audit_log")
 
-        wh.clear_staging_batches(spark.createDataFrame([(r,) for r in runs], "batch_id string"))
+        wh.clear_staging_batches(spark.createDataFrame([(r,) for r in runs], "batch_id string"), staged=True)
         step("clear_staging")
     finally:
         classified.unpersist()

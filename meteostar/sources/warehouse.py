@@ -30,7 +30,7 @@ import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -193,8 +193,11 @@ class Warehouse:
         return names
 
     # ------------------------------------------------------------------ writes
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append rows by column name. Callers make the rows idempotent (anti joins)."""
+    def append(self, name: str, df: DataFrame) -> int:
+        """Append rows by column name and return their number. Callers make the rows idempotent (anti joins).
+
+        Rows are counted as the writing tasks pass them on, so nothing is read or kept for it.
+        """
         spec = TABLES[name]
         if name in DERIVED:
             df = DERIVED[name](df)
@@ -205,28 +208,30 @@ class Warehouse:
             # Few files per partition, and adaptive execution splits a hot
             # partition across tasks instead of one task taking it.
             out = out.hint("rebalance", *spec.partition_by)
-            out.write.mode("append").partitionBy(*spec.partition_by).parquet(self.current_path(name))
-        else:
-            out.write.mode("append").parquet(self.current_path(name))
+        written = Observation()
+        out = out.observe(written, F.count(F.lit(1)).alias("rows"))
+        out.write.mode("append").partitionBy(*spec.partition_by).parquet(self.current_path(name))
+        return written.get.get("rows", 0)  # a plan found to be empty is never run
 
     def _removals(self) -> int:
         """Number of the last removal from staging; rows staged next carry the number after it."""
         return self.read("cleared_batches").agg(F.max("through")).first()[0] or 0
 
-    def clear_staging_batches(self, batch_ids: DataFrame, cleared_at: _dt.datetime | None = None) -> None:
+    def clear_staging_batches(self, batch_ids: DataFrame, cleared_at: _dt.datetime | None = None, staged: bool = False) -> None:
         """Remove batches from staging by appending tombstones; batches that aren't staged are ignored.
 
+        Pass `staged` when the batches are known to be staged, to save looking for them.
+
         `batch_ids` is a frame with a `batch_id` column; one append covers all of
         them. A tombstone covers what was staged before it, so a batch that is
         staged again later is visible again.
         """
         when = (cleared_at or _dt.datetime.now(_dt.timezone.utc)).isoformat()
-        tombs = (
-            batch_ids.select("batch_id").filter(F.col("batch_id").isNotNull()).distinct()
-            .join(self.read("stg_weather").select("batch_id"), "batch_id", "left_semi")
-            .withColumns({"cleared_at": F.lit(when).cast("timestamp"), "through": F.lit(self._removals() + 1)})
-        )
-        self.append("cleared_batches", tombs)
+        tombs = batch_ids.select("batch_id").filter(F.col("batch_id").isNotNull()).distinct()
+        if not staged:
+            tombs = tombs.join(self.read("stg_weather").select("batch_id"), "batch_id", "left_semi")
+        through = {"cleared_at": F.lit(when).cast("timestamp"), "through": F.lit(self._removals() + 1)}
+        self.append("cleared_batches", tombs.withColumns(through))
 
     def clear_staging_batch(self, batch_id: str, cleared_at: _dt.datetime | None = None) -> None:
         """Remove one batch from staging, keeping the table and every other batch."""
