@@ -24,6 +24,11 @@ def in_fold(key: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def text_key(text: Column) -> Column:
+    """64 bits that stand for a text. With the doc_id they tell a document from others of the same id."""
+    return F.xxhash64(text)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of a value that is worked out once a row, however often the body uses it.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteostar.llm.common import bind, broadcast_if_small, lower_ascii
+from meteostar.llm.common import bind, broadcast_if_small, lower_ascii, text_key
 from meteostar.sources.tables import materialize
 
 SPAN, GRAM = 10, 5
@@ -45,7 +45,7 @@ def fingerprints(words: Column, span: int) -> Column:
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """doc_id, n_words, n_hit, item_ids and contaminated for each row of documents.
+    """doc_id, n_words, n_hit, item_ids, contaminated and text_key for each row of documents.
 
     A benchmark item of fewer than SPAN words, but at least one, counts as one
     window of its own length. `n_hit` counts the document's words inside any
@@ -57,7 +57,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), benchmark_words(F.col("text")).alias("words"))
     items = items.where(F.size("words") > 0).withColumn("span", F.least(F.size("words"), F.lit(SPAN)))
     spans = sorted(row[0] for row in items.select("span").distinct().collect())  # from 1 to SPAN
-    rows = documents.select("doc_id", "text", F.xxhash64("text").alias("_text"))
+    rows = documents.select("doc_id", "text", text_key(F.col("text")).alias("_text"))
     if not spans:
         return _with_hits(rows, None)
 
@@ -126,4 +126,4 @@ def _with_hits(rows: DataFrame, hits: DataFrame | None) -> DataFrame:
         joined = counted.join(own, same, "left")
     n_hit = F.coalesce("n_hit", F.lit(0))
     items = F.coalesce("item_ids", F.array().cast("array<string>"))
-    return joined.select("doc_id", "n_words", n_hit.cast("long").alias("n_hit"), items.alias("item_ids"), (n_hit > 0).alias("contaminated"))
+    return joined.select("doc_id", "n_words", n_hit.cast("long").alias("n_hit"), items.alias("item_ids"), (n_hit > 0).alias("contaminated"), F.col("_text").alias("text_key"))

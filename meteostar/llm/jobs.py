@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from meteostar.llm import decontaminate, lengths, quality, rules, toxicity, urls, vector_codes
 from meteostar.llm.bpe import Codec, encode_texts
 from meteostar.llm.byte_bpe import ByteCodec, encode_bytes
-from meteostar.llm.common import broadcast_if_small, in_fold, labels_of
+from meteostar.llm.common import broadcast_if_small, in_fold, labels_of, text_key
 from meteostar.llm.filter_audit import audit_filters
 from meteostar.llm.jaccard import similar_groups
 from meteostar.llm.language_model import score_documents
@@ -50,27 +50,34 @@ def scored(documents: DataFrame, score: str, predicted_from: float) -> DataFrame
         in_fold(F.col("doc_id"), FOLDS, 0).alias("held_out"),
         score,
         (F.col(score) >= predicted_from).cast("int").alias("predicted"),
+        "text_key",
     )
 
 
 def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, held_out, score and predicted: how good each text is by what the labels call good.
+    """doc_id, held_out, score, predicted and text_key: how good each text is by what the labels call good.
 
-    The counts of each text are written once; fitting and scoring both read those.
+    The counts of each text are written once; fitting and scoring both read
+    those. Each row gives one row, whatever its id: texts of one id share its
+    label, and a text without an id is scored, but not learned from.
     """
-    counts = documents.select("doc_id", quality.document_counts(F.col("text")).alias("n"))
+    counts = documents.select("doc_id", text_key(F.col("text")).alias("text_key"), quality.document_counts(F.col("text")).alias("n"))
     counts = materialize(documents.sparkSession, counts, "text-counts")
-    vectors = counts.select("doc_id", quality.statistics(F.col("n"), quality.corpus_ratios(counts)).alias("x"))
+    vectors = counts.select("doc_id", "text_key", quality.statistics(F.col("n"), quality.corpus_ratios(counts)).alias("x"))
     model = quality.fit(vectors.join(learning_labels(labels, "quality"), "doc_id"))
     return scored(vectors.withColumn("score", quality.quality_score(F.col("x"), model)), "score", GOOD)
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, held_out, score and predicted: how toxic each text is, with insults learned from the labels."""
+    """doc_id, held_out, score, predicted and text_key: how toxic each text is, with insults learned from the labels.
+
+    Repeated and missing ids are treated as in `score_quality`.
+    """
     documents = documents.select("doc_id", "text")
     known = broadcast_if_small(learning_labels(labels, "toxic"))
     insults, stems = toxicity.learn_insults(documents.join(known, "doc_id").select("text", "label"))
-    scores = documents.withColumn("score", toxicity.toxicity_score(F.col("text"), insults, stems))
+    scored_texts = toxicity.toxicity_score(F.col("text"), insults, stems)
+    scores = documents.select("doc_id", text_key(F.col("text")).alias("text_key"), scored_texts.alias("score"))
     return scored(scores, "score", TOXIC)
 
 
