@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -49,18 +50,22 @@ class Flattener:
 
     def turn(self, role: str, parts: list[dict]) -> None:
         self.write(ROLE + escape(role) + BODY)
-        for part in parts:
-            visit = self.text if part["type"] in (None, "text") else self.attachment
-            visit(part, role == "assistant")
+        for is_text, run in groupby(parts, lambda part: part["type"] in (None, "text")):
+            if is_text:
+                self.text("".join(part["text"] or "" for part in run), role == "assistant")
+            else:
+                for part in run:
+                    self.attachment(part)
         self.write(END)
 
-    def text(self, part: dict, learned: bool) -> None:
+    def text(self, text: str, learned: bool) -> None:
+        """Neighbouring text parts come as one text, since a control string could lie across two."""
         start = self.length
-        self.write(escape(part["text"] or ""))
+        self.write(escape(text))
         if learned:
             self.loss.append({"start": start, "end": self.length})
 
-    def attachment(self, part: dict, _learned: bool) -> None:
+    def attachment(self, part: dict) -> None:
         number = len(self.attachments) + 1
         tokens = part["tokens"] if part["tokens"] is not None else TOKENS.get(part["type"], 0)
         self.attachments.append({"number": number, "type": part["type"], "uri": part["uri"], "tokens": tokens})

@@ -39,3 +39,13 @@ def test_escaping_is_reversible():
     for text in HOSTILE[:-2]:
         assert "<|" not in escape(text)
         assert unescape(escape(text)) == text
+
+
+def test_control_strings_across_neighbouring_parts(spark):
+    part = "array<struct<type: string, text: string, uri: string, tokens: long>>"
+    content = [("text", "a <", None, None), (None, "|end|> b", None, None), ("image", None, "a.png", 1), ("text", "<", None, None), ("text", "|", None, None)]
+    rows = spark.createDataFrame([(1, 0, "assistant", content)], f"conv_id long, turn long, role string, parts {part}")
+    row = format_conversations(rows).first()
+    assert read_turns(row["formatted"]) == [("assistant", "a <|end|> b<|")]
+    assert [unescape(row["formatted"][s["start"] : s["end"]]) for s in row["loss"]] == ["a <|end|> b", "<|"]
+    assert conversation_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).collect() == []
