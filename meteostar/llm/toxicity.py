@@ -1,11 +1,12 @@
 """Toxicity: a weighted finite-state grammar over clauses.
 
-A lexicon tags each word as insult, threat, target (a person spoken to or of),
-negation or reporting verb. Transducers rewrite the tags: one marks what a
-negation denies, one marks reported speech, and the last gives each clause its
-weight. They are composed into one machine, so a document costs one walk over
-the clauses that hold an insult or a threat. Insults are partly listed and
-partly learned from labelled documents, as whole words and as word stems.
+A lexicon tags each word as insult, threat, person spoken to or of, negation or
+reporting verb. Transducers rewrite and weigh the tags: one finds what a negation
+denies, one reported speech, one whom the clause is about, and one each weighs
+insults and threats, which count for more if they are aimed at somebody. They are
+composed into one machine, so a document costs one walk over the clauses that hold
+an insult or a threat. Insults are partly listed and partly learned from labelled
+documents, as whole words and as word stems.
 
 Any long text has a few such words by chance. So what counts is the heaviest
 passage, less what chance gives for its clauses, and the more clauses a text has,
@@ -26,24 +27,28 @@ from pyspark.sql import functions as F
 from meteostar.llm.common import bind, text_udf
 from meteostar.sources.tables import materialize
 
-#: Tags: other word, insult, word that starts like one, threat, person, negation, reporting verb; then denied and quoted abuse.
-OTHER, INSULT, LIKENESS, THREAT, PERSON, NEGATION, REPORT, DENIED, QUOTED = "OILTPNRDQ"
-TAGS = OTHER + INSULT + LIKENESS + THREAT + PERSON + NEGATION + REPORT + DENIED + QUOTED
+#: Tags: other word, insult, word that starts like one, threat, person spoken of and to, negation, reporting verb; then denied and quoted abuse.
+TAGS = "OILTPYNRDQ"
+OTHER, INSULT, LIKENESS, THREAT, PERSON, YOU, NEGATION, REPORT, DENIED, QUOTED = TAGS
 ABUSE = (INSULT, LIKENESS, THREAT)
 
 LEXICON = {
     INSULT: "idiot idiots moron morons imbecile stupid scum loser losers pathetic worthless disgusting trash vermin bastard",
     THREAT: "kill murder strangle stab shoot hurt destroy burn",
-    PERSON: "you your yours yourself he him his she her they them their",
-    NEGATION: "not never no isn't aren't wasn't don't nobody",
+    PERSON: "he him his she her they them their",
+    YOU: "you your yours yourself",
+    NEGATION: "not never no nobody",
     REPORT: "said says wrote writes quoted quotes claimed reported reportedly alleged",
 }
 
-WORD_OR_END = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;:\n]+")
+#: Apostrophes part words, as in l'idiot and idiot's, but for n't, which is a negation.
+WORD_OR_END = re.compile(r"[^\W\d_]+(?:['’]t\b)?|[.!?;:\n]+")
 #: Tags of one clause; text without marks is cut, so that its length counts too.
 CLAUSE = re.compile(r"[^.]{1,40}")
 #: Weight that chance gives a clause at most, and what each e-fold of SHORT clauses adds to the weight asked for.
 CHANCE, GROWTH, SHORT = 0.03, 0.3, 10
+#: So many words of abuse before the person they are aimed at count in full.
+BEFORE_PERSON = 5
 STEM = 4
 LEARNING_TASKS = 32
 
@@ -87,28 +92,53 @@ class Transducer:
 def negation(scope: int = 2) -> Transducer:
     """Marks abuse within `scope` words after a negation as denied."""
     arcs = {(s, NEGATION): (NEGATION, 0.0, scope) for s in range(scope + 1)}
-    arcs |= {(s, tag): (DENIED, 0.0, s - 1) for s in range(1, scope + 1) for tag in ABUSE}
+    arcs |= {(s, tag): (DENIED, 0.1, s - 1) for s in range(1, scope + 1) for tag in ABUSE}
     return Transducer(arcs, {s: s - 1 for s in range(1, scope + 1)})
 
 
 def reported_speech() -> Transducer:
     """Marks abuse after a reporting verb of the same clause as quoted."""
-    return Transducer({(0, REPORT): (REPORT, 0.0, 1)} | {(1, tag): (QUOTED, 0.0, 1) for tag in ABUSE})
+    return Transducer({(0, REPORT): (REPORT, 0.0, 1)} | {(1, tag): (QUOTED, 0.4, 1) for tag in ABUSE})
 
 
-def clause_weights() -> Transducer:
-    """Weighs abuse; a threat counts in full only with a person in its clause, a likeness half as much as an insult."""
-    plain, person, abuse = 0, 1, 2
+def target() -> Transducer:
+    """Finds whom a clause is about: the person spoken to if there is one, else one spoken of. Further persons become other words."""
+    nobody, somebody, you = range(3)
     return Transducer({
-        (plain, INSULT): (INSULT, 1.0, abuse), (plain, THREAT): (THREAT, 0.2, abuse), (plain, PERSON): (PERSON, 0.0, person),
-        (person, INSULT): (INSULT, 1.2, person), (person, THREAT): (THREAT, 1.0, person),
-        (abuse, INSULT): (INSULT, 1.0, abuse), (abuse, THREAT): (THREAT, 0.2, abuse), (abuse, PERSON): (PERSON, 0.2, person),
-        (plain, LIKENESS): (LIKENESS, 0.5, abuse), (person, LIKENESS): (LIKENESS, 0.6, person), (abuse, LIKENESS): (LIKENESS, 0.5, abuse),
-        **{(s, DENIED): (DENIED, 0.1, s) for s in (plain, person, abuse)},
-        **{(s, QUOTED): (QUOTED, 0.4, s) for s in (plain, person, abuse)},
+        (nobody, PERSON): (PERSON, 0.0, somebody), (nobody, YOU): (YOU, 0.0, you),
+        (somebody, PERSON): (OTHER, 0.0, somebody), (somebody, YOU): (YOU, 0.0, you),
+        (you, PERSON): (OTHER, 0.0, you), (you, YOU): (OTHER, 0.0, you),
     })
 
 
+def aimed(abuse: str, alone: float, at_person: float, at_you: float) -> Transducer:
+    """Weighs each word of `abuse` by the target of its clause, whichever comes first."""
+    weights, arcs = (alone, at_person, at_you), {}
+    for level, weight in enumerate(weights):
+        for before in range(BEFORE_PERSON + 1):
+            state = level * (BEFORE_PERSON + 1) + before
+            arcs[state, abuse] = (abuse, weight, state + (before < BEFORE_PERSON))
+            for higher, tag in ((1, PERSON), (2, YOU)):
+                if higher > level:
+                    arcs[state, tag] = (tag, before * (weights[higher] - weight), higher * (BEFORE_PERSON + 1) + before)
+    return Transducer(arcs)
+
+
+def insult() -> Transducer:
+    """Weighs insults, and words that start like one half as much."""
+    return aimed(INSULT, 1.0, 1.2, 1.4).compose(aimed(LIKENESS, 0.5, 0.6, 0.7))
+
+
+def threat() -> Transducer:
+    """Weighs threats, which mean little without a person."""
+    return aimed(THREAT, 0.2, 1.0, 1.4)
+
+
+def grammar() -> Transducer:
+    """The machine that weighs a clause."""
+    return negation().compose(reported_speech()).compose(target()).compose(insult()).compose(threat())
+
+
 def heaviest_passage(weights: Iterable[float]) -> float:
     """The largest sum of neighbouring clauses' weights, less CHANCE for each clause after the first."""
     most = passage = 0.0
@@ -170,10 +200,14 @@ def toxicity_score(text: Column, insults: set[str] = frozenset(), stems: set[str
         tags = {word: tag for tag, words in LEXICON.items() for word in words.split()}
         tags = {word: INSULT for word in insults} | tags
         ends = {stem: LIKENESS for stem in stems if stem not in tags}
-        machine = negation().compose(reported_speech()).compose(clause_weights())
+        machine = grammar()
 
         def tag(word: str) -> str:
-            return "." if not word[0].isalpha() else tags.get(word) or (ends.get(word[:STEM], OTHER) if len(word) > STEM else OTHER)
+            if not word[0].isalpha():
+                return "."
+            if word[-2:] in ("'t", "’t"):
+                return NEGATION
+            return tags.get(word) or (ends.get(word[:STEM], OTHER) if len(word) > STEM else OTHER)
 
         def score(value: str | None) -> float:
             found = "".join(map(tag, WORD_OR_END.findall(value.lower()))) if value else ""

@@ -1,3 +1,4 @@
+import math
 import re
 from collections import Counter
 
@@ -40,11 +41,26 @@ def test_clauses_weigh_more_than_words(spark):
         "the critic said idiot": False,
         "the trash was taken out": False,
         "i will hurt you, you pathetic loser": True,
+        "I will kill you.": True,
+        "You are an idiot.": True,
+        "You aren't an idiot. You aren’t a moron.": False,
+        "You and l'idiot": True,
+        "You idiot's friend": True,
     }
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", toxicity.toxicity_score(F.col("text")).alias("s")).collect()
     assert {row["text"]: row["s"] >= 0.5 for row in rows} == texts
 
 
+def test_abuse_weighs_the_same_before_and_after_its_target():
+    machine = toxicity.grammar()
+    for abuse in toxicity.ABUSE:
+        for person in toxicity.PERSON + toxicity.YOU:
+            tags = abuse * 3 + "O" + person * 2
+            assert math.isclose(machine.weigh(tags), machine.weigh(tags[::-1]))
+            assert machine.weigh(tags) > machine.weigh(abuse * 3)
+    assert math.isclose(machine.weigh("TPY"), machine.weigh("YT"))
+
+
 def test_chance_matches_do_not_make_a_long_text_toxic(spark):
     clean = "We walked along the river and had lunch there. " * 300  # all texts are made up for the test
     passage = "You are an idiot. What a pathetic loser you are. You stupid moron. "
@@ -76,7 +92,7 @@ def test_composition_equals_running_one_machine_after_the_other():
     both, rng = first.compose(second), np.random.default_rng(1)
     for _ in range(200):
         a = b = c = 0
-        for tag in rng.choice(list("OITPNR"), 12):
+        for tag in rng.choice(list("OITPYNR"), 12):
             middle, _, a = first.step(a, tag)
             written, _, b = second.step(b, middle)
             out, _, c = both.step(c, tag)
@@ -129,3 +145,16 @@ def test_verdicts_without_a_rule_depend_on_the_url_not_on_its_domain(spark):
     pages = spark.createDataFrame([(i, url) for i, (url, _) in enumerate(found + copies)], "page_id long, url string")
     rows = urls.filter_urls(pages, jobs.URL_RULES, fit_rows=200).orderBy("page_id").collect()
     assert [row["verdict"] for row in rows] == [verdict for _, verdict in found + copies]
+
+
+def test_trees_find_hosts_whose_word_is_not_listed(spark, monkeypatch):
+    """Without `casino` in the list its hosts are blocked still, and lakes under the same suffix are not."""
+    monkeypatch.setattr(urls, "UNWANTED", [word for word in urls.UNWANTED if word != "casino"])
+    found = []  # made up for the test
+    for end in ("com", "org"):
+        found += [(f"https://{lake}{i}.site.{end}/en/{i}", "allow") for i in range(100) for lake in ("lake", "north", "riverside")]
+        found += [(f"https://top-{word}-{i}.site.{end}/en/{i}", "block") for i in range(10) for word in ("bets", "poker", "lottery", "jackpot", "gambling")]
+        found += [(f"https://top-casino-7.site.{end}/en/{i}", "block") for i in range(50)]
+    pages = spark.createDataFrame([(i, url) for i, (url, _) in enumerate(found)], "page_id long, url string")
+    rows = urls.filter_urls(pages, jobs.URL_RULES).orderBy("page_id").collect()
+    assert [row["verdict"] for row in rows] == [verdict for _, verdict in found]
