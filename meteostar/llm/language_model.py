@@ -8,6 +8,7 @@ proportion to their counts, so its scores are log probabilities of real texts.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,10 @@ from meteostar.sources.tables import materialize
 SYMBOLS = 1024
 #: So many of the most frequent tokens have their counts sent to every task.
 FREQUENT = 1 << 16
+#: Tokens whose place a task remembers, so that most are hashed once.
+REMEMBERED = 1 << 20
+#: The network learns in one task for so many tokens, and in LEARNING_TASKS at least.
+TASK_TOKENS, LEARNING_TASKS = 1 << 26, 16
 #: A text's end is a token too; no word is empty.
 END = b""
 
@@ -59,11 +64,6 @@ class Vocabulary:
     total: int
     distinct: int
 
-    @property
-    def symbols(self) -> dict[int, int]:
-        """The network's symbol of each token it knows, from 1 on."""
-        return {token: i + 1 for i, token in enumerate(list(self.frequent)[: SYMBOLS - 1])}
-
     def symbol_counts(self) -> np.ndarray:
         known = list(self.frequent.values())[: SYMBOLS - 1]
         return np.array([self.total - sum(known) + 1, *known] + [0] * (SYMBOLS - 1 - len(known)))
@@ -73,34 +73,64 @@ class Vocabulary:
         return self.total + self.distinct + 1 - sum(n + 1 for n in list(self.frequent.values())[: SYMBOLS - 1])
 
 
-def fit_network(texts: DataFrame, vocabulary: Vocabulary, workers: int = 16) -> dict[str, np.ndarray]:
-    """Parameters fitted on all rows of (text), by `workers` tasks that each see a part of them.
+class Places(dict):
+    """The place of each token among the most frequent ones, from 0 on; -1 for any other."""
+
+    def __init__(self, frequent: Iterable[int]):
+        self.of_id = {token: place for place, token in enumerate(frequent)}
+
+    def __missing__(self, token: bytes) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        place = self[token] = self.of_id.get(token_id(token), -1)
+        return place
+
+    def find(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+
+def symbols(places: np.ndarray) -> np.ndarray:
+    """The network's symbols: 0 for the rest, then one for each of the first places."""
+    return np.where(places < SYMBOLS - 1, places + 1, 0)
+
+
+def fit_network(texts: DataFrame, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
+    """Parameters fitted on all rows of (text), by tasks that each see a part of them.
 
     Every task starts from the same parameters, which give the token counts
     back. The result is the mean of the tasks' parameters, weighted by tokens
     seen. Texts are dealt out by row, so copies of one are spread as well, and
     as symbol numbers, which are shorter. Without rows the start is kept.
     """
-    start, symbols = recurrent.initial_parameters(vocabulary.symbol_counts()), vocabulary.symbols
+    start = recurrent.initial_parameters(vocabulary.symbol_counts())
+    known = list(vocabulary.frequent)[: SYMBOLS - 1]
+    workers = max(LEARNING_TASKS, vocabulary.total // TASK_TOKENS)
 
     def batch_function():
+        places = Places(known)
+
         def numbers(text: str | None) -> bytes:
-            return np.array([symbols.get(token_id(t), 0) for t in tokens(text)], np.uint16).tobytes()
+            return symbols(places.find(tokens(text))).astype(np.uint16).tobytes()
 
         return lambda values: [pa.array(map(numbers, values), pa.binary())]
 
     def learn(batches):
         trainer = recurrent.Trainer(start)
         trainer.learn(np.frombuffer(text.as_buffer(), np.uint16).astype(np.int64) for batch in batches for text in batch.column(0))
-        flat = np.concatenate([value.ravel() for value in trainer.p.values()])
-        yield pa.RecordBatch.from_arrays([pa.array([trainer.seen], pa.int64()), pa.array([flat.tobytes()])], ["seen", "flat"])
+        if trainer.seen:
+            flat = np.concatenate([value.ravel() for value in trainer.p.values()]).astype(float)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(len(flat))), pa.array(flat * trainer.seen), pa.array(np.full(len(flat), trainer.seen))],
+                ["place", "value", "seen"],
+            )
 
     numbered = texts.select(text_udf("symbols binary", batch_function)(F.col("text"))["symbols"].alias("symbols"), F.monotonically_increasing_id().alias("row"))
-    parts = numbered.repartition(workers, "row").select("symbols").mapInArrow(learn, "seen long, flat binary")
-    rows = parts.where("seen > 0").collect()  # one for each worker
-    if not rows:
+    parts = numbered.repartition(workers, "row").select("symbols").mapInArrow(learn, "place long, value double, seen long")
+    # As many rows as the network has parameters, however many tasks there are.
+    means = parts.groupBy("place").agg((F.sum("value") / F.sum("seen")).alias("mean")).toPandas().sort_values("place")
+    if means.empty:
         return start
-    flat = np.average([np.frombuffer(row["flat"], np.float32) for row in rows], axis=0, weights=[row["seen"] for row in rows])
+    flat = means["mean"].to_numpy()
     ends = np.cumsum([value.size for value in start.values()])[:-1]
     return {name: part.reshape(start[name].shape).astype(np.float32) for name, part in zip(start, np.split(flat, ends), strict=True)}
 
@@ -124,22 +154,21 @@ def score_documents(documents: DataFrame, learn: str) -> DataFrame:
 
     def batch_function():
         own, p = shared.value
-        symbols, frequent = own.symbols, own.frequent
-        logs = {token: float(np.log10(n + 1)) for token, n in frequent.items()}
+        places = Places(own.frequent)
+        # The last place is -1, which stands for tokens that are not frequent.
+        logs = np.log10(np.array([*own.frequent.values(), 0]) + 1.0)
 
         def score(texts: list) -> list[pa.Array]:
-            ids = [list(map(token_id, tokens(t))) for t in texts]
-            numbers = [np.array([symbols.get(t, 0) for t in own_ids]) for own_ids in ids]
-            rare = [[t for t in own_ids if t not in logs] for own_ids in ids]
-            base = [sum(logs[t] for t in own_ids if t in logs) for own_ids in ids]
-            rest = [sum(logs[t] for t in own_ids if t in logs and t not in symbols) for own_ids in ids]
+            words = [tokens(t) for t in texts]
+            found = [places.find(w) for w in words]
+            numbers = [symbols(at) for at in found]
             return [
-                pa.array(map(len, ids), pa.int64()),
-                pa.array(base, pa.float64()),
-                pa.array(rest, pa.float64()),
+                pa.array(map(len, words), pa.int64()),
+                pa.array([logs[at].sum() for at in found], pa.float64()),
+                pa.array([logs[at[n == 0]].sum() for at, n in zip(found, numbers, strict=True)], pa.float64()),
                 pa.array([int((n == 0).sum()) for n in numbers], pa.int64()),
                 pa.array(recurrent.log_likelihood(p, numbers) / np.log(10)),
-                pa.array(rare, pa.list_(pa.int64())),
+                pa.array([[token_id(w[i]) for i in np.flatnonzero(at < 0)] for w, at in zip(words, found, strict=True)], pa.list_(pa.int64())),
             ]
 
         return score

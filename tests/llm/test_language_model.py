@@ -5,8 +5,8 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from meteostar.llm import recurrent
-from meteostar.llm.language_model import score_documents
+from meteostar.llm import jobs, recurrent
+from meteostar.llm.language_model import Places, score_documents, token_id
 
 
 def test_scores_by_counts(spark, odd_documents):
@@ -95,3 +95,16 @@ def test_lanes_hold_each_symbol_once_and_after_the_one_before():
             own += wanted[real].tolist()
         before = now
     assert read == [text.tolist() for text in texts]
+
+
+def test_held_out_texts_are_likelier_than_by_counts(spark, sf001):
+    scored = jobs.language_model_scores(spark, sf001).where("held_out")
+    score, base, n = scored.agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert score > base + 0.05 * n
+
+
+def test_places_stay_right_when_the_memory_is_full(monkeypatch):
+    monkeypatch.setattr("meteostar.llm.language_model.REMEMBERED", 3)
+    places = Places([token_id(b"b"), token_id(b"a")])
+    assert places.find([b"a", b"b", b"c", b"d", b"a", b"e", b"", b"b"]).tolist() == [1, 0, -1, -1, 1, -1, -1, 0]
+    assert len(places) <= 3
