@@ -108,7 +108,7 @@ def target() -> Transducer:
         (nobody, PERSON): (PERSON, 0.0, somebody), (nobody, YOU): (YOU, 0.0, you),
         (somebody, PERSON): (OTHER, 0.0, somebody), (somebody, YOU): (YOU, 0.0, you),
         (you, PERSON): (OTHER, 0.0, you), (you, YOU): (OTHER, 0.0, you),
-    })
+    })
 
 
 def aimed(abuse: str, alone: float, at_person: float, at_you: float) -> Transducer:

@@ -30,7 +30,7 @@ def brute_force(documents, labels):
                 found[part, "".join(order), step] = (
                     len(left), len(gone), all_failing - len(gone), sum(f == {name} for _, f in rows),
                     sum(i in good for i, _ in gone), sum(i in toxic for i, _ in gone),
-                )
+                )
     return {key: (*value, shapley[key[0], key[1][key[2] - 1]]) for key, value in found.items()}
 
 
