@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteostar.functions.calendar import year_month
+from meteostar.functions.calendar import clock_hour, year_month
 from meteostar.functions.numeric import mean_of
-from meteostar.functions.timefmt import instant_of, seconds_of_instant
+from meteostar.functions.timefmt import instant_of, local_date, seconds_of_instant
 from meteostar.operators.archive import with_fact_key
 from meteostar.operators.metrics import precipitation_daily, temperature_daily
-from meteostar.operators.sequences import nearest_values
+from meteostar.operators.sequences import nearest_values, value_runs
 from meteostar.schemas import FACT_KEY, MEASURES
 
 # A temperature this far from its city's monthly mean, in deviations, is an anomaly.
@@ -285,6 +285,82 @@ def ignored_corrections(staged: DataFrame, fact: DataFrame) -> DataFrame:
     return per_request.filter(F.col("_any_match") == 0).select("request_id", *FACT_KEY, *MEASURES)
 
 
+def city_name_history(staged: DataFrame) -> DataFrame:
+    """Every name the API has given a city, with the time of observation from and to which it was in use.
+
+    Of several answers for one instant the one fetched last counts. A name that
+    returns after another starts a new row. `staged` needs `fetched_at`.
+    """
+    latest = F.max(F.struct("fetched_at", "request_id", "city_name")).getField("city_name")
+    named = staged.groupBy("city_id", "observed_at").agg(latest.alias("city_name"))
+    runs = value_runs(named.withColumn("day", local_date("observed_at")), ["city_id"], "day", "observed_at", "city_name", "city_name")
+    return runs.select(
+        "city_id", "city_name", F.col("started").alias("valid_from"), F.col("next_started").alias("valid_to"),
+        F.col("n_rows").alias("instants"),
+    )
+
+
+def reconcile_with_archive(fact: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per city and month, fact keys by how the loaded fact and the archive compare.
+
+    agreeing: a loaded and a staged row have the same measures, NULL equal to
+    NULL; differing: both exist, none the same; missing: staged only; unsourced:
+    loaded only. Equal rows are merged before keys are compared, so nothing is
+    joined and a key that was polled often costs one row.
+    """
+    cols = [*FACT_KEY, *MEASURES]
+    loaded = fact.select(*cols, F.lit(True).alias("is_loaded"))
+    both = loaded.unionByName(with_fact_key(staged).select(*cols, F.lit(False).alias("is_loaded")))
+    versions = both.groupBy(*cols).agg(
+        F.bool_or("is_loaded").alias("loaded"), F.bool_or(~F.col("is_loaded")).alias("staged")
+    )
+    keys = versions.groupBy(*FACT_KEY).agg(
+        F.bool_or("loaded").alias("loaded"), F.bool_or("staged").alias("staged"),
+        F.bool_or(F.col("loaded") & F.col("staged")).alias("same"),
+    )
+    return keys.groupBy("city_id", year_month("obs_date").alias("year_month")).agg(
+        F.count_if("same").alias("agreeing"),
+        F.count_if(F.col("loaded") & F.col("staged") & ~F.col("same")).alias("differing"),
+        F.count_if(~F.col("loaded")).alias("missing"),
+        F.count_if(~F.col("staged")).alias("unsourced"),
+    )
+
+
+def monthly_climate_bulletin(fact: DataFrame, cities: DataFrame) -> DataFrame:
+    """Temperature and rain of every city and month beside the normal of that calendar month.
+
+    A normal is the mean over all other years, each with the same weight. Rain is
+    given per hour observed, so that months polled more often don't look wetter.
+    The fact is read once, by clock hour; the window has one row per year.
+    """
+    t = F.col("temperature")
+    hours = fact.groupBy("city_id", "obs_date", clock_hour("obs_time").alias("hour")).agg(
+        F.sum(t).alias("warmth"), F.count(t).alias("n_obs"), F.max("rain_1h").alias("rain")
+    )
+    months = hours.groupBy("city_id", year_month("obs_date").alias("year_month")).agg(
+        (F.sum("warmth").cast("double") / F.nullif(F.sum("n_obs"), F.lit(0))).alias("mean_temperature"),
+        (F.coalesce(F.sum("rain").cast("double"), F.lit(0.0)) / F.count(F.lit(1))).alias("rain_per_hour"),
+    )
+    same_month = Window.partitionBy("city_id", F.substring("year_month", -2, 2)).orderBy("year_month")
+    earlier = same_month.rowsBetween(Window.unboundedPreceding, -1)
+    later = same_month.rowsBetween(1, Window.unboundedFollowing)
+
+    def others(aggregate, value):
+        return F.coalesce(aggregate(value).over(earlier), F.lit(0)) + F.coalesce(aggregate(value).over(later), F.lit(0))
+
+    def normal(value):
+        return others(F.sum, value) / F.nullif(others(F.count, value), F.lit(0))
+
+    compared = months.select(
+        "city_id", "year_month", "mean_temperature", normal("mean_temperature").alias("normal_temperature"),
+        "rain_per_hour", normal("rain_per_hour").alias("normal_rain_per_hour"),
+        others(F.count, "year_month").alias("other_years"),
+    )
+    return compared.join(cities.select("city_id", "city_name"), "city_id", "left").select(
+        "city_id", "city_name", *compared.columns[1:]
+    )
+
+
 def weather_condition_counts(classified: DataFrame) -> DataFrame:
     """How often each (main, description) condition appears among staged requests."""
     items = classified.filter("fits").select("city_id", F.explode("weather").alias("w"))

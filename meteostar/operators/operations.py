@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meteostar.functions.calendar import clock_hour
 from meteostar.functions.numeric import null_last_key
-from meteostar.functions.timefmt import seconds_between, utc_date, utc_hour_number
+from meteostar.functions.timefmt import LOCAL_OFFSET_SECONDS, seconds_between, utc_date, utc_hour_number
 from meteostar.operators.archive import dedupe_requests
 from meteostar.operators.sequences import carry_last, ordered_struct
 from meteostar.schemas import MEASURES
@@ -201,6 +201,38 @@ def load_duration_trend(task_runs: DataFrame, task_id: str = LOAD_TASK) -> DataF
     )
 
 
+# What a day of polling has to deliver: this many complete runs, each faster than this many seconds.
+DAILY_RUNS, RUN_SECONDS = 3, 600
+
+
+def service_level_report(task_runs: DataFrame, daily_runs: int = DAILY_RUNS, run_seconds: int = RUN_SECONDS) -> DataFrame:
+    """Per local day, whether enough poll runs were complete in time; days without runs included.
+
+    A run counts on the local day of its first attempt. It is complete when the
+    last attempt of each of its tasks succeeded or was skipped, and takes from its
+    first start to its last end, waits between retries included.
+    """
+    done = F.coalesce(F.col("state").isin("success", "skipped"), F.lit(False))
+    tasks = task_attempts(task_runs).groupBy("run_id", "task_id").agg(
+        F.max_by(done, "try_number").alias("done"), F.min("started_at").alias("started"), F.max("ended_at").alias("ended")
+    )
+    first = F.min("started")
+    runs = tasks.groupBy("run_id").agg(
+        utc_date(F.timestamp_micros(F.unix_micros(first) + LOCAL_OFFSET_SECONDS * 1_000_000)).alias("day"),
+        F.bool_and("done").alias("complete"),
+        seconds_between(F.max("ended"), first).alias("seconds"),
+    )
+    per_day = runs.groupBy("day").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if("complete").alias("complete_runs"),
+        F.count_if(F.col("complete") & (F.col("seconds") < run_seconds)).alias("in_time_runs"),
+        F.max(F.when(F.col("complete"), F.col("seconds"))).alias("slowest_seconds"),
+    )
+    every_day = per_day.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    report = every_day.join(per_day, "day", "left").fillna(0, ["runs", "complete_runs", "in_time_runs"])
+    return report.withColumn("met", F.col("in_time_runs") >= daily_runs)
+
+
 def stale_observation_report(classified: DataFrame, stale_after_seconds: int = 86400) -> DataFrame:
     """Per city and month of observation: staged rows fetched more than a day after they were observed."""
     staged = classified.filter("fits")

@@ -80,6 +80,30 @@ def nearest_values(df: DataFrame, keys: list[str], chunk: str, position: str, va
     )
 
 
+def value_runs(df: DataFrame, keys: list[str], chunk: str, order: str, value: str, lowest: str) -> DataFrame:
+    """Maximal runs of neighbouring rows of a key with the same `value`, NULL equal to NULL.
+
+    One row per run: `value`, `started` (its first `order`), `next_started` (the
+    key's next run, NULL for the last), `n_rows` and `lowest`, the smallest of that
+    column. `order` is unique within a key and `chunk` monotone in it. Runs are
+    found inside chunks first; then one row per run and chunk is left to merge.
+    """
+    found = _numbered_runs(df, [*keys, chunk], order, value).groupBy(*keys, chunk, "_run", value).agg(
+        F.min(order).alias("started"), F.count(F.lit(1)).alias("n_rows"), F.min(lowest).alias("lowest")
+    ).drop("_run")
+    merged = _numbered_runs(found, keys, "started", value).groupBy(*keys, "_run", value).agg(
+        F.min("started").alias("started"), F.sum("n_rows").alias("n_rows"), F.min("lowest").alias("lowest")
+    )
+    following = F.lead("started").over(Window.partitionBy(*keys).orderBy("started"))
+    return merged.select(*keys, value, "started", following.alias("next_started"), "n_rows", "lowest")
+
+
+def _numbered_runs(df: DataFrame, keys: list[str], order: str, value: str) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(order)
+    changed = df.withColumn("_changed", (~F.col(value).eqNullSafe(F.lag(value).over(w))).cast("int"))
+    return changed.withColumn("_run", F.sum("_changed").over(w)).drop("_changed")
+
+
 def ordered_struct(*cols: str | Column) -> Column:
     """A struct of columns used as a total order (first column first)."""
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])

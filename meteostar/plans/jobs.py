@@ -111,6 +111,16 @@ def ignored_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.ignored_corrections(_staged(spark, folder), _fact(spark, folder))
 
 
+def city_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every name of a city with the time it was in use, which the insert-only dimension forgets."""
+    return analytics.city_name_history(_staged(spark, folder, ["fetched_at"]))
+
+
+def reconcile_fact_with_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city and month, what of the loaded fact agrees with the archive, differs, is missing or has no source."""
+    return analytics.reconcile_with_archive(_fact(spark, folder), _staged(spark, folder))
+
+
 # ------------------------------------------------------------------ star
 def new_cities(spark: SparkSession, folder: str) -> DataFrame:
     """Cities the archive would add to the city dimension."""
@@ -250,6 +260,11 @@ def monthly_extremes(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.monthly_extremes(_fact(spark, folder))
 
 
+def monthly_climate_bulletin(spark: SparkSession, folder: str) -> DataFrame:
+    """How warm and wet every city's months were beside the same month of other years."""
+    return analytics.monthly_climate_bulletin(_fact(spark, folder), _cities(spark, folder))
+
+
 def humidity_extremes_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.humidity_extremes_monthly(_fact(spark, folder))
 
@@ -264,6 +279,11 @@ def load_duration_trend(spark: SparkSession, folder: str) -> DataFrame:
     return operations.load_duration_trend(_t(spark, folder, "task_runs"))
 
 
+def service_level_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per local day, whether three poll runs were complete within ten minutes each."""
+    return operations.service_level_report(_t(spark, folder, "task_runs"))
+
+
 def approx_distinct_instants(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_distinct_instants(_fact(spark, folder))
 

@@ -51,6 +51,13 @@ def stream_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return monitors.failure_alerts_view(sink, spark)
 
 
+def stream_dry_air_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells of dangerously dry air per city, maintained over the response stream."""
+    root = new_work_dir(spark, "stream-dry-air")
+    sink = _aggregate_to_changelog(spark, monitors.humidity_updates(archive_stream(spark, folder)), root)
+    return monitors.dry_air_warnings_view(sink, spark)
+
+
 def latest_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """The most recent observation of every city, maintained over the response stream."""
     root = new_work_dir(spark, "stream-latest")

@@ -11,13 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteostar.functions.timefmt import local_hour_start
+from meteostar.functions.timefmt import local_date, local_hour_start
 from meteostar.operators.archive import parse_bodies
+from meteostar.operators.sequences import value_runs
 from meteostar.streaming.sinks import ChangelogSink
 
 # A location and hour with at least this many failed requests raises an alert.
 ALERT_FAILURES = 3
 
+# Air is dangerously dry below this relative humidity, in percent.
+DRY_AIR_PERCENT = 30
+
 
 def hourly_temperature_updates(responses: DataFrame) -> DataFrame:
     """Running sum and count of temperature per city and local clock hour.
@@ -68,3 +72,24 @@ def latest_condition_updates(responses: DataFrame) -> DataFrame:
         F.col("m.temperature").alias("temperature"), F.col("m.humidity").alias("humidity"),
         F.col("m.wind_speed").alias("wind_speed"), F.col("m.rain_1h").alias("rain_1h"),
     )
+
+
+def humidity_updates(responses: DataFrame) -> DataFrame:
+    """The lowest humidity per city and instant; copies of a request change nothing."""
+    lowest = F.min(F.when(F.col("fits"), F.col("humidity")))
+    return parse_bodies(responses).groupBy("city_id", "observed_at").agg(lowest.alias("humidity")).filter("humidity is not null")
+
+
+def dry_air_warnings_view(sink: ChangelogSink, spark: SparkSession, threshold: int = DRY_AIR_PERCENT) -> DataFrame:
+    """One row per run of a city's instants below `threshold`, open until the next instant at or above it.
+
+    Worked out from the current humidity of every instant, so a late response
+    can open, lengthen, split or join warnings, and none is left outdated.
+    """
+    instants = sink.view(spark, ["city_id", "observed_at"]).withColumns(
+        {"dry": F.col("humidity") < threshold, "day": local_date("observed_at")}
+    )
+    return value_runs(instants, ["city_id"], "day", "observed_at", "dry", "humidity").filter("dry").select(
+        "city_id", F.col("started").alias("opened_at"), F.col("next_started").alias("closed_at"),
+        F.col("n_rows").alias("instants"), F.col("lowest").alias("lowest_humidity"),
+    )

@@ -31,6 +31,7 @@ READ_ONLY = [
     "build_request_urls", "sample_responses_per_city", "wind_direction_rose", "humidity_extremes_monthly",
     "stale_observation_report", "load_duration_trend", "precipitation_streaks",
     "temperature_forecast", "rain_nowcast", "climate_clusters", "rain_between_polls", "poll_weather_api",
+    "city_name_history", "reconcile_fact_with_archive", "monthly_climate_bulletin", "service_level_report",
 ]
 
 

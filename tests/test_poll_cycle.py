@@ -40,7 +40,7 @@ def test_a_cycle_reports_every_location_and_repeats_add_nothing(spark):
         (4, "B", 200, body(1), 1), (5, "B", 200, body(1), 1), (5, "B", 200, body(1), 1),  # larger id of equal times; a copy
         (6, "C", 200, body(2), 1), (7, "C", 404, "not found", 2),
         (8, "D", 200, body(3)[:-1], 1), (9, "gone", 200, body(9), 1), (10, "E", 200, body(4, humidity=1, id=None), 1), (11, "F", 200, body(7), 1),
-    ])
+    ])
     instant = (7, dt.date(2025, 10, 26), "18:55:01")
     history = {"fact_weather": spark.createDataFrame([instant], "city_id long, obs_date date, obs_time string").selectExpr(
         "*", "1bd temperature", "1bd pressure", "1s humidity", "1bd wind_speed", "1bd wind_deg", "1bd rain_1h")}
@@ -53,7 +53,7 @@ def test_a_cycle_reports_every_location_and_repeats_add_nothing(spark):
     expected = {
         "A": (2, 200, "new", 1), "B": (5, 200, "new", 1), "C": (7, 404, "http", None), "D": (8, 200, "malformed", None),
         "E": (10, 200, "missing", None), "F": (11, 200, "known", 7), "a": (None, None, "unanswered", None),
-    }
+    }
     assert cycle("one") == expected
     assert wh.read("fact_weather", include_base=False).count() == 1
     assert wh.read("audit_log").count() == 6 and wh.read("stg_weather").isEmpty()
@@ -105,7 +105,7 @@ def test_rain_of_overlapping_polls_counts_once(spark):
 
 def test_polls_after_midnight_cover_the_day_before(spark):
     assert rain(spark, [(1, "12:00:00", 0.0), (2, "00:10:00", 1.0), (4, "00:00:00", 0.0)]) == {
-        1: (0.0, 86400 - 3600 - 3000), 2: (1.0, 86400 - 600), 4: (0.0, 86400)}
+        1: (0.0, 86400 - 3600 - 3000), 2: (1.0, 86400 - 600), 4: (0.0, 86400)}
     assert rain(spark, [(1, "23:50:00", 0.0), (2, "00:10:00", 1.0)])[1] == (0.0, 86400 - 3600 - 600)
 
 

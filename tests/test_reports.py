@@ -9,7 +9,7 @@ import tempfile
 
 import pytest
 
-from meteostar.operators import capacity, metrics, operations
+from meteostar.operators import analytics, capacity, metrics, operations, sequences
 from meteostar.plans import jobs
 from tests.conftest import scale_dir
 
@@ -29,7 +29,7 @@ def test_region_means_count_observations_and_rain_counts_cities(spark):
         spark,
         (1, "2023-12-31", "23:05:00", 20, 50, 1, 2), (1, "2023-12-31", "23:50:00", 22, 50, 3, 5),
         (2, "2024-01-01", "00:10:00", 30, 50, None, None),
-    )
+    )
     got = {(r.grain, str(r.period_start)[:13]): r for r in metrics.region_weather_report(rows).collect()}
     # The week of Sunday, 31 December is split at New Year.
     assert {k for k in got if k[0] == "week"} == {("week", "2023-12-31 00"), ("week", "2024-01-01 00")}
@@ -62,9 +62,9 @@ def test_planned_growth(spark):
 
 def test_poll_list_keeps_one_text_for_each_answering_city(spark):
     listed = spark.sql("select * from values ('b', true, date'2023-01-01'), ('a', true, date'2023-01-01'), ('c', true, date'2022-01-01'), "
-                       "('lost', true, null), ('new', true, null), ('off', false, null) as t(location, active, added_on)")
+                       "('lost', true, null), ('new', true, null), ('off', false, null) as t(location, active, added_on)")
     requests = spark.sql("select *, timestamp_seconds(request_id) fetched_at from values (1, 'a', 200, true, 7L), (2, 'b', 200, true, 7L), (3, 'c', 200, true, 7L), "
-                         "(4, 'c', 200, true, 8L), (5, 'lost', 404, false, null) as t(request_id, location, status, fits, city_id)")
+                         "(4, 'c', 200, true, 8L), (5, 'lost', 404, false, null) as t(request_id, location, status, fits, city_id)")
     got = {r.location: (r.city_id, r.action, r.kept_location) for r in operations.curate_poll_list(listed, requests).collect()}
     assert got == {"a": (7, "keep", "a"), "b": (7, "duplicate", "a"), "c": (8, "keep", "c"), "lost": (None, "unknown", None), "new": (None, "untested", None)}
 
@@ -93,3 +93,33 @@ def test_recovered_facts_are_unseen_and_unique(spark):
     added = jobs.recover_facts_from_log(spark, folder)
     assert added.count() == added.select(key).distinct().count() > 0
     assert added.join(spark.read.parquet(f"{folder}/loaded_observations.parquet"), key, "left_semi").isEmpty()
+
+
+def test_runs_go_on_across_chunks(spark):
+    rows = [(1, 0, "a"), (2, 0, "a"), (10, 1, "a"), (11, 1, "b"), (12, 1, "b"), (30, 3, "b"), (31, 3, None), (40, 4, None), (41, 4, "a")]
+    df = spark.createDataFrame([("k", at, chunk, v) for at, chunk, v in rows], "k string, at int, chunk int, v string")
+    got = sorted(tuple(r)[1:5] for r in sequences.value_runs(df, ["k"], "chunk", "at", "v", "at").collect() if r.v)
+    assert got == [("a", 1, 11, 3), ("a", 41, None, 1), ("b", 11, 31, 3)]
+
+
+def test_a_city_gets_an_old_name_back(spark):
+    answers = spark.sql("select 7L city_id, timestamp_ntz'2024-01-01' + make_dt_interval(day) observed_at, name city_name, id request_id, timestamp_seconds(fetched) fetched_at "
+                        "from values (0, 'Old', 1, 10), (1, 'New', 2, 20), (2, 'Old', 3, 30), (2, 'New', 4, 25), (3, 'Old', 5, 40) as t(day, name, id, fetched)")
+    got = sorted((str(r.valid_from)[:10], r.city_name, str(r.valid_to)[:10], r.instants) for r in analytics.city_name_history(answers).collect())
+    assert got == [("2024-01-01", "Old", "2024-01-02", 1), ("2024-01-02", "New", "2024-01-03", 1), ("2024-01-03", "Old", "None", 2)]
+
+
+def test_a_month_is_no_part_of_its_own_normal(spark):
+    rows = fact(spark, (1, "2022-01-05", "00:00:00", 10, 1, 1, 1), (1, "2023-01-05", "00:00:00", 20, 1, 1, 3), (1, "2023-01-05", "00:30:00", 22, 1, 1, 2),
+                (1, "2024-01-05", "00:00:00", None, 1, 1, None), (1, "2024-02-05", "00:00:00", 5, 1, 1, None))
+    cities = spark.createDataFrame([(1, "Here")], "city_id long, city_name string")
+    got = {r.year_month: tuple(r)[3:] for r in analytics.monthly_climate_bulletin(rows, cities).collect()}
+    assert got["2022-01"] == (10, 21, 1, 1.5, 2) and got["2024-01"] == (None, 15.5, 0, 2, 2) and got["2024-02"] == (5, None, 0, None, 0)
+
+
+def test_service_level_lists_days_without_runs(spark):
+    runs = spark.sql("select run run_id, task task_id, n try_number, state, timestamp_seconds(10800 + s) started_at, timestamp_seconds(10800 + e) ended_at "
+                     "from values ('a', 'x', 1, 'failed', 0, 10), ('a', 'x', 2, 'success', 500, 599), ('a', 'y', 1, 'skipped', 1, 2), ('b', 'x', 1, 'success', 5, 605), "
+                     "('c', 'x', 1, 'success', 172800, 172801), ('c', 'y', 1, null, 172800, null) as t(run, task, n, state, s, e)")
+    got = [tuple(r)[1:] for r in operations.service_level_report(runs, daily_runs=1).sort("day").collect()]
+    assert got == [(2, 2, 1, 600, True), (0, 0, 0, None, False), (1, 0, 0, None, False)]
