@@ -123,3 +123,43 @@ def test_service_level_lists_days_without_runs(spark):
                      "('c', 'x', 1, 'success', 172800, 172801), ('c', 'y', 1, null, 172800, null) as t(run, task, n, state, s, e)")
     got = [tuple(r)[1:] for r in operations.service_level_report(runs, daily_runs=1).sort("day").collect()]
     assert got == [(2, 2, 1, 600, True), (0, 0, 0, None, False), (1, 0, 0, None, False)]
+
+
+def test_hot_days_in_a_row_make_one_spell(spark):
+    days = [("01", 30), ("02", 34), ("03", 29), ("04", 31), ("06", 32)]
+    rows = fact(spark, *[(1, f"2024-01-{d}", "12:00:00", t, 1, 1, 0) for d, t in days], (1, "2024-01-02", "13:00:00", 10, 1, 1, 0))
+    got = sorted((str(r.start_date), str(r.end_date), r.days, r.peak_temperature) for r in analytics.heat_spell_islands(rows).collect())
+    assert got == [("2024-01-01", "2024-01-02", 2, 34), ("2024-01-04", "2024-01-04", 1, 31), ("2024-01-06", "2024-01-06", 1, 32)]
+
+
+def test_gaps_are_filled_in_proportion_to_time(spark):
+    rows = fact(spark, (1, "2024-01-01", "23:00:00", 10, 1, 1, 0), (1, "2024-01-01", "23:00:00", 12, 1, 1, 0), (1, "2024-01-02", "00:00:00", None, 1, 1, 0),
+                (1, "2024-01-02", "03:00:00", 19, 1, 1, 0), (1, "2024-01-02", "04:00:00", None, 1, 1, 0))
+    got = {r.obs_time: r.filled for r in analytics.fill_missing_temperature(rows).collect()}
+    assert got == {"00:00:00": pytest.approx(13), "04:00:00": None}
+
+
+def test_extremes_name_their_first_instant(spark):
+    rows = fact(spark, (1, "2024-01-02", "05:00:00", 9, 1, 1, 0), (1, "2024-01-01", "06:00:00", 9, 1, 1, 0), (1, "2024-01-03", "00:00:00", -1, 1, 1, 0), (1, "2024-01-03", "01:00:00", None, 1, 1, 0))
+    assert [tuple(map(str, r)) for r in analytics.monthly_extremes(rows).collect()] == [
+        ("1", "2024-01", "9.00", "2024-01-01 06:00:00", "-1.00", "2024-01-03 00:00:00")]
+
+
+def test_only_values_far_from_the_months_mean_are_anomalies(spark):
+    usual = [(1, "2024-01-01", f"{h:02}:00:00", 20 + h % 2, 1, 1, 0) for h in range(20)]
+    rows = fact(spark, *usual, (1, "2023-01-01", "00:00:00", 40, 1, 1, 0), (1, "2024-02-01", "00:00:00", 40, 1, 1, 0))
+    assert [(str(r.obs_date), r.z > 4) for r in analytics.temperature_anomalies(rows).collect()] == [("2023-01-01", True)]
+
+
+def test_outages_end_with_the_next_success(spark):
+    requests = spark.sql("select id request_id, 'b' batch_id, 'here' location, status, timestamp_seconds(s) fetched_at from values "
+                         "(1L, 500, 0), (1L, 500, 0), (2L, null, 4000), (3L, 200, 9000), (4L, 404, 9001), (5L, 200, 9001), (6L, 429, 99999) as t(id, status, s)")
+    got = sorted((r.first_request_id, r.failures, (r.end_at - r.start_at).seconds, r.recovered_at is None) for r in operations.outage_spans(requests).collect())
+    assert got == [(1, 2, 4000, False), (4, 1, 0, False), (6, 1, 0, True)]
+
+
+def test_the_last_attempt_decides_a_task(spark):
+    runs = spark.sql("select run run_id, 'load' task_id, n try_number, state from values ('a', 1, 'up_for_retry'), ('a', 1, 'up_for_retry'), ('a', 2, 'success'), "
+                     "('b', 1, 'success'), ('b', 2, null) as t(run, n, state)")
+    (task,) = operations.task_outcome_summary(runs).collect()
+    assert (task.runs, task.attempts, task.successes, task.retries, task.unknown, task.final_success_rate) == (2, 4, 2, 1, 1, 0.5)
