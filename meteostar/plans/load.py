@@ -37,6 +37,9 @@ from meteostar.sources.warehouse import Warehouse
 # Name under which the run-by-run replay records its progress.
 REPLAY_JOB = "replay"
 
+# Staged rows after which a step of the replay ends; a restart repeats one step at most.
+ROWS_PER_STEP = 5_000_000
+
 
 class LoadCheckFailed(RuntimeError):
     """A batch violated an integrity check; nothing of the fact was written."""
@@ -278,16 +281,32 @@ def load_facts(wh: Warehouse, staged: DataFrame, load_id: str) -> None:
     wh.append("fact_weather", facts)
 
 
+def steps_of_runs(sizes: list[tuple[str, int]], rows_per_step: int | None, runs_per_step: int | None = None) -> list[tuple[str, str]]:
+    """The first and last run of each step over (run, rows) pairs in order.
+
+    A step ends with the run that brings it to `rows_per_step` rows or to
+    `runs_per_step` runs, whichever comes first.
+    """
+    steps, first, runs, rows = [], None, 0, 0
+    for run, n in sizes:
+        first, runs, rows = run if first is None else first, runs + 1, rows + n
+        if runs == runs_per_step or (rows_per_step is not None and rows >= rows_per_step):
+            steps.append((first, run))
+            first, runs, rows = None, 0, 0
+    return steps if first is None else [*steps, (first, sizes[-1][0])]
+
+
 def replay_runs(wh: Warehouse, staged: DataFrame, runs_per_step: int | None = None,
-                after_step: Callable[[DataFrame], object] | None = None) -> None:
+                after_step: Callable[[DataFrame], object] | None = None, rows_per_step: int | None = ROWS_PER_STEP) -> None:
     """Load poll runs in batch_id order as repeated incremental loads would.
 
     A key (or city) belongs to the first run that stages it, unless already
     loaded; within that run the smallest measure tuple (NULLs last) or the
     smallest name wins. One aggregation per key finds both at once, because
     the ordering struct starts with the run id. Runs not yet recorded as loaded
-    are processed, in steps of `runs_per_step` runs (all at once when None);
-    each step appends cities, then calendar rows, then facts, and records its
+    are processed, in steps of about `rows_per_step` rows, so that their number
+    follows the data and not the number of polls, and of `runs_per_step` runs at
+    most if that is given; each step appends cities, then calendar rows, then facts, and records its
     runs. A restart goes on with the runs that are left, a run that arrives late
     is loaded by the next replay, and anti joins make replaying a loaded run
     add nothing. `after_step(rows)` is called with the staged rows of each step
@@ -298,10 +317,8 @@ def replay_runs(wh: Warehouse, staged: DataFrame, runs_per_step: int | None = No
     # Parse the archive once for all steps; lost blocks are recomputed from the source.
     pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        runs = sorted(r[0] for r in pending.select("batch_id").distinct().collect())
-        size = runs_per_step or max(len(runs), 1)
-        for i in range(0, len(runs), size):
-            lo, hi = runs[i], runs[min(i + size, len(runs)) - 1]
+        sizes = sorted((r["batch_id"], r["count"]) for r in pending.groupBy("batch_id").count().collect())
+        for lo, hi in steps_of_runs(sizes, rows_per_step, runs_per_step):
             part = pending.filter((F.col("batch_id") >= F.lit(lo)) & (F.col("batch_id") <= F.lit(hi)))
             _replay_step(wh, part)
             if after_step is not None:

@@ -93,3 +93,11 @@ def test_warehouse_tables_are_queryable_with_sql(spark, sf0001):
     n = spark.sql("SELECT count(*) FROM t_fact_weather f JOIN t_dim_city c USING (city_id)").first()[0]
     assert n == jobs._fact(spark, sf0001).join(jobs._cities(spark, sf0001), "city_id").count()
     assert spark.sql("SELECT count(*) FROM t_stg_weather").first()[0] == 0
+
+
+def test_steps_of_a_replay_follow_the_rows():
+    sizes = [(f"run{i}", 10) for i in range(6)]
+    assert load.steps_of_runs(sizes, 1000) == load.steps_of_runs(sizes, None) == [("run0", "run5")]
+    assert load.steps_of_runs(sizes, 25) == [("run0", "run2"), ("run3", "run5")]
+    assert load.steps_of_runs(sizes, 1000, 4) == [("run0", "run3"), ("run4", "run5")]
+    assert load.steps_of_runs([], 25) == []
