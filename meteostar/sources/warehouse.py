@@ -79,7 +79,8 @@ TABLES: dict[str, TableSpec] = {
     ),
     "daily_summary": TableSpec(
         "dw", "daily_summary",
-        _with(DAILY_SUMMARY, ("month_facts", T.LongType()), ("obs_month", T.StringType()), ("refreshed", T.LongType())),
+        _with(DAILY_SUMMARY, ("run", T.StringType()), ("newest", T.BooleanType()), ("month_facts", T.LongType()),
+              ("obs_month", T.StringType()), ("refreshed", T.LongType())),
         ("obs_month", "refreshed"),
     ),
     "audit_log": TableSpec("log", "audit_log", AUDIT_LOG),

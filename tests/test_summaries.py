@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
 from meteostar.operators import archive, metrics, quality, summaries
 from meteostar.plans import jobs, load
-from meteostar.plans.summaries import daily_summary, refresh_summary
+from meteostar.plans.summaries import daily_summary, refresh_summary, summary_updates
 from tests.compare import same_rows, spark_rows
 
 DAY = dt.date(2025, 3, 1)
@@ -74,6 +75,35 @@ def test_summary_follows_loads_late_rows_and_repeats(spark, sf0001):
         assert refresh_summary(wh, part) == []
 
 
+def test_summary_is_brought_up_to_date_after_each_run(spark):
+    cols = "city_id long, obs_date date, obs_time string, temperature decimal(5,2), wind_speed decimal(5,2), rain_1h decimal(6,2), run string"
+    rows = [  # made up for the test
+        (1, DAY, "10:00:00", D("20"), None, D("2"), None), (1, DAY, "10:10:00", D("22"), D("3"), D("5"), "a"),
+        (1, DAY, "10:20:00", None, D("1"), D("4"), "b"), (1, DAY, "11:00:00", D("9"), None, None, "b"),
+        (1, DAY, "11:30:00", D("10"), None, D("1"), "c"), (2, DAY, "11:30:00", None, None, None, "b"),
+    ]
+    fact = spark.createDataFrame(rows, cols)
+    got = summaries.summarize_runs(fact)
+    for run in (None, "a", "b", "c"):
+        added = F.col("run").isNull() if run is None else F.col("run").isNull() | (F.col("run") <= run)
+        (_, want), changed = spark_rows(summaries.summarize_days(fact.where(added))), got.where(F.col("run").eqNullSafe(F.lit(run)))
+        assert {tuple(r) for r in changed.select(*summaries.SUMMARY_COLUMNS).collect()} <= set(map(tuple, want)) and changed.count()
+    (_, newest), (_, want) = (spark_rows(f) for f in (got.where("newest").drop("run", "newest"), summaries.summarize_days(fact)))
+    ok, why = same_rows(newest, want)
+    assert ok, why
+
+
+def test_replay_keeps_the_summary_after_every_run(spark, sf0001):
+    wh = jobs.warehouse_of_loaded(spark, sf0001, "test-runs")
+    wh.create()
+    refresh_summary(wh)
+    load.replay_runs(wh, archive.stage_responses(jobs._responses(spark, sf0001)), after_step=lambda rows: refresh_summary(wh, rows))
+    assert_up_to_date(wh)
+    added = wh.read("fact_weather").where("batch_id is not null").select("batch_id", "city_id", "obs_date").distinct()
+    updates = summary_updates(wh).select("run", "city_id", "obs_date")
+    assert sorted(map(tuple, updates.collect())) == sorted(map(tuple, added.collect()))
+
+
 def test_a_half_written_month_is_ignored_and_made_up_for(spark, sf0001):
     wh = jobs.warehouse_of_loaded(spark, sf0001, "test-half")
     wh.create()
