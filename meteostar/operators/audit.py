@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteostar.functions.text import mask_key
@@ -34,6 +34,9 @@ API_LOG_FUNCTION = "poll_weather_api"
 # Number of hash buckets used to number new log rows.
 ID_BUCKETS = 16_384
 
+# Longest list of batches that a filter spells out.
+MOST_LISTED = 1000
+
 LOG_ROW_COLUMNS = ["batch_id", "entry_key", "url_masked", "code", "response_json", "level", "message"]
 
 
@@ -145,6 +148,16 @@ def assign_log_ids(rows: DataFrame, start_after: int, buckets: int = ID_BUCKETS)
     return rows.join(ids, same).drop("_batch", "_key")
 
 
+def in_scope(column: str, values: list[str]) -> Column:
+    """A filter that keeps every row of the given values, to read less before an anti join.
+
+    A long list would take longer to plan than it saves, so it gives way to its
+    range; the join tells apart what else lies in between.
+    """
+    values = sorted(set(values))
+    return F.col(column).isin(values) if len(values) <= MOST_LISTED else F.col(column).between(values[0], values[-1])
+
+
 def audit_rows_to_append(entries: DataFrame, log: DataFrame, clock: _dt.datetime,
                          buckets: int = ID_BUCKETS, entries_unique: bool = False,
                          key_scope: list[str] | None = None) -> DataFrame:
@@ -160,7 +173,7 @@ def audit_rows_to_append(entries: DataFrame, log: DataFrame, clock: _dt.datetime
     unique = entries if entries_unique else entries.dropDuplicates(["batch_id", "entry_key"])
     keys = log.select("batch_id", "entry_key").filter(F.col("entry_key").isNotNull())
     if key_scope is not None:
-        keys = keys.filter(F.col("batch_id").isin(sorted(set(key_scope))))
+        keys = keys.filter(in_scope("batch_id", key_scope))
     fresh = unique.join(
         keys,
         ["batch_id", "entry_key"],

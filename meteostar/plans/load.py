@@ -171,9 +171,9 @@ def load_batch(
         step("check")
 
         # Stage and quarantine, skipping requests a previous attempt already wrote.
-        seen_stg = wh.read("stg_weather").filter(F.col("batch_id").isin(runs)).select("request_id")
+        seen_stg = wh.read("stg_weather").filter(audit.in_scope("batch_id", runs)).select("request_id")
         new_stg = staged.join(seen_stg, "request_id", "left_anti")
-        seen_rej = wh.read("stg_rejects").filter(F.col("batch_id").isin(runs)).select("request_id")
+        seen_rej = wh.read("stg_rejects").filter(audit.in_scope("batch_id", runs)).select("request_id")
         rejects = archive.rejected_rows(classified).join(seen_rej, "request_id", "left_anti")
         _together(
             lambda: _append_counted(wh, "stg_weather", new_stg, report, "staged_rows"),

@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from meteostar.operators import archive, capacity
+from meteostar.operators import archive, audit, capacity
 from meteostar.plans import jobs, load
 from meteostar.sources.warehouse import Warehouse
 
@@ -95,6 +95,14 @@ def test_warehouse_tables_are_queryable_with_sql(spark, sf0001):
     assert spark.sql("SELECT count(*) FROM t_stg_weather").first()[0] == 0
 
 
+def test_a_long_scope_is_a_range_that_keeps_every_value(spark):
+    runs = [f"run{i:05d}" for i in range(audit.MOST_LISTED + 1)]
+    df = spark.createDataFrame([(r,) for r in ["a", *runs, "z"]], "batch_id string")
+    assert df.where(audit.in_scope("batch_id", runs)).count() == len(runs)
+    assert df.where(audit.in_scope("batch_id", runs[::2])).count() == len(runs[::2])
+    assert str(audit.in_scope("batch_id", runs)).count("run") == 2
+
+
 def test_steps_of_a_replay_follow_the_rows():
     sizes = [(f"run{i}", 10) for i in range(6)]
     assert load.steps_of_runs(sizes, 1000) == load.steps_of_runs(sizes, None) == [("run0", "run5")]
