@@ -95,6 +95,11 @@ def test_warehouse_tables_are_queryable_with_sql(spark, sf0001):
     assert spark.sql("SELECT count(*) FROM t_stg_weather").first()[0] == 0
 
 
+def test_nowcast_learns_and_scores_without_parsing_again(spark, sf0001):
+    plan = jobs.rain_nowcast(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" not in plan and "rain_1h" in plan
+
+
 def test_a_long_scope_is_a_range_that_keeps_every_value(spark):
     runs = [f"run{i:05d}" for i in range(audit.MOST_LISTED + 1)]
     df = spark.createDataFrame([(r,) for r in ["a", *runs, "z"]], "batch_id string")
