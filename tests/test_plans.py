@@ -7,6 +7,8 @@ import re
 import tempfile
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from meteostar.operators import archive, audit, capacity
 from meteostar.plans import jobs, load
@@ -100,6 +102,13 @@ def test_nowcast_learns_and_scores_without_parsing_again(spark, sf0001):
     assert "from_json" not in plan and "rain_1h" in plan
 
 
+def test_nowcast_scores_in_a_session_that_has_observed_a_query(spark, sf0001):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    assert jobs.rain_nowcast(spark, sf0001).collect()
+
+
 def test_a_long_scope_is_a_range_that_keeps_every_value(spark):
     runs = [f"run{i:05d}" for i in range(audit.MOST_LISTED + 1)]
     df = spark.createDataFrame([(r,) for r in ["a", *runs, "z"]], "batch_id string")
