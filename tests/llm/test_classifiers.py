@@ -147,6 +147,15 @@ def test_verdicts_without_a_rule_depend_on_the_url_not_on_its_domain(spark):
     assert [row["verdict"] for row in rows] == [verdict for _, verdict in found + copies]
 
 
+def test_trees_learn_from_every_different_url(spark, monkeypatch):
+    learned, fit = [], urls.fit_trees
+    monkeypatch.setattr(urls, "fit_trees", lambda labelled: learned.append(labelled.count()) or fit(labelled))
+    found = [f"https://{word}{i}.example.com/{page}" for word in ("lake", "casino-") for i in range(10) for page in range(i + 1)]  # made up for the test
+    pages = spark.createDataFrame(list(enumerate(found * 2)), "page_id long, url string")
+    assert urls.filter_urls(pages, jobs.URL_RULES).count() == 2 * len(found)
+    assert learned == [len(found)]
+
+
 def test_trees_find_hosts_whose_word_is_not_listed(spark, monkeypatch):
     """Without `casino` in the list its hosts are blocked still, and lakes under the same suffix are not."""
     monkeypatch.setattr(urls, "UNWANTED", [word for word in urls.UNWANTED if word != "casino"])
