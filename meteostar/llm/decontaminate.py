@@ -10,14 +10,21 @@ extends each hit to the whole shared span.
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteostar.llm.common import bind, broadcast_if_small, lower_ascii, text_key
+from meteostar.llm.common import bind, broadcast_if_small, lower_ascii, text_key, text_udf
+from meteostar.llm.words import letters_of, run_hashes, word_hashes
 from meteostar.sources.tables import materialize
 
 SPAN, GRAM = 10, 5
 WORD = r"([^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"
+#: The same words for `word_hashes`.
+LETTERS = letters_of(lambda b: b < 128 and not chr(b).isalnum())
 
 
 def benchmark_words(text: Column) -> Column:
@@ -36,12 +43,43 @@ def sliding(values: Column, size: int, body) -> Column:
     )
 
 
-def fingerprints(words: Column, span: int) -> Column:
-    """The distinct fingerprints of all windows of `span` words; null if there is none."""
+def text_fingerprints(text: Column, spans: list[int], own_span: bool = False) -> Column:
+    """The fingerprints of all windows of each of the `spans`; with `own_span`, only of SPAN words or of a shorter text's length."""
+
+    def batch_function():
+        def found(texts):
+            hashes, first = word_hashes(texts, LETTERS)
+            sizes = np.diff(first)
+            of_text = np.repeat(np.arange(len(texts)), sizes)
+            left = np.repeat(first[1:], sizes) - np.arange(len(hashes))  # words from here to the end of the text
+            marks, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for span in spans:
+                smallest = fingerprints(hashes, span)
+                fits = left[: len(smallest)] >= span
+                if own_span:
+                    fits &= np.minimum(sizes, SPAN)[of_text[: len(smallest)]] == span
+                mark, owner = smallest[fits], of_text[: len(smallest)][fits]
+                new = np.ones(len(mark), bool)  # neighbouring windows mostly share theirs
+                new[1:] = (mark[1:] != mark[:-1]) | (owner[1:] != owner[:-1])
+                marks.append(mark[new])
+                owners.append(owner[new])
+            owner = np.concatenate(owners)
+            order = np.argsort(owner, kind="stable")
+            ends = np.cumsum(np.bincount(owner, minlength=len(texts)))
+            offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
+            return [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(marks)[order].view(np.int64)))]
+
+        return found
+
+    return text_udf("marks array<long>", batch_function)(text)["marks"]
+
+
+def fingerprints(hashes: np.ndarray, span: int) -> np.ndarray:
+    """The smallest hash of a k-gram in each run of `span` words."""
     gram = min(GRAM, span)
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    grams = sliding(hashes, gram, lambda run, _: F.xxhash64(run))
-    return F.array_distinct(sliding(grams, span - gram + 1, lambda run, _: F.array_min(run)))
+    grams = run_hashes(hashes, gram)
+    windows = max(len(hashes) - span + 1, 0)
+    return reduce(np.minimum, (grams[i : i + windows] for i in range(span - gram + 1)))
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -61,16 +99,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not spans:
         return _with_hits(rows, None)
 
-    def in_spans(words: Column, body) -> Column:
-        none = F.array().cast("array<bigint>")
-        return F.flatten(F.array(*(F.coalesce(body(words, s), none) for s in spans)))
-
     marks = materialize(
         spark,
-        items.select(F.explode(_by_span(F.col("words"), F.col("span"), spans, fingerprints)).alias("mark")).distinct(),
+        benchmark.select(F.explode(text_fingerprints(F.col("text"), spans, own_span=True)).alias("mark")).distinct(),
         "benchmark-fingerprints",
     )
-    found = rows.select("doc_id", F.explode(in_spans(benchmark_words(F.col("text")), fingerprints)).alias("mark"))
+    found = rows.select("doc_id", F.explode(text_fingerprints(F.col("text"), spans)).alias("mark"))
     found = found.join(broadcast_if_small(marks), "mark").select(F.col("doc_id").alias("suspect")).distinct()
     suspects = broadcast_if_small(materialize(spark, found, "contaminated-documents"))
 
