@@ -1,35 +1,32 @@
-"""Benchmark decontamination by winnowing.
-
-Every window of SPAN words has a fingerprint: the smallest hash of the k-grams
-inside it. Texts that share a window share its fingerprint, so joining the
-fingerprints of documents and benchmark items finds every document with a
-shared span of SPAN words or more, with far fewer rows than there are words.
-The windows of the documents found are then compared word by word, which
-extends each hit to the whole shared span.
+"""Benchmark decontamination by shared runs of words.
+
+Every window of SPAN words of a benchmark item has a fingerprint: the smallest
+hash of the runs of GRAM words inside it. A text that holds the window holds
+that run, so looking up the hashes of a document's runs among the fingerprints
+finds every document with a shared span of SPAN words or more. The windows of
+the documents found are then compared word by word, which extends each hit to
+the whole shared span.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import string
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteostar.llm.common import bind, broadcast_if_small, lower_ascii, text_key, text_udf
-from meteostar.llm.words import letters_of, run_hashes, word_hashes
+from meteostar.llm.common import bind, broadcast_if_small, text_key
 from meteostar.sources.tables import materialize
 
 SPAN, GRAM = 10, 5
-WORD = r"([^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"
-#: The same words for `word_hashes`.
-LETTERS = letters_of(lambda b: b < 128 and not chr(b).isalnum())
+#: ASCII characters that are neither letters nor digits; they separate words.
+BREAKS = "".join(chr(i) for i in range(128) if not chr(i).isalnum())
 
 
 def benchmark_words(text: Column) -> Column:
     """Runs of letters, digits and characters beyond ASCII, A-Z in lower case; none for null."""
-    return F.coalesce(F.regexp_extract_all(lower_ascii(text), F.lit(WORD), F.lit(1)), F.array().cast("array<string>"))
+    blanks = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase + BREAKS, string.ascii_lowercase + " " * len(BREAKS))
+    return F.array_remove(F.split(blanks, " "), "")
 
 
 def sliding(values: Column, size: int, body) -> Column:
@@ -43,43 +40,25 @@ def sliding(values: Column, size: int, body) -> Column:
     )
 
 
-def text_fingerprints(text: Column, spans: list[int], own_span: bool = False) -> Column:
-    """The fingerprints of all windows of each of the `spans`; with `own_span`, only of SPAN words or of a shorter text's length."""
-
-    def batch_function():
-        def found(texts):
-            hashes, first = word_hashes(texts, LETTERS)
-            sizes = np.diff(first)
-            of_text = np.repeat(np.arange(len(texts)), sizes)
-            left = np.repeat(first[1:], sizes) - np.arange(len(hashes))  # words from here to the end of the text
-            marks, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for span in spans:
-                smallest = fingerprints(hashes, span)
-                fits = left[: len(smallest)] >= span
-                if own_span:
-                    fits &= np.minimum(sizes, SPAN)[of_text[: len(smallest)]] == span
-                mark, owner = smallest[fits], of_text[: len(smallest)][fits]
-                new = np.ones(len(mark), bool)  # neighbouring windows mostly share theirs
-                new[1:] = (mark[1:] != mark[:-1]) | (owner[1:] != owner[:-1])
-                marks.append(mark[new])
-                owners.append(owner[new])
-            owner = np.concatenate(owners)
-            order = np.argsort(owner, kind="stable")
-            ends = np.cumsum(np.bincount(owner, minlength=len(texts)))
-            offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
-            return [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(marks)[order].view(np.int64)))]
-
-        return found
-
-    return text_udf("marks array<long>", batch_function)(text)["marks"]
-
-
-def fingerprints(hashes: np.ndarray, span: int) -> np.ndarray:
-    """The smallest hash of a k-gram in each run of `span` words."""
+def hashed(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def runs(hashes: Column) -> Column:
+    """For each word's hash a struct of it and the GRAM - 1 after it, null past the end of the text."""
+    return F.arrays_zip(*(F.slice(hashes, i + 1, F.size(hashes)).alias(f"w{i}") for i in range(GRAM)))
+
+
+def run_hash(run: Column, size: int) -> Column:
+    """A hash of the first `size` words of one of the `runs`; null if the text ends before."""
+    return F.when(run[f"w{size - 1}"].isNotNull(), F.xxhash64(*(run[f"w{i}"] for i in range(size))))
+
+
+def fingerprints(hashes: Column, span: int) -> Column:
+    """The distinct fingerprints of all windows of `span` words, given the words' hashes; null if there is none."""
     gram = min(GRAM, span)
-    grams = run_hashes(hashes, gram)
-    windows = max(len(hashes) - span + 1, 0)
-    return reduce(np.minimum, (grams[i : i + windows] for i in range(span - gram + 1)))
+    grams = F.filter(F.transform(runs(hashes), lambda run: run_hash(run, gram)), lambda h: h.isNotNull())
+    return F.array_distinct(sliding(grams, span - gram + 1, lambda some, _: F.array_min(some)))
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -101,10 +80,16 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     marks = materialize(
         spark,
-        benchmark.select(F.explode(text_fingerprints(F.col("text"), spans, own_span=True)).alias("mark")).distinct(),
+        items.select("span", hashed(F.col("words")).alias("hashes"))
+        .select(F.explode(_by_span(F.col("hashes"), F.col("span"), spans, fingerprints)).alias("mark"))
+        .distinct(),
         "benchmark-fingerprints",
     )
-    found = rows.select("doc_id", F.explode(text_fingerprints(F.col("text"), spans)).alias("mark"))
+    # The hashes are a column of their own, and one size of runs needs no array: both halve the time of this step.
+    found = rows.select("doc_id", hashed(benchmark_words(F.col("text"))).alias("hashes"))
+    found = found.select("doc_id", F.explode(runs(F.col("hashes"))).alias("run"))
+    grams = [run_hash(F.col("run"), gram) for gram in sorted({min(GRAM, span) for span in spans})]
+    found = found.select("doc_id", (F.explode(F.array(*grams)) if len(grams) > 1 else grams[0]).alias("mark"))
     found = found.join(broadcast_if_small(marks), "mark").select(F.col("doc_id").alias("suspect")).distinct()
     suspects = broadcast_if_small(materialize(spark, found, "contaminated-documents"))
 

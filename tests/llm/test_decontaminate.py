@@ -1,7 +1,11 @@
 import random
 import re
 
-from meteostar.llm.decontaminate import find_contamination
+from pyspark.sql import functions as F
+
+from meteostar.llm import decontaminate
+from meteostar.llm.decontaminate import benchmark_words, find_contamination
+from meteostar.sources.tables import materialize
 
 
 def words(text):
@@ -34,3 +38,26 @@ def test_hits_equal_a_plain_search(spark, odd_documents):
     assert len(odd) == odd_documents.count()
     assert not any(r["contaminated"] for r in find_contamination(odd_documents, benchmark.limit(0)).collect())
     assert find_contamination(documents.limit(0), benchmark).collect() == []
+
+
+def test_every_step_is_a_dataframe_operation(spark, monkeypatch):
+    """No Python runs in the tasks: none of the plans written on the way, nor the last one, evaluates it."""
+    plans = []
+
+    def written(spark, df, purpose):
+        plans.append(df)
+        return materialize(spark, df, purpose)
+
+    monkeypatch.setattr(decontaminate, "materialize", written)
+    text = "one two three four five six seven eight nine ten eleven"
+    documents = spark.createDataFrame([(1, f"so: {text}."), (2, "one two")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, text), (8, "one two")], "item_id long, text string")
+    plans.append(find_contamination(documents, benchmark))
+    assert len(plans) > 1
+    assert not any("Python" in df._jdf.queryExecution().executedPlan().toString() for df in plans)
+
+
+def test_words_of_odd_texts(spark):
+    odd = [None, "", " ", "\x00a\x00B\x7f", "É\u00a0é x\u0080y", "a\tb\r\nC_d-9", "İI 日本。Z", "".join(map(chr, range(1, 400)))]
+    rows = spark.createDataFrame([(t,) for t in odd], "text string").select("text", benchmark_words(F.col("text")).alias("words")).collect()
+    assert [r["words"] for r in rows] == [words(r["text"]) for r in rows]
